@@ -166,7 +166,7 @@ def duckdb_lexical_sql(text: str = "text") -> str:
             p = java_pattern(pattern).replace("'", "''")
             e = (
                 f"CASE WHEN {text} IS NULL THEN NULL ELSE coalesce({fn}(list_transform("
-                f"regexp_extract_all({text}, '{p}', 1), s -> length(s))), 0) END"
+                f"regexp_extract_all({text}, '{p}', 1), lambda s: length(s))), 0) END"
             )
         else:
             flag = "" if kind == "count_cs" else "(?i)"
