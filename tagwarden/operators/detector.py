@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.lexical import LEXICAL_NAMES, lexical_columns
+from .ranking import expand_counts
 
 MODEL_TYPE = "GBTClassifier"
 MODEL_VERSION = "tagwarden-detector-1"
@@ -236,6 +237,11 @@ def score_frame(detector: Detector, df: DataFrame, text_col: str = "text") -> Da
     ).drop(TOKENS, TOKEN_VECTOR, RAW, PROB, PRED)
 
 
+def expand_rows(df: DataFrame, count_col: str = "rows") -> DataFrame:
+    """One row per copy of each collapsed training row."""
+    return expand_counts(df, count_col)
+
+
 def used_feature_values(features: Column, used: list[int]) -> Column:
     arr = vector_to_array(features)
     return F.array(*[arr[i] for i in used]) if used else F.array().cast("array<double>")

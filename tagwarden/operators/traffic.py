@@ -102,14 +102,15 @@ def _numbered(kind: str, pairs: Column) -> Column:
     )
 
 
-def request_fields(raw_requests: DataFrame) -> DataFrame:
+def request_fields(raw_requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per referer, form action, cookie and form field of each raw request.
 
     The request is cut at its first empty line into head and body (lines end
     in CRLF or LF).  Cookies come from head lines starting exactly
     ``Cookie:``, split on ``; ``; form fields from every non-empty body line,
     split on ``&``.  Nothing is decoded and repeated names all stay.  The
-    explode happens row by row, so the job needs no shuffle.
+    explode happens row by row, so the job needs no shuffle.  With
+    ``keep_empty`` a request without fields keeps one all-null field row.
     """
     lines = F.split(F.col("raw"), r"\r?\n")
     blank = F.array_position(lines, "")
@@ -147,7 +148,8 @@ def request_fields(raw_requests: DataFrame) -> DataFrame:
     fields = F.concat(
         _numbered("referer", referer), _numbered("action", action), _numbered("cookie", cookies), _numbered("form", forms)
     )
-    exploded = raw_requests.select("request_id", F.inline(fields))
+    explode = F.inline_outer if keep_empty else F.inline
+    exploded = raw_requests.select("request_id", explode(fields))
     return exploded.select(
         "request_id",
         "kind",

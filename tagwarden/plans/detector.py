@@ -110,6 +110,18 @@ def train_detector(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(s[k] for k in s)], SUMMARY_SCHEMA)
 
 
+def holdout_predictions(spark: SparkSession, base_dir: str, threshold: float = SERVICE_THRESHOLD) -> DataFrame:
+    """Which hold-out texts are XSS, and how risky is each: ``id, label, probability, is_xss, risk_level``."""
+    detector = ensure_detector(spark, base_dir)
+    settings = det.DetectorSettings(**json.loads(detector.meta["settings"]))
+    holdout = training_rows(spark, base_dir, settings.seed).where("is_validation")
+    scored = det.score_frame(detector, holdout)
+    return det.expand_rows(scored.select("id", "label", "probability", "rows")).select(
+        "id", "label", "probability", is_xss("probability", threshold).alias("is_xss"),
+        risk_level("probability").alias("risk_level"),
+    )
+
+
 def _scored_labelled(spark: SparkSession, base_dir: str, detector: det.Detector) -> DataFrame:
     return det.score_frame(detector, _labelled(spark, base_dir)).select("id", "label", "probability")
 
