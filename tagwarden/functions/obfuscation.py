@@ -86,26 +86,18 @@ def _count(t: Column, pattern: str) -> Column:
 def shannon_entropy(t: Column) -> Column:
     """-sum(p * log2 p) over the distinct code points of the text; 0 for empty text.
 
-    The code points are sorted once and counted as runs, which is linear after
-    the sort and stays inside the JVM.
+    The code points are sorted once, equal neighbours are read off as runs by
+    one linear regex pass, and the run lengths are folded into the sum; all of
+    it stays inside the JVM.
     """
-    chars = F.array_sort(F.regexp_extract_all(t, F.lit("(?s)."), 0))
-    n = F.size(chars).cast("double")
-
-    def term(run: Column) -> Column:
-        p = run.cast("double") / n
-        return F.when(run > 0, -p * F.log2(p)).otherwise(F.lit(0.0))
-
-    init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).alias("run"), F.lit(0.0).alias("acc"))
-    folded = F.aggregate(
-        chars,
-        init,
-        lambda s, x: F.when(
-            s["prev"].eqNullSafe(x), F.struct(s["prev"].alias("prev"), (s["run"] + 1).alias("run"), s["acc"].alias("acc"))
-        ).otherwise(F.struct(x.alias("prev"), F.lit(1).alias("run"), (s["acc"] + term(s["run"])).alias("acc"))),
-        lambda s: s["acc"] + term(s["run"]),
+    chars = F.regexp_extract_all(t, F.lit("(?s)."), 0)
+    n = F.length(t).cast("double")
+    runs = F.regexp_extract_all(F.array_join(F.sort_array(chars), ""), F.lit(r"(?s)(.)\1*+"), 0)
+    # -sum(k/n * log2(k/n)) == log2(n) - sum(k * log2 k) / n, so n stays out of the loop.
+    k_log_k = F.aggregate(
+        F.transform(runs, lambda r: F.length(r).cast("double")), F.lit(0.0), lambda acc, k: acc + k * F.log2(k)
     )
-    return F.when(t.isNull(), F.lit(None)).when(n == 0, F.lit(0.0)).otherwise(folded)
+    return F.when(t.isNull(), F.lit(None)).when(n == 0, F.lit(0.0)).otherwise(F.log2(n) - k_log_k / n)
 
 
 def obfuscation_columns(text: Column | str = "text") -> list[Column]:

@@ -20,8 +20,22 @@ TABLES = (
 )
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table; with ``spread``, a table stored in fewer splits than the
+    cluster has cores is redistributed so per-row work uses every core.
+
+    Large tables have many splits and are returned as read, so no shuffle is
+    added at scale.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_thin(df) if spread else df
+
+
+def spread_thin(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
