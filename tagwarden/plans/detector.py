@@ -48,12 +48,30 @@ def categorical_names(features: DataFrame) -> list[str]:
     return [r.feature for r in detect_binary_features(features).where("is_binary").collect()]
 
 
+# Distinct training rows per partition that keep the booster's per-level
+# statistics exchange small relative to the work of each task.
+ROWS_PER_FIT_PARTITION = 2_000
+
+
+def fit_input(rows: DataFrame) -> DataFrame:
+    """The persisted training rows, narrowed (without a shuffle) to as many
+    partitions as their size warrants, up to the cluster's cores.
+
+    The booster exchanges split statistics once per tree level and partition,
+    so a small table fitted over many partitions spends its time exchanging.
+    """
+    n = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(cores, n // ROWS_PER_FIT_PARTITION))
+    return rows.coalesce(target) if rows.rdd.getNumPartitions() > target else rows
+
+
 def fit_and_save(spark: SparkSession, base_dir: str, settings: det.DetectorSettings | None = None) -> det.Detector:
     settings = settings or det.DetectorSettings()
     path = detector_path(spark, base_dir)
     rows = training_rows(spark, base_dir, settings.seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = det.fit_detector(rows, settings)
+        model = det.fit_detector(fit_input(rows), settings)
         categorical = categorical_names(rows)
         det.save_detector(model, path, categorical, settings)
         detector = det.load_detector(spark, path)
@@ -281,7 +299,7 @@ def cross_validate_detector(spark: SparkSession, base_dir: str, folds: int = 5)
     try:
         for k in range(folds):
             rows = assigned.withColumn("is_validation", F.col("fold") == k)
-            model = det.fit_detector(rows, settings)
+            model = det.fit_detector(fit_input(rows), settings)
             path = output_dir(spark, base_dir, f"cv_fold_{k}")
             det.save_detector(model, path, [], settings)
             fold_model = det.load_detector(spark, path)
