@@ -141,7 +141,9 @@ def roc_auc(
     equal-count score buckets plus broadcast bucket offsets, so no single task
     sorts all scores.
     """
-    per_score = _score_class_counts(scored, label_col, prob_col, weight_col)
+    # One row per distinct score, written once to the checkpoint folder: the
+    # quantile sketch, the bucket sizes and the running sums all read it.
+    per_score = _score_class_counts(scored, label_col, prob_col, weight_col).checkpoint()
     bucketed = with_quantile_bucket(per_score, "p", "_score_bucket", buckets)
     below = weighted_positions(bucketed, [], F.col("_score_bucket"), [F.col("p")], "neg")
     pairs = F.col("pos").cast("double") * (F.col("start").cast("double") + F.col("neg").cast("double") / 2)
@@ -173,8 +175,9 @@ def roc_auc_binned(
     one half, so the error is at most about 1 / bins.  Only the bin table
     (at most ``bins`` rows) is sorted.
     """
-    per_score = _score_class_counts(scored, label_col, prob_col, weight_col)
-    bucketed = with_quantile_bucket(per_score, "p", "_bin", bins)
+    per_score = _score_class_counts(scored, label_col, prob_col, weight_col).checkpoint()
+    rows = scored.where(F.col(prob_col).isNotNull()).select(F.col(prob_col).cast("double").alias("p"))
+    bucketed = with_quantile_bucket(per_score, "p", "_bin", bins, sketch=(rows, "p"))
     per_bin = bucketed.groupBy("_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     with_below = per_bin.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))

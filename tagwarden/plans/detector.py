@@ -34,8 +34,8 @@ def detector_path(spark: SparkSession, base_dir: str) -> str:
     return output_dir(spark, base_dir, "detector")
 
 
-def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return labelled_only(labeled_samples(read_table(spark, base_dir, "training_texts")))
+def _labelled(spark: SparkSession, base_dir: str, spread: bool = False) -> DataFrame:
+    return labelled_only(labeled_samples(read_table(spark, base_dir, "training_texts", spread=spread)))
 
 
 def training_rows(spark: SparkSession, base_dir: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
@@ -141,13 +141,13 @@ def holdout_predictions(spark: SparkSession, base_dir: str, threshold: float = S
 
 
 def _scored_labelled(spark: SparkSession, base_dir: str, detector: det.Detector) -> DataFrame:
-    return det.score_frame(detector, _labelled(spark, base_dir)).select("id", "label", "probability")
+    return det.score_frame(detector, _labelled(spark, base_dir, spread=True)).select("id", "label", "probability")
 
 
 def evaluate_detector(spark: SparkSession, base_dir: str, threshold: float = SERVICE_THRESHOLD) -> DataFrame:
     """Confusion matrix (truth as rows), rates and AUC of the saved detector on the labelled export."""
     detector = ensure_detector(spark, base_dir)
-    scored = _scored_labelled(spark, base_dir, detector).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = _scored_labelled(spark, base_dir, detector).checkpoint()
     auc = evaluation.roc_auc(scored).collect()[0].auc
     out = evaluation.rates_from_counts(evaluation.confusion_counts(scored, threshold))
     return out.select(
@@ -179,7 +179,7 @@ def score_texts_batch(
 ) -> DataFrame:
     """Every training text scored as the service does, written to a table and returned."""
     detector = ensure_detector(spark, base_dir)
-    src = read_table(spark, base_dir, "training_texts").select(F.col("id").cast("bigint").alias("id"), "text")
+    src = read_table(spark, base_dir, "training_texts", spread=True).select(F.col("id").cast("bigint").alias("id"), "text")
     exp = explained(detector, src, ["id", "text"])
     has = F.col("text").isNotNull()
     out = exp.select(
@@ -199,7 +199,7 @@ def score_texts_batch(
 
 def preview_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     detector = ensure_detector(spark, base_dir)
-    src = labeled_samples(read_table(spark, base_dir, "training_texts")).select("id", "text")
+    src = labeled_samples(read_table(spark, base_dir, "training_texts", spread=True)).select("id", "text")
     exp = explained(detector, src, ["id", "text"])
     p = F.col("probability")
     return exp.select(
@@ -215,7 +215,7 @@ def preview_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per text and model input: the exact tree Shapley value of the log-odds margin."""
     detector = ensure_detector(spark, base_dir)
-    src = labeled_samples(read_table(spark, base_dir, "training_texts")).select("id", "text")
+    src = labeled_samples(read_table(spark, base_dir, "training_texts", spread=True)).select("id", "text")
     exp = explained(detector, src, ["id"])
     entries = F.array(
         *[
@@ -244,7 +244,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     settings = det.DetectorSettings(**json.loads(fitted.meta["settings"]))
     det.save_detector(fitted.model, path, list(fitted.meta["cat_features"]), settings)
     loaded = det.load_detector(spark, path)
-    src = labeled_samples(read_table(spark, base_dir, "training_texts")).select("id", "text")
+    src = labeled_samples(read_table(spark, base_dir, "training_texts", spread=True)).select("id", "text")
     a = det.score_frame(fitted, src).select("id", "text", F.col("probability").alias("_p_saved"))
     b = det.score_frame(loaded, a).select("_p_saved", F.col("probability").alias("_p_loaded"))
     differing = b.where(~F.col("_p_saved").eqNullSafe(F.col("_p_loaded"))).count()
@@ -326,7 +326,7 @@ def text_token_features(spark: SparkSession, base_dir: str) -> DataFrame:
     detector = ensure_detector(spark, base_dir)
     tokenizer, vocab_model = detector.model.stages[0], detector.model.stages[1]
     vocab = F.array(*[F.lit(t) for t in vocab_model.vocabulary])
-    src = labeled_samples(read_table(spark, base_dir, "training_texts")).select("id", "text")
+    src = labeled_samples(read_table(spark, base_dir, "training_texts", spread=True)).select("id", "text")
     prepared = src.withColumn(det.MODEL_TEXT, F.coalesce("text", F.lit("")))
     tokens = vocab_model.transform(tokenizer.transform(prepared))
     idx = F.sort_array(vector_indices(F.col(det.TOKEN_VECTOR)))

@@ -16,7 +16,7 @@ from .samples import SQL_LABELED_SAMPLES
 
 
 def _samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return labeled_samples(read_table(spark, base_dir, "training_texts"))
+    return labeled_samples(read_table(spark, base_dir, "training_texts", spread=True))
 
 
 def lexical_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def slowest_requests(spark: SparkSession, base_dir: str, top: int = 20) -> DataF
 
 
 def request_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.request_fields(read_table(spark, base_dir, "raw_requests"))
+    return ops.request_fields(read_table(spark, base_dir, "raw_requests", spread=True))
 
 
 # Reference SQL (DuckDB dialect).

@@ -20,12 +20,13 @@ TABLES = (
 )
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table; with ``spread``, a table stored in fewer splits than the
     cluster has cores is redistributed so per-row work uses every core.
 
-    Large tables have many splits and are returned as read, so no shuffle is
-    added at scale.
+    Jobs ask for it only where heavy per-row work (features, scoring) comes
+    before any shuffle.  Large tables have many splits and are returned as
+    read, so no shuffle is added at scale.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     return spread_thin(df) if spread else df
