@@ -5,7 +5,8 @@ aggregation happens before the shuffle, so a row repeated a million times
 costs one row downstream).  Distinct rows are ordered within their label by
 an md5 key of the seed and the row, and each takes a run of positions as long
 as its count.  Positions are computed inside hash-prefix buckets with
-broadcast offsets, never in one task per label.
+broadcast offsets, never in one task per label.  The collapsed rows are
+written once to the checkpoint folder, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -25,8 +26,14 @@ def collapse_repeats(df: DataFrame, cols: list[str], count_col: str = "rows") ->
 
 
 def _positions(distinct: DataFrame, seed: int, label_col: str, count_col: str) -> DataFrame:
+    """Positions of distinct rows within their label.
+
+    The keyed distinct rows are checkpointed to the shared folder once: the
+    bucket sizes, the in-bucket ranks and the expansion that follows all read
+    them, instead of scanning and collapsing the source again for each.
+    """
     key = seeded_key(seed, "id")
-    keyed = distinct.withColumn("_key", key).withColumn("_text_key", F.md5(F.col("text")))
+    keyed = distinct.withColumn("_key", key).withColumn("_text_key", F.md5(F.col("text"))).checkpoint()
     order = [F.col("_key"), F.col("id"), F.col("_text_key"), F.col("text")]
     return weighted_positions(keyed, [label_col], hash_bucket(F.col("_key")), order, count_col).drop(
         "_key", "_text_key"
