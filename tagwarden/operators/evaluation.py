@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scores import SERVICE_THRESHOLD
+from ..tables import checkpointed
 from .ranking import weighted_positions, with_quantile_bucket
 
 LOG_LOSS_EPS = 1e-15
@@ -143,7 +144,7 @@ def roc_auc(
     """
     # One row per distinct score, written once to the checkpoint folder: the
     # quantile sketch, the bucket sizes and the running sums all read it.
-    per_score = _score_class_counts(scored, label_col, prob_col, weight_col).checkpoint()
+    per_score = checkpointed(_score_class_counts(scored, label_col, prob_col, weight_col))
     bucketed = with_quantile_bucket(per_score, "p", "_score_bucket", buckets)
     below = weighted_positions(bucketed, [], F.col("_score_bucket"), [F.col("p")], "neg")
     pairs = F.col("pos").cast("double") * (F.col("start").cast("double") + F.col("neg").cast("double") / 2)
@@ -175,7 +176,7 @@ def roc_auc_binned(
     one half, so the error is at most about 1 / bins.  Only the bin table
     (at most ``bins`` rows) is sorted.
     """
-    per_score = _score_class_counts(scored, label_col, prob_col, weight_col).checkpoint()
+    per_score = checkpointed(_score_class_counts(scored, label_col, prob_col, weight_col))
     rows = scored.where(F.col(prob_col).isNotNull()).select(F.col(prob_col).cast("double").alias("p"))
     bucketed = with_quantile_bucket(per_score, "p", "_bin", bins, sketch=(rows, "p"))
     per_bin = bucketed.groupBy("_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))

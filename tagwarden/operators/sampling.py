@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..tables import checkpointed
 from .ranking import expand_counts, hash_bucket, seeded_key, weighted_positions
 
 DEFAULT_SEED = 42
@@ -33,7 +34,7 @@ def _positions(distinct: DataFrame, seed: int, label_col: str, count_col: str) -
     them, instead of scanning and collapsing the source again for each.
     """
     key = seeded_key(seed, "id")
-    keyed = distinct.withColumn("_key", key).withColumn("_text_key", F.md5(F.col("text"))).checkpoint()
+    keyed = checkpointed(distinct.withColumn("_key", key).withColumn("_text_key", F.md5(F.col("text"))))
     order = [F.col("_key"), F.col("id"), F.col("_text_key"), F.col("text")]
     return weighted_positions(keyed, [label_col], hash_bucket(F.col("_key")), order, count_col).drop(
         "_key", "_text_key"

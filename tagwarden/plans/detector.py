@@ -21,7 +21,7 @@ from ..operators import evaluation
 from ..operators.features import detect_binary_features, ranked_reasons
 from ..operators.sampling import fold_counts, split_counts
 from ..sources.labeled import labeled_samples, labelled_only
-from ..tables import output_dir, read_table
+from ..tables import checkpointed, output_dir, read_table
 
 # Learning-curve rows are logged every this many iterations, and at the last.
 CURVE_PERIOD = 50
@@ -147,7 +147,7 @@ def _scored_labelled(spark: SparkSession, base_dir: str, detector: det.Detector)
 def evaluate_detector(spark: SparkSession, base_dir: str, threshold: float = SERVICE_THRESHOLD) -> DataFrame:
     """Confusion matrix (truth as rows), rates and AUC of the saved detector on the labelled export."""
     detector = ensure_detector(spark, base_dir)
-    scored = _scored_labelled(spark, base_dir, detector).checkpoint()
+    scored = checkpointed(_scored_labelled(spark, base_dir, detector))
     auc = evaluation.roc_auc(scored).collect()[0].auc
     out = evaluation.rates_from_counts(evaluation.confusion_counts(scored, threshold))
     return out.select(

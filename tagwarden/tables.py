@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables of the screening service, one Parquet dataset each under a base folder.
@@ -39,6 +40,18 @@ def spread_thin(df: DataFrame) -> DataFrame:
     return df
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a frame reading it.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once, and the cache is dropped as soon as the checkpoint exists.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

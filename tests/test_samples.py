@@ -56,3 +56,24 @@ def test_folds_balanced(spark, sf001):
     for label, s in sizes.items():
         assert len(s) == 5 and max(s) - min(s) <= 1
     assert f.count() == plans.labelled(spark, sf001).count()
+
+
+def test_labeled_csv_reader(spark, tmp_path):
+    from tagwarden.sources.labeled import read_labeled_csv
+
+    # Made-up export rows for the test: quotes, commas, a newline inside a field, padded and junk labels.
+    path = tmp_path / "export.csv"
+    path.write_text(
+        'id,text,label\n'
+        '1,"<a href=""x"">, ok",1\n'
+        '2,"line one\nline two", 0\n'
+        '3,,1\n'
+        '4,"plain",1.0\n'
+        '5,"<svg onload=alert(1)>",yes\n',
+        encoding="utf-8",
+    )
+    got = {r.id: (r.text, r.label) for r in read_labeled_csv(spark, str(path)).collect()}
+    assert got[1] == ('<a href="x">, ok', 1)
+    assert got[2] == ("line one\nline two", 0)
+    assert 3 not in got
+    assert got[4] == ("plain", None) and got[5] == ("<svg onload=alert(1)>", None)
