@@ -82,6 +82,11 @@ def build_corpus(
     return union.orderBy(seeded_key(seed, "_key")).drop("_key")
 
 
+def class_subset(corpus: DataFrame, label: int) -> DataFrame:
+    """``text, source`` of one class."""
+    return corpus.where(F.col("label") == label).select("text", "source")
+
+
 def corpus_stats(corpus: DataFrame, created_at: Column) -> DataFrame:
     """One row of counts, balance, mean lengths, creation time and sorted sources."""
     label = F.col("label")
@@ -148,6 +153,6 @@ def write_corpus(corpus: DataFrame, stats: DataFrame, out_dir: str, labelled: bo
     if labelled:
         for name, value in (("xss", 1), ("normal", 0)):
             paths[name] = f"{out_dir}/{name}_csv"
-            write_csv(corpus.where(F.col("label") == value).select("text", "source"), paths[name])
+            write_csv(class_subset(corpus, value), paths[name])
     stats.coalesce(1).write.mode("overwrite").json(paths["stats"])
     return paths
