@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     The rows are cached while the checkpoint is written, so they are computed
     once, and the cache is dropped as soon as the checkpoint exists.
     """
+    shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
     cached.unpersist()
@@ -58,15 +61,40 @@ def shared_dir(spark: SparkSession) -> str:
     Models, written tables and streaming checkpoints go below it, so they
     survive the loss of any executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if path and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder plays that part.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagwarden-"))
+        path = sc.getCheckpointDir()
     return str(path).rstrip("/")
 
 
+def _code_fingerprint() -> str:
+    """Digest of this package's source, so output of other code is never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _dirs, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def output_dir(spark: SparkSession, base_dir: str, job: str) -> str:
-    """Folder for one job's written output, keyed by its input folder."""
+    """Folder for one job's written output (models, tables, stream checkpoints).
+
+    It is keyed by the input folder and by the library's source, so a saved
+    detector or a stream checkpoint is reused only by the code that made it.
+    """
     key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tagwarden/{key}/{job}"
+    return f"{shared_dir(spark)}/tagwarden/{CODE_FINGERPRINT}/{key}/{job}"
