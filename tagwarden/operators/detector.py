@@ -141,6 +141,7 @@ def fit_detector(
         seed=settings.seed,
         validationTol=settings.validation_tol,
         maxBins=settings.max_bins,
+        cacheNodeIds=True,
         predictionCol=PRED,
     )
     booster = booster.setRawPredictionCol(RAW).setProbabilityCol(PROB).fit(assembled)

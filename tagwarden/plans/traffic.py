@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..operators import traffic as ops
 from ..tables import output_dir, read_table
 
-# Rank accuracy of the latency percentiles: 1 / accuracy of the group size.
-PERCENTILE_ACCURACY = 10_000
+# Rank accuracy of the latency percentiles: within 1 / accuracy of the group size
+# (the report needs 1%; a larger value only grows every group's sketch).
+PERCENTILE_ACCURACY = 1_000
 
 
 def distinct_log(spark: SparkSession, base_dir: str) -> DataFrame:
