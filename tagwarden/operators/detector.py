@@ -3,8 +3,8 @@
 Inputs are the 80 lexical features and the raw text, which becomes binary
 token features (a token dictionary fitted on training rows only).  The model
 is an MLlib ``GBTClassifier`` inside a ``PipelineModel``; scoring stays in the
-JVM.  Only attribution and truncated-ensemble scores run Python, batch by
-batch through ``mapInPandas``, with the trees shipped to the tasks; the tree
+JVM.  Only attribution and truncated-ensemble scores run Python, Arrow batch
+by Arrow batch through ``mapInArrow``, with the trees shipped to the tasks; the tree
 tables are bounded by ``max_iter * (2 ** (max_depth + 1) - 1)`` nodes.
 
 MLlib's ensemble margin ``F`` gives ``P(XSS) = 1 / (1 + exp(-2F))``.  The
@@ -342,17 +342,36 @@ def input_index(feature_index: int) -> int:
     return feature_index if feature_index < len(LEXICAL_NAMES) else len(LEXICAL_NAMES)
 
 
+def _batch_matrix(batch, n_used: int) -> np.ndarray:
+    """The ``_x`` list column of an Arrow batch as an (n, n_used) matrix, without copying rows one by one."""
+    col = batch.column(batch.schema.get_field_index("_x"))
+    n = batch.num_rows
+    if n == 0 or n_used == 0:
+        return np.zeros((n, n_used))
+    return np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(n, n_used)
+
+
+def _list_column(matrix: np.ndarray):
+    import pyarrow as pa
+
+    n, width = matrix.shape
+    offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), type=pa.float64()))
+
+
 def contributions_fn(trees: TreeTables, passthrough: list[str], log_odds_scale: float = 2.0):
-    """A ``mapInPandas`` function adding ``contributions`` (one per model input) and ``margin``."""
+    """A ``mapInArrow`` function adding ``contributions`` (one per model input) and ``margin``."""
+    import pyarrow as pa
+
     plans, _bias = explain_plan(trees, log_odds_scale)
     col_of_feature = {f: k for k, f in enumerate(trees.used)}
     n_inputs = len(INPUT_NAMES)
+    n_used = len(trees.used)
 
     def run(batches):
-        for pdf in batches:
-            n = len(pdf)
-            x = np.stack(pdf["_x"].to_numpy()) if n else np.zeros((0, len(trees.used)))
-            x = x.reshape(n, len(trees.used))
+        for batch in batches:
+            n = batch.num_rows
+            x = _batch_matrix(batch, n_used)
             phi = np.zeros((n, n_inputs))
             goes_left: dict[tuple[int, int], np.ndarray] = {}
             for t in range(len(trees.weights)):
@@ -371,10 +390,9 @@ def contributions_fn(trees: TreeTables, passthrough: list[str], log_odds_scale:
                 for u, f in enumerate(leaf.features):
                     phi[:, input_index(f)] += rows[:, u]
             margin = ensemble_margins(trees, x, col_of_feature, [len(trees.weights)], log_odds_scale)[0]
-            out = pdf[passthrough].copy()
-            out["contributions"] = list(phi)
-            out["margin"] = margin
-            yield out
+            arrays = [batch.column(batch.schema.get_field_index(c)) for c in passthrough]
+            arrays += [_list_column(phi), pa.array(margin, type=pa.float64())]
+            yield pa.RecordBatch.from_arrays(arrays, names=passthrough + ["contributions", "margin"])
 
     return run
 
@@ -420,7 +438,7 @@ def with_contributions(detector: Detector, scored: DataFrame, passthrough: list[
         ]
     )
     _plans, bias = explain_plan(trees)
-    return prepared.mapInPandas(contributions_fn(trees, passthrough), schema).withColumn("bias", F.lit(bias))
+    return prepared.mapInArrow(contributions_fn(trees, passthrough), schema).withColumn("bias", F.lit(bias))
 
 
 def prefix_probabilities(detector_trees: TreeTables, scored: DataFrame, passthrough: list[str], prefixes: list[int]) -> DataFrame:
@@ -434,17 +452,17 @@ def prefix_probabilities(detector_trees: TreeTables, scored: DataFrame, passthro
     )
 
     def run(batches):
-        for pdf in batches:
-            n = len(pdf)
-            x = (np.stack(pdf["_x"].to_numpy()) if n else np.zeros((0, len(trees.used)))).reshape(n, len(trees.used))
+        import pyarrow as pa
+
+        for batch in batches:
+            x = _batch_matrix(batch, len(trees.used))
             margins = ensemble_margins(trees, x, col_of_feature, prefixes)
+            arrays = [batch.column(batch.schema.get_field_index(c)) for c in passthrough]
             for k, m in zip(prefixes, margins):
-                out = pdf[passthrough].copy()
-                out["trees"] = k
-                out["probability"] = 1.0 / (1.0 + np.exp(-m))
-                yield out
+                extra = [pa.array(np.full(batch.num_rows, k, dtype=np.int32)), pa.array(1.0 / (1.0 + np.exp(-m)))]
+                yield pa.RecordBatch.from_arrays(arrays + extra, names=passthrough + ["trees", "probability"])
 
-    return prepared.mapInPandas(run, schema)
+    return prepared.mapInArrow(run, schema)
 
 
 def importances(detector: Detector) -> pd.DataFrame:

@@ -2,7 +2,7 @@ import itertools
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,8 +62,8 @@ def test_tree_shapley_matches_brute_force():
     rng = np.random.default_rng(7)
     xs = rng.integers(0, 5, size=(40, 3)).astype(float)
     run = det.contributions_fn(tabs, ["k"])
-    pdf = pd.DataFrame({"k": range(len(xs)), "_x": list(xs)})
-    out = next(run(iter([pdf])))
+    batch = pa.RecordBatch.from_pydict({"k": list(range(len(xs))), "_x": [list(x) for x in xs]})
+    out = next(run(iter([batch]))).to_pandas()
     _, bias = det.explain_plan(tabs)
     for r, row in out.iterrows():
         x = {0: xs[r, 0], 1: xs[r, 1], 85: xs[r, 2]}
