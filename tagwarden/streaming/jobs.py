@@ -82,17 +82,24 @@ def moderate_stream(
     posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger)
     deduped = posts.withWatermark("received_at", POST_DEDUP_WINDOW).dropDuplicatesWithinWatermark(["post_id"])
     board_path, decisions_path = f"{out}/board_appended", f"{out}/decisions"
+    # One row per micro-batch with the highest board ID it assigned, so the
+    # next batch finds its first ID without scanning earlier additions.
+    last_ids_path = f"{out}/board_last_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decided = gate.decide(detector, board.validate_posts(batch, dedupe=False)).persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch(decided.select(*gate.DECISION_COLUMNS), decisions_path, batch_id)
-        earlier = _read_or_none(spark, board_path)
+        earlier = _read_or_none(spark, last_ids_path)
         start = stored_max
         if earlier is not None:
-            prior = earlier.where(F.col("batch") < batch_id).agg(F.max("ID")).collect()[0][0]
+            prior = earlier.where(F.col("batch") < batch_id).agg(F.max("last_id")).collect()[0][0]
             start = max(start, int(prior or 0))
         accepted = decided.where(F.col("status") == gate.STATUS_ACCEPTED)
-        _write_batch(board.assign_board_ids(accepted, start), board_path, batch_id)
+        rows = board.assign_board_ids(accepted, start).persist(StorageLevel.MEMORY_AND_DISK)
+        _write_batch(rows, board_path, batch_id)
+        last = rows.agg(F.coalesce(F.max("ID"), F.lit(start)).cast("long").alias("last_id"))
+        _write_batch(last, last_ids_path, batch_id)
+        rows.unpersist()
         decided.unpersist()
 
     _run(deduped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
