@@ -161,7 +161,7 @@ def save_detector(
         "settings": json.dumps(asdict(settings)),
         **(extra or {}),
     }
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     spark.createDataFrame([json.dumps(meta)], "string").write.mode("overwrite").text(f"{path}/meta")
     return meta
 

@@ -290,32 +290,40 @@ def holdout_metrics_by_iteration(spark: SparkSession, base_dir: str) -> DataFram
     return spark.createDataFrame(rows, "iter int, trees int, auc double, logloss double")
 
 
-def cross_validate_detector(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
-    """One fit per stratified fold (early stopping on the fold); loss and AUC every 50 iterations."""
-    settings = det.DetectorSettings()
-    assigned = det.model_input(fold_counts(_labelled(spark, base_dir), settings.seed, folds))
-    assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
-    out_rows = []
+def _cross_validate_fold(spark: SparkSession, base_dir: str, assigned: DataFrame, k: int, settings) -> list[tuple]:
+    rows = assigned.withColumn("is_validation", F.col("fold") == k)
+    model = det.fit_detector(fit_input(rows), settings)
+    path = output_dir(spark, base_dir, f"cv_fold_{k}")
+    det.save_detector(model, path, [], settings)
+    fold_model = det.load_detector(spark, path)
+    scored = det.score_frame(fold_model, rows)
+    prefixes = curve_prefixes(fold_model.gbt.getNumTrees)
+    prefixed = det.prefix_probabilities(fold_model.trees, scored, ["label", "rows", "is_validation"], prefixes)
+    prefixed = prefixed.persist(StorageLevel.MEMORY_AND_DISK)
+    out = []
     try:
-        for k in range(folds):
-            rows = assigned.withColumn("is_validation", F.col("fold") == k)
-            model = det.fit_detector(fit_input(rows), settings)
-            path = output_dir(spark, base_dir, f"cv_fold_{k}")
-            det.save_detector(model, path, [], settings)
-            fold_model = det.load_detector(spark, path)
-            scored = det.score_frame(fold_model, rows)
-            prefixes = curve_prefixes(fold_model.gbt.getNumTrees)
-            prefixed = det.prefix_probabilities(fold_model.trees, scored, ["label", "rows", "is_validation"], prefixes)
-            prefixed = prefixed.persist(StorageLevel.MEMORY_AND_DISK)
-            for t in prefixes:
-                learn = prefixed.where(~F.col("is_validation"))
-                test = prefixed.where(F.col("is_validation"))
-                _, learn_loss = _prefix_metrics(learn, t)
-                test_auc, test_loss = _prefix_metrics(test, t)
-                out_rows.append((k, t - 1, learn_loss, test_loss, test_auc))
-            prefixed.unpersist()
+        for t in prefixes:
+            _, learn_loss = _prefix_metrics(prefixed.where(~F.col("is_validation")), t)
+            test_auc, test_loss = _prefix_metrics(prefixed.where(F.col("is_validation")), t)
+            out.append((k, t - 1, learn_loss, test_loss, test_auc))
     finally:
-        assigned.unpersist()
+        prefixed.unpersist()
+    return out
+
+
+def cross_validate_detector(spark: SparkSession, base_dir: str, folds: int = 5, parallelism: int = 5) -> DataFrame:
+    """One fit per stratified fold (early stopping on the fold); loss and AUC every 50 iterations.
+
+    Folds are fitted concurrently (``parallelism`` at a time), as MLlib's own
+    cross-validator does, so the cluster is not idle between a fold's jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    settings = det.DetectorSettings()
+    assigned = checkpointed(det.model_input(fold_counts(_labelled(spark, base_dir), settings.seed, folds)))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(lambda k: _cross_validate_fold(spark, base_dir, assigned, k, settings), range(folds)))
+    out_rows = [row for fold_rows in results for row in fold_rows]
     return spark.createDataFrame(
         out_rows, "fold int, iter int, learn_logloss double, test_logloss double, test_auc double"
     )
