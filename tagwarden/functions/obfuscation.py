@@ -75,6 +75,22 @@ def spread_pattern(word: str) -> str:
     return "(?iumd)^" + parts
 
 
+def on_event_pattern() -> str:
+    """Linear-time test for ``o.*n\\w+\\s*=`` (ignoring case, ``.`` stopping at a newline).
+
+    It holds when, after the first ``o`` of some line, a word run on that line
+    holds an ``n`` before its last character and is followed by optional space
+    and ``=``.  The line is scanned run by run: the rest of the ``o``'s own run
+    is tested first, then every later run once, so no run is rescanned from
+    each of its letters.
+    """
+    w, sp = WORD, SPACE
+    qualifies = f"(?={w}++{sp}*+=){w}*?n{w}"
+    rest_of_o_run = f"(?={w}*+{sp}*+=){w}*?n{w}"
+    later_runs = f"{w}*+(?:[^{WORD[1:-1]}\\n]++|(?!{qualifies}){w}++)*+{qualifies}"
+    return f"(?iumd)^[^o\\n]*+o(?:{rest_of_o_run}|{later_runs})"
+
+
 def _flag(t: Column, pattern: str) -> Column:
     return F.regexp_like(t, F.lit(pattern)).cast("int")
 
@@ -110,8 +126,7 @@ def obfuscation_columns(text: Column | str = "text") -> list[Column]:
     cols = {
         "length": length,
         "word_count": _count(t, f"{WORD}++"),
-        # An "o", later on the same line an "n" that a word run continues, then "=".
-        "js_has_on_event": _flag(t, f"(?iumd)^[^o\\n]*+o[^\\n]*?n{WORD}++{SPACE}*+="),
+        "js_has_on_event": _flag(t, on_event_pattern()),
         "js_has_dangerous": dangerous,
         "quote_count": dq + sq,
         "equals_count": _count(t, "="),

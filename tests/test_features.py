@@ -46,7 +46,7 @@ def test_hostile_inputs_finish_quickly(spark):
     from tagwarden.functions.obfuscation import obfuscation_columns
 
     # Made-up hostile strings for the test: one long word and a repeated near-keyword.
-    df = spark.createDataFrame([("a" * 20000,), ("scrip" * 1000,), ("o" + "n" * 3000,)], "text string")
+    df = spark.createDataFrame([("a" * 20000,), ("scrip" * 1000,), ("o" + "n" * 20000,), ("<" * 20000,)], "text string")
     start = time.time()
     df.select(*lexical_columns("text"), *obfuscation_columns("text"), *compact_columns("text")).collect()
     assert time.time() - start < 30
