@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import board, gate, traffic
@@ -42,9 +43,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.parquet(table_glob(base_dir, name))
 
 
-def _run(writer, trigger: dict | None) -> None:
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    query.awaitTermination()
+def _start(writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query; the default trigger processes what is available and stops."""
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -64,17 +67,17 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def moderate_stream(
+def start_moderation(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Gate posts as they arrive; decisions and board additions are written per micro-batch.
+) -> StreamingQuery:
+    """Start gating posts as they arrive; decisions and board additions are written per micro-batch.
 
-    ``trigger`` defaults to processing what is available and stopping; pass
-    ``{"processingTime": "5 seconds"}`` to keep the feed current.
+    Pass ``trigger={"processingTime": "5 seconds"}`` to keep the feed current.
+    The detector is loaded once, here, not in the per-batch work.
     """
     out = out_dir or output_dir(spark, base_dir, "moderation_stream")
     detector = ensure_detector(spark, base_dir)
@@ -102,18 +105,26 @@ def moderate_stream(
         rows.unpersist()
         decided.unpersist()
 
-    _run(deduped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
-    return spark.read.parquet(decisions_path).select(*gate.DECISION_COLUMNS)
+    return _start(deduped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
 
-def moderation_counters_stream(
+def moderate_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Gate every post that has arrived, restarting from the checkpoint, and return all decisions."""
+    out = out_dir or output_dir(spark, base_dir, "moderation_stream")
+    start_moderation(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
+    return spark.read.parquet(f"{out}/decisions").select(*gate.DECISION_COLUMNS)
+
+
+def start_moderation_counters(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Running counters of the live gate: valid posts scored and those detected as XSS."""
+) -> StreamingQuery:
+    """Start counting the live gate's scored posts and detections, one partial count per micro-batch."""
     out = out_dir or output_dir(spark, base_dir, "moderation_counters_stream")
     detector = ensure_detector(spark, base_dir)
     posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger)
@@ -129,7 +140,12 @@ def moderation_counters_stream(
         )
         _write_batch(counts, counts_path, batch_id)
 
-    _run(deduped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
+    return _start(deduped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
+
+
+def moderation_counters(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counters row: the sum of the per-batch counts written so far."""
+    counts_path = f"{out_dir}/batch_counts"
     totals = spark.read.parquet(counts_path).agg(
         F.coalesce(F.sum("total_predictions"), F.lit(0)).cast("long").alias("total_predictions"),
         F.coalesce(F.sum("xss_detected"), F.lit(0)).cast("long").alias("xss_detected"),
@@ -138,14 +154,23 @@ def moderation_counters_stream(
     return totals.select("total_predictions", "xss_detected", zero.alias("false_positives"), zero.alias("false_negatives"))
 
 
-def detector_stats_stream(
+def moderation_counters_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Running counters of the live gate after every post that has arrived."""
+    out = out_dir or output_dir(spark, base_dir, "moderation_counters_stream")
+    start_moderation_counters(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
+    return moderation_counters(spark, out)
+
+
+def start_detector_stats(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Detector counters over the scored export as it streams in.
+) -> StreamingQuery:
+    """Start keeping the detector counters over the scored export as it streams in.
 
     The counters are a streaming aggregation whose state lives in the
     checkpoint; each micro-batch overwrites the one-row result table.
@@ -158,11 +183,19 @@ def detector_stats_stream(
     def handle(batch: DataFrame, _batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(result_path)
 
-    _run(
+    return _start(
         counters.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"),
         trigger,
     )
-    result = _read_or_none(spark, result_path)
+
+
+def detector_stats_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The detector counters after every row of the export that has arrived."""
+    out = out_dir or output_dir(spark, base_dir, "detector_stats_stream")
+    start_detector_stats(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
+    result = _read_or_none(spark, f"{out}/counters")
     if result is None:
         return spark.createDataFrame(
             [(0, 0, 0, 0)], "total_predictions bigint, xss_detected bigint, false_positives bigint, false_negatives bigint"
@@ -170,14 +203,14 @@ def detector_stats_stream(
     return result
 
 
-def sanitize_request_log_stream(
+def start_log_sanitizing(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Sanitize log entries as they arrive into a Parquet table written exactly once."""
+) -> StreamingQuery:
+    """Start sanitizing log entries as they arrive into a Parquet table written exactly once."""
     out = out_dir or output_dir(spark, base_dir, "sanitized_request_log_stream")
     log = stream_table(spark, base_dir, "request_log", max_files_per_trigger)
     deduped = log.withWatermark("started_at", LOG_DEDUP_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
@@ -188,5 +221,13 @@ def sanitize_request_log_stream(
         .option("checkpointLocation", f"{out}/checkpoint")
         .option("path", f"{out}/table")
     )
-    _run(writer, trigger)
+    return _start(writer, trigger)
+
+
+def sanitize_request_log_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The sanitized table after every log entry that has arrived."""
+    out = out_dir or output_dir(spark, base_dir, "sanitized_request_log_stream")
+    start_log_sanitizing(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
     return spark.read.parquet(f"{out}/table")
