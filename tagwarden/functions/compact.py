@@ -71,12 +71,14 @@ def url_decode_lenient(c: Column) -> Column:
 def query_keyword_count(t: Column) -> Column:
     """Keyword-holding query names (distinct) and values (each), at most 10.
 
-    The query is what follows the first ``?`` once the ``#`` fragment is cut;
-    pairs split on ``&`` and pairs with no value are dropped.  When the host part
-    is unparsable (an unbalanced ``[``) the count falls back to the keywords found
-    anywhere in the text.
+    Tabs, carriage returns and line feeds are removed first, as URL parsers
+    do.  The query is what follows the first ``?`` once the ``#`` fragment is
+    cut; pairs split on ``&`` and pairs with no value are dropped.  When the
+    host part is unparsable (an unbalanced ``[``) the count falls back to the
+    keywords found anywhere in the text, also at most 10.
     """
-    before_fragment = F.substring_index(t, "#", 1)
+    url = F.regexp_replace(t, F.lit("[\t\r\n]"), F.lit(""))
+    before_fragment = F.substring_index(url, "#", 1)
     has_query = before_fragment.contains("?")
     query = F.substring(before_fragment, F.instr(before_fragment, "?") + 1, 1 << 30)
     kv = F.transform(
@@ -91,11 +93,16 @@ def query_keyword_count(t: Column) -> Column:
     n_names = F.size(F.filter(names, lambda k: _contains_any(k, QUERY_KEYWORDS)))
     n_values = F.size(F.filter(kv, lambda s: _contains_any(s["v"], QUERY_KEYWORDS)))
     parsed = F.least(n_names + n_values, F.lit(10))
-    netloc = F.regexp_extract(t, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
+    netloc = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
     bad_host = (netloc.contains("[") & ~netloc.contains("]")) | (netloc.contains("]") & ~netloc.contains("["))
     lowered = F.lower(t)
     fallback = sum((lowered.contains(w).cast("int") for w in QUERY_KEYWORDS), F.lit(0))
-    return F.when(t.isNull(), F.lit(None)).when(bad_host, fallback).when(has_query, parsed).otherwise(F.lit(0))
+    return (
+        F.when(t.isNull(), F.lit(None))
+        .when(bad_host, F.least(fallback, F.lit(10)))
+        .when(has_query, parsed)
+        .otherwise(F.lit(0))
+    )
 
 
 def compact_columns(text: Column | str = "text") -> list[Column]:
