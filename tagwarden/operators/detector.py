@@ -168,7 +168,11 @@ def save_detector(
 
 def load_detector(spark: SparkSession, path: str) -> Detector:
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    model = PipelineModel.load(f"{path}/pipeline")
+    return attach_trees(spark, PipelineModel.load(f"{path}/pipeline"), meta, path)
+
+
+def attach_trees(spark: SparkSession, model: PipelineModel, meta: dict, path: str) -> Detector:
+    """A detector for a pipeline saved at ``path``, with its trees read from the saved nodes."""
     index = len(model.stages) - 1
     stage_dir = f"{path}/pipeline/stages/{index}_{model.stages[-1].uid}"
     return Detector(model=model, meta=meta, trees=read_tree_tables(spark, stage_dir, model.stages[-1]), path=path)

@@ -73,8 +73,8 @@ def fit_and_save(spark: SparkSession, base_dir: str, settings: det.DetectorSetti
     try:
         model = det.fit_detector(fit_input(rows), settings)
         categorical = categorical_names(rows)
-        det.save_detector(model, path, categorical, settings)
-        detector = det.load_detector(spark, path)
+        meta = det.save_detector(model, path, categorical, settings)
+        detector = det.attach_trees(spark, model, meta, path)
         holdout = det.score_frame(detector, rows.where("is_validation")).select("label", "probability", "rows")
         holdout = holdout.persist(StorageLevel.MEMORY_AND_DISK)
         counts = evaluation.confusion_counts(holdout, SERVICE_THRESHOLD, weight_col="rows").collect()[0]
@@ -294,8 +294,8 @@ def _cross_validate_fold(spark: SparkSession, base_dir: str, assigned: DataFrame
     rows = assigned.withColumn("is_validation", F.col("fold") == k)
     model = det.fit_detector(fit_input(rows), settings)
     path = output_dir(spark, base_dir, f"cv_fold_{k}")
-    det.save_detector(model, path, [], settings)
-    fold_model = det.load_detector(spark, path)
+    meta = det.save_detector(model, path, [], settings)
+    fold_model = det.attach_trees(spark, model, meta, path)
     scored = det.score_frame(fold_model, rows)
     prefixes = curve_prefixes(fold_model.gbt.getNumTrees)
     prefixed = det.prefix_probabilities(fold_model.trees, scored, ["label", "rows", "is_validation"], prefixes)
