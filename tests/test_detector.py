@@ -132,3 +132,21 @@ def test_score_texts_keeps_every_row(spark, sf001, detector, tmp_path):
     assert nulls.where("probability IS NOT NULL OR features IS NOT NULL").count() == 0
     bad = out.where("is_xss <> (probability >= 0.35) OR prediction <> CAST(probability > 0.5 AS INT)")
     assert bad.count() == 0
+
+
+def test_evaluation_laws(spark, sf001, detector):
+    from tagwarden.plans import detector as plans
+    from tagwarden.plans import samples
+
+    per_label = {r.label: r.rows for r in samples.class_distribution(spark, sf001).collect()}
+    ev = plans.evaluate_detector(spark, sf001).collect()[0]
+    assert (ev.tn + ev.fp, ev.fn + ev.tp) == (per_label[0], per_label[1])
+    assert 0.9 <= ev.auc <= 1.0
+    report = {r["class"]: r for r in plans.classification_report_model(spark, sf001).collect()}
+    assert (report["0"].support, report["1"].support) == (per_label[0], per_label[1])
+    assert report["weighted avg"].support == per_label[0] + per_label[1]
+    curve = plans.holdout_metrics_by_iteration(spark, sf001).collect()
+    summary = plans.train_detector(spark, sf001).collect()[0]
+    assert curve[0].iter == 0 and curve[-1].trees == summary.tree_count
+    assert abs(curve[-1].auc - summary.validation_auc) < 1e-9
+    assert abs(curve[-1].logloss - summary.validation_logloss) < 1e-9
