@@ -174,15 +174,11 @@ def explained(detector: det.Detector, df: DataFrame, keep: list[str], text_col:
     return det.with_contributions(detector, scored, keep + ["probability", "prediction", *LEXICAL_NAMES])
 
 
-def score_texts_batch(
-    spark: SparkSession, base_dir: str, threshold: float = SERVICE_THRESHOLD, out_dir: str | None = None
-) -> DataFrame:
-    """Every training text scored as the service does, written to a table and returned."""
-    detector = ensure_detector(spark, base_dir)
-    src = read_table(spark, base_dir, "training_texts", spread=True).select(F.col("id").cast("bigint").alias("id"), "text")
+def service_scores(detector: det.Detector, src: DataFrame, threshold: float = SERVICE_THRESHOLD) -> DataFrame:
+    """``id, text`` rows scored as the service answers: probability, class, verdict, tier, five reasons."""
     exp = explained(detector, src, ["id", "text"])
     has = F.col("text").isNotNull()
-    out = exp.select(
+    return exp.select(
         "id",
         F.col("text").alias("code_sample"),
         "probability",
@@ -192,6 +188,15 @@ def score_texts_batch(
         risk_level("probability").alias("risk_level"),
         F.when(has, lexical_reasons(5, "=")).alias("features"),
     )
+
+
+def score_texts_batch(
+    spark: SparkSession, base_dir: str, threshold: float = SERVICE_THRESHOLD, out_dir: str | None = None
+) -> DataFrame:
+    """Every training text scored as the service does, written to a table and returned."""
+    detector = ensure_detector(spark, base_dir)
+    src = read_table(spark, base_dir, "training_texts", spread=True).select(F.col("id").cast("bigint").alias("id"), "text")
+    out = service_scores(detector, src, threshold)
     target = out_dir or output_dir(spark, base_dir, "scored_texts")
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

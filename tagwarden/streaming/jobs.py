@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from ..operators import board, gate, traffic
 from ..operators.evaluation import detector_stats_columns
 from ..plans.board import board_max_id
-from ..plans.detector import ensure_detector
+from ..plans.detector import ensure_detector, service_scores
 from ..plans.samples import detector_stats_input
 from ..tables import output_dir, read_table
 
@@ -231,3 +231,46 @@ def sanitize_request_log_stream(
     out = out_dir or output_dir(spark, base_dir, "sanitized_request_log_stream")
     start_log_sanitizing(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
     return spark.read.parquet(f"{out}/table")
+
+
+def start_text_scoring(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start scoring export texts as they arrive, as the service answers, into a table per micro-batch.
+
+    Every arriving row is scored, repeats included, exactly like the batch
+    scoring; the detector is loaded once, here.
+    """
+    out = out_dir or output_dir(spark, base_dir, "scored_texts_stream")
+    detector = ensure_detector(spark, base_dir)
+    texts = stream_table(spark, base_dir, "training_texts", max_files_per_trigger).select(
+        F.col("id").cast("bigint").alias("id"), "text"
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(service_scores(detector, batch), f"{out}/scored", batch_id)
+
+    return _start(texts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
+
+
+def score_texts_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The scored table after every export row that has arrived."""
+    out = out_dir or output_dir(spark, base_dir, "scored_texts_stream")
+    start_text_scoring(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
+    scored = _read_or_none(spark, f"{out}/scored")
+    if scored is None:
+        return spark.createDataFrame([], service_scores_schema())
+    return scored.drop("batch")
+
+
+def service_scores_schema() -> str:
+    return (
+        "id bigint, code_sample string, probability double, prediction int, is_xss boolean, threshold double, "
+        "risk_level string, features array<string>"
+    )

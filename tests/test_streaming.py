@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagwarden.plans import board as board_jobs
+from tagwarden.plans import detector as detector_jobs
 from tagwarden.plans import gate, samples, traffic
 from tagwarden.streaming import jobs
 
@@ -39,12 +40,13 @@ def base(tmp_path_factory, sf0001):
 
 
 def test_streams_equal_batch_after_restart(spark, base, sf0001, tmp_path):
-    out = {name: str(tmp_path / name) for name in ("gate", "counters", "stats", "log")}
+    out = {name: str(tmp_path / name) for name in ("gate", "counters", "stats", "log", "scored")}
     first = jobs.moderate_stream(spark, base, out_dir=out["gate"], max_files_per_trigger=1)
     assert first.count() > 0
     jobs.detector_stats_stream(spark, base, out_dir=out["stats"], max_files_per_trigger=1)
     jobs.sanitize_request_log_stream(spark, base, out_dir=out["log"], max_files_per_trigger=1)
     jobs.moderation_counters_stream(spark, base, out_dir=out["counters"], max_files_per_trigger=1)
+    jobs.score_texts_stream(spark, base, out_dir=out["scored"], max_files_per_trigger=1)
 
     _copy_tables(sf0001, base, PARTS)
 
@@ -66,6 +68,10 @@ def test_streams_equal_batch_after_restart(spark, base, sf0001, tmp_path):
     want = traffic.sanitize_request_log(spark, base, out_dir=str(tmp_path / "batch_log"))
     assert bag(log.collect()) == bag(want.select(*log.columns).collect())
 
+    scored = jobs.score_texts_stream(spark, base, out_dir=out["scored"], max_files_per_trigger=1)
+    want_scored = detector_jobs.score_texts_batch(spark, base, out_dir=str(tmp_path / "batch_scored"))
+    assert bag(scored.collect()) == bag(want_scored.select(*scored.columns).collect())
+
     counters = jobs.moderation_counters_stream(spark, base, out_dir=out["counters"], max_files_per_trigger=1).collect()[0]
     valid = board_jobs.validate_messages(spark, base).where("reject_reason IS NULL").count()
     detected = batch.where("invalid_reason IS NULL AND probability >= 0.35").count()
