@@ -110,5 +110,5 @@ def ranked_reasons(
         *[F.struct((-c.cast("double")).alias("neg"), F.lit(n).alias("name"), v.alias("value")) for n, c, v in contributions]
     )
     positive = F.filter(items, lambda s: s["neg"] < 0)
-    top = F.slice(F.array_sort(positive), 1, limit)
+    top = F.slice(F.sort_array(positive), 1, limit)
     return F.transform(top, lambda s: F.concat(s["name"], F.lit(sep), s["value"].cast("string")))
