@@ -1,0 +1 @@
+"""Column expressions: feature sets, verdicts, risk tiers and Unicode-aware text helpers."""

@@ -1,0 +1 @@
+"""Readers of labelled exports, payload lists and broken CSV lines."""

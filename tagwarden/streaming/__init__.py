@@ -1,0 +1 @@
+"""Structured Streaming jobs, restartable from their checkpoints."""

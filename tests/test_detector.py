@@ -150,3 +150,18 @@ def test_evaluation_laws(spark, sf001, detector):
     assert curve[0].iter == 0 and curve[-1].trees == summary.tree_count
     assert abs(curve[-1].auc - summary.validation_auc) < 1e-9
     assert abs(curve[-1].logloss - summary.validation_logloss) < 1e-9
+
+
+def test_token_dictionary_from_training_rows_only(spark, sf001, detector):
+    from tagwarden.plans import detector as plans
+
+    vocab = detector.model.stages[1].vocabulary
+    settings = det.DetectorSettings()
+    assert 0 < len(vocab) <= settings.vocab_size
+    rows = plans.training_rows(spark, sf001).where("NOT is_validation").select(det.MODEL_TEXT)
+    tokens = detector.model.stages[0].transform(rows).select(F.array_distinct(det.TOKENS).alias("t"))
+    doc_freq = {r.tok: r.n for r in tokens.select(F.explode("t").alias("tok")).groupBy("tok").count().withColumnRenamed("count", "n").collect()}
+    assert all(doc_freq.get(tok, 0) >= settings.min_df for tok in vocab)
+    feats = plans.text_token_features(spark, sf001)
+    bad = feats.where(F.exists("tokens", lambda t: ~F.array_contains(F.lit(vocab), t)))
+    assert bad.count() == 0
