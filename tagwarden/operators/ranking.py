@@ -74,7 +74,10 @@ def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
     ).withColumn(
         "_n", F.least(F.lit(EXPAND_CHUNK), c - F.col("_chunk") * EXPAND_CHUNK).cast("int")
     )
-    spread = chunks.repartition(F.xxhash64(*[F.col(x) for x in df.columns], F.col("_chunk")))
+    # An explicit partition count: adaptive execution would otherwise merge the
+    # few, tiny chunk rows back into one task before they are expanded.
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.repartition(slots, F.xxhash64(*[F.col(x) for x in df.columns], F.col("_chunk")))
     out_large = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n")))).drop(
         "_copy", "_chunk", "_n", count_col
     )
