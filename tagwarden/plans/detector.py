@@ -8,6 +8,7 @@ not there yet) and loads it once per job.
 from __future__ import annotations
 
 import json
+import threading
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ CURVE_PERIOD = 50
 
 _FITTED: dict[str, det.Detector] = {}
 _SUMMARIES: dict[str, dict] = {}
+# Jobs may run from several threads; one of them fits or loads a detector at a time.
+_DETECTOR_LOCK = threading.RLock()
 
 
 def detector_path(spark: SparkSession, base_dir: str) -> str:
@@ -103,14 +106,15 @@ def fit_and_save(spark: SparkSession, base_dir: str, settings: det.DetectorSetti
 def ensure_detector(spark: SparkSession, base_dir: str) -> det.Detector:
     """The saved detector, loaded once per process; fitted and saved first if absent."""
     path = detector_path(spark, base_dir)
-    if path in _FITTED:
-        return _FITTED[path]
-    try:
-        detector = det.load_detector(spark, path)
-    except Exception:
-        return fit_and_save(spark, base_dir)
-    _FITTED[path] = detector
-    return detector
+    with _DETECTOR_LOCK:
+        if path in _FITTED:
+            return _FITTED[path]
+        try:
+            detector = det.load_detector(spark, path)
+        except Exception:
+            return fit_and_save(spark, base_dir)
+        _FITTED[path] = detector
+        return detector
 
 
 SUMMARY_SCHEMA = (
@@ -122,9 +126,10 @@ SUMMARY_SCHEMA = (
 def train_detector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on the 80% side, stop early on the stratified 20% hold-out, save, and describe the model."""
     path = detector_path(spark, base_dir)
-    if path not in _SUMMARIES:
-        fit_and_save(spark, base_dir)
-    s = _SUMMARIES[path]
+    with _DETECTOR_LOCK:
+        if path not in _SUMMARIES:
+            fit_and_save(spark, base_dir)
+        s = _SUMMARIES[path]
     return spark.createDataFrame([tuple(s[k] for k in s)], SUMMARY_SCHEMA)
 
 
