@@ -76,3 +76,20 @@ def test_streams_equal_batch_after_restart(spark, base, sf0001, tmp_path):
     valid = board_jobs.validate_messages(spark, base).where("reject_reason IS NULL").count()
     detected = batch.where("invalid_reason IS NULL AND probability >= 0.35").count()
     assert (counters.total_predictions, counters.xss_detected) == (valid, detected)
+
+
+def test_continuous_gate_stops_and_resumes(spark, sf0001, tmp_path):
+    base = str(tmp_path / "tables")
+    os.makedirs(base)
+    _copy_tables(sf0001, base, PARTS)
+    out = str(tmp_path / "live")
+    query = jobs.start_moderation(spark, base, out_dir=out, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    first = spark.read.parquet(f"{out}/board_appended").count()
+    decisions = jobs.moderate_stream(spark, base, out_dir=out)
+    assert spark.read.parquet(f"{out}/board_appended").count() == first
+    assert decisions.count() == decisions.select("post_id").distinct().count()
+    assert first == decisions.where("status = 204").count()
