@@ -33,8 +33,10 @@ def _positions(distinct: DataFrame, seed: int, label_col: str, count_col: str) -
     bucket sizes, the in-bucket ranks and the expansion that follows all read
     them, instead of scanning and collapsing the source again for each.
     """
-    key = seeded_key(seed, "id")
-    keyed = checkpointed(distinct.withColumn("_key", key).withColumn("_text_key", F.md5(F.col("text"))))
+    # The key covers the text too, so many different texts under one id still
+    # spread over many buckets.
+    text_key = F.md5(F.col("text"))
+    keyed = checkpointed(distinct.withColumn("_text_key", text_key).withColumn("_key", seeded_key(seed, "id", "_text_key")))
     order = [F.col("_key"), F.col("id"), F.col("_text_key"), F.col("text")]
     return weighted_positions(keyed, [label_col], hash_bucket(F.col("_key")), order, count_col).drop(
         "_key", "_text_key"
