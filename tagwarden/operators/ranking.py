@@ -98,18 +98,21 @@ def with_quantile_bucket(
     buckets: int = 1024,
     relative_error: float = 1e-3,
     sketch: tuple[DataFrame, str] | None = None,
+    splits: list[float] | None = None,
 ) -> DataFrame:
     """Adds a monotone bucket of a non-null numeric column from equal-count split points.
 
     The split points come from a distributed approximate quantile sketch of
-    ``df`` (or of another frame and column given as ``sketch``); only they, at
-    most ``buckets`` numbers, reach the driver.
+    ``df`` (or of another frame and column given as ``sketch``), unless the
+    caller already has them as ``splits``; only they, at most ``buckets``
+    numbers, reach the driver.
     """
     from pyspark.ml.feature import Bucketizer
 
-    probs = [i / buckets for i in range(1, buckets)]
-    source, source_col = sketch or (df, value_col)
-    splits = source.stat.approxQuantile(source_col, probs, relative_error) if probs else []
+    if splits is None:
+        probs = [i / buckets for i in range(1, buckets)]
+        source, source_col = sketch or (df, value_col)
+        splits = source.stat.approxQuantile(source_col, probs, relative_error) if probs else []
     inner = sorted(set(float(s) for s in splits if s is not None and s == s)) or [0.0]
     edges = [float("-inf"), *inner, float("inf")]
     casted = df.withColumn("_bucket_value", F.col(value_col).cast("double"))
