@@ -21,7 +21,7 @@ from ..operators.evaluation import detector_stats_columns
 from ..plans.board import board_max_id
 from ..plans.detector import ensure_detector, service_scores
 from ..plans.samples import detector_stats_input
-from ..tables import output_dir, read_table
+from ..tables import output_dir, read_table, spread_thin
 
 # Posts arrive up to six hours late; redelivered copies are dropped within a day.
 POST_DEDUP_WINDOW = "24 hours"
@@ -252,7 +252,8 @@ def start_text_scoring(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(service_scores(detector, batch), f"{out}/scored", batch_id)
+        # A micro-batch read from few files arrives in few partitions; spread it before scoring.
+        _write_batch(service_scores(detector, spread_thin(batch)), f"{out}/scored", batch_id)
 
     return _start(texts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
