@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from .text import col_of
 
-# Threshold the scoring service and the final test use.
+# Threshold the scoring service and the gate use for verdicts.
 SERVICE_THRESHOLD = 0.35
-# Threshold the training notebook's classes use.
-NOTEBOOK_THRESHOLD = 0.5
+# Threshold of the short report form (preview predictions, per-class report).
+REPORT_THRESHOLD = 0.5
 
 # Five service tiers, highest first, each with its inclusive lower bound.
 RISK_TIERS: list[tuple[str, float]] = [("CRITICAL", 0.8), ("HIGH", 0.6), ("MEDIUM", 0.4), ("LOW", 0.2)]
 RISK_FLOOR = "SAFE"
 
-# Three notebook levels, highest first, each with its strict lower bound.
+# Three levels of the short report form, highest first, each with its strict lower bound.
 COARSE_LEVELS: list[tuple[str, float]] = [("HIGH", 0.7), ("MEDIUM", 0.3)]
 COARSE_FLOOR = "LOW"
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lexical import LEXICAL_NAMES
-from ..functions.scores import NOTEBOOK_THRESHOLD, SERVICE_THRESHOLD, is_xss, risk_level, risk_level_coarse
+from ..functions.scores import REPORT_THRESHOLD, SERVICE_THRESHOLD, is_xss, risk_level, risk_level_coarse
 from ..functions.text import preview
 from ..operators import detector as det
 from ..operators import evaluation
@@ -161,7 +161,7 @@ def evaluate_detector(spark: SparkSession, base_dir: str, threshold: float = SER
     )
 
 
-def classification_report_model(spark: SparkSession, base_dir: str, threshold: float = NOTEBOOK_THRESHOLD) -> DataFrame:
+def classification_report_model(spark: SparkSession, base_dir: str, threshold: float = REPORT_THRESHOLD) -> DataFrame:
     detector = ensure_detector(spark, base_dir)
     return evaluation.classification_report(_scored_labelled(spark, base_dir, detector), threshold)
 
@@ -215,7 +215,7 @@ def preview_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return exp.select(
         "id",
         preview("text").alias("text"),
-        is_xss(p, NOTEBOOK_THRESHOLD).alias("is_xss"),
+        is_xss(p, REPORT_THRESHOLD).alias("is_xss"),
         p.alias("probability"),
         risk_level_coarse(p).alias("risk_level"),
         F.when(p > 0.5, lexical_reasons(3, ": ")).alias("triggered_features"),
