@@ -83,3 +83,12 @@ def test_build_writes_outputs(spark, sf0001, tmp_path):
     assert stats.total_samples == corpus.count()
     xss = ops.read_csv(spark, f"{out}/xss_csv", "text string, source string")
     assert xss.count() == corpus.where("label = 1").count()
+
+
+def test_unlabelled_corpus_is_the_labelled_one_without_labels(spark, sf0001, tmp_path):
+    labelled = plans.training_corpus(spark, sf0001, TS).drop("label")
+    unlabelled = plans.build_unlabelled_corpus(spark, sf0001, TS, out_dir=str(tmp_path / "u"))
+    assert unlabelled.columns == ["text", "source", "length", "timestamp"]
+    assert sorted(map(tuple, unlabelled.collect())) == sorted(map(tuple, labelled.collect()))
+    stats = spark.read.json(str(tmp_path / "u" / "stats_json")).collect()[0].asDict()
+    assert set(stats) == {"total_samples", "created_at", "sources"} and stats["total_samples"] == unlabelled.count()
