@@ -38,3 +38,36 @@ def test_latency_percentile_ranks(spark, sf001):
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(s) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_sanitize_rules_on_crafted_rows(spark):
+    import datetime as dt
+
+    from tagwarden.operators.traffic import sanitize
+
+    # Made-up log rows for the test; the header values stand in for secrets.
+    ts = dt.datetime(2026, 3, 1)
+    h = [("Authorization", "Bearer abc"), ("COOKIE", "sid=1"), ("accept", "x"), ("cookie", "b=2")]
+    rh = [("Set-Cookie", "sid=2"), ("server", "u")]
+    long_text = "é" * 600
+    rows = [
+        ("a" * 36, ts, "GET", "/x", None, h, '{"a": 1}', 99, 0.0005, rh),
+        ("b" * 36, ts, "POST", "/x", "1.2.3.4", h, '{"a": [1, 2]}', 204, 0.1235, None),
+        ("c" * 36, ts, "POST", "/x", "1.2.3.4", None, long_text, 500, 1.0, rh),
+        ("d" * 36, ts, "HEAD", "/x", None, [], "x", None, None, None),
+        ("e" * 36, ts, "PUT", "/x", None, [], "", 404, 2.0004999, None),
+    ]
+    schema = (
+        "request_id string, started_at timestamp, method string, url string, client string, "
+        "headers array<struct<name:string,value:string>>, body string, status int, seconds double, "
+        "response_headers array<struct<name:string,value:string>>"
+    )
+    got = {r.request_id[0]: r for r in sanitize(spark.createDataFrame(rows, schema)).collect()}
+    a, b, c, d, e = (got[k] for k in "abcde")
+    assert a.body is None and a.client == "Unknown" and a.status_class == "other" and a.seconds == 0.001
+    assert [x.value for x in a.headers] == ["***", "***", "x", "***"] and [x.name for x in a.headers] == [n for n, _ in h]
+    assert [x.value for x in a.response_headers] == ["***", "u"]
+    assert b.body == '{"a": [1, 2]}' and b.status_class == "2xx" and b.seconds == 0.124 and b.response_headers is None
+    assert c.body == "é" * 500 and c.status_class == "other" and c.headers is None
+    assert d.body is None and d.status_class is None and d.seconds is None and d.short_id == "dddddddd"
+    assert e.body is None and e.status_class == "4xx" and e.seconds == 2.0
