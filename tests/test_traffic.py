@@ -71,3 +71,30 @@ def test_sanitize_rules_on_crafted_rows(spark):
     assert c.body == "é" * 500 and c.status_class == "other" and c.headers is None
     assert d.body is None and d.status_class is None and d.seconds is None and d.short_id == "dddddddd"
     assert e.body is None and e.status_class == "4xx" and e.seconds == 2.0
+
+
+def test_request_fields_rules_on_crafted_requests(spark):
+    from tagwarden.operators.traffic import request_fields
+
+    # Made-up captured requests for the test.
+    raw = [
+        (1, "POST /login HTTP/1.1\r\nHost: h\r\nReferer: http://a/x?y=1 extra\r\nCookie: a=1; b; c=x=y\r\n"
+            "cookie: lower=1\r\n\r\nuser=FUZZ&pass=&user=2&flag\r\nnote=a:b"),
+        (2, "GET /search?q=1&r=2 HTTP/1.1\nHost: h\n\n"),
+        (3, "POST /p HTTP/1.1\nCookie: s=FUZZ\n\n\n  k=v  \n"),
+    ]
+    df = spark.createDataFrame(raw, "request_id long, raw string")
+    got = sorted((r.request_id, r.kind, r.pos, r.name, r.value, r.is_marker) for r in request_fields(df).collect())
+    assert got == sorted([
+        (1, "referer", 0, None, "http://a/x?y=1", False),
+        (1, "action", 0, None, "/login", False),
+        (1, "cookie", 0, "a", "1", False),
+        (1, "cookie", 1, "c", "x=y", False),
+        (1, "form", 0, "user", "FUZZ", True),
+        (1, "form", 1, "pass", "", False),
+        (1, "form", 2, "user", "2", False),
+        (1, "form", 3, "note", "a:b", False),
+        (3, "action", 0, None, "/p", False),
+        (3, "cookie", 0, "s", "FUZZ", True),
+        (3, "form", 0, "k", "v", False),
+    ])
