@@ -45,3 +45,21 @@ def test_validation_reasons(spark):
     assert {got[k][0] for k in (5, 6, 7, 8)} == {"malformed_body"}
     assert got[9][0] == "name_too_long" and got[10][0] is None and got[11][0] == "text_too_long"
     assert got[12] == (None, " é ")
+
+
+def test_ids_start_at_one_on_an_empty_board(spark):
+    import datetime as dt
+
+    from tagwarden.plans.board import board_max_id
+
+    empty = spark.createDataFrame([], "ID long, UserName string, Date timestamp, Text string")
+    assert board_max_id(empty) == 0
+    t = dt.datetime(2026, 3, 1, 8, 0, 0, 999999)
+    # Made-up accepted posts for the test: two share a timestamp, so post_id orders them.
+    posts = spark.createDataFrame(
+        [(5, t, "a", "x"), (2, t, "b", "y"), (9, t - dt.timedelta(hours=1), "c", "z")],
+        "post_id long, received_at timestamp, user_name string, text string",
+    )
+    rows = sorted((r.ID, r.UserName, r.Date) for r in ops.assign_board_ids(posts, board_max_id(empty)).collect())
+    assert rows == [(1, "c", t.replace(microsecond=0) - dt.timedelta(hours=1)), (2, "b", t.replace(microsecond=0)),
+                    (3, "a", t.replace(microsecond=0))]
