@@ -46,3 +46,14 @@ def test_replay_and_scan(spark, sf001):
     assert scan.agg(F.sum("fields")).collect()[0][0] == fields.count()
     assert scan.agg(F.sum("marker_fields")).collect()[0][0] == fields.where("is_marker").count()
     assert scan.where("flagged <> (xss_fields > 0) OR (fields = 0 AND max_probability IS NOT NULL)").count() == 0
+
+
+def test_missing_score_is_rejected(spark):
+    from tagwarden.operators.gate import gate_status
+
+    df = spark.createDataFrame(
+        [(None, 0.1), (None, 0.35), (None, None), (None, float("nan")), ("missing_field", None), (None, 0.3499)],
+        "reason string, p double",
+    )
+    got = [r.s for r in df.select(gate_status(F.col("reason"), F.col("p")).alias("s")).collect()]
+    assert got == [204, 400, 400, 400, 422, 204]
