@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tagwarden.llm.shingles import shingle_hashes
 from tagwarden.llm.store import saved
 
 SHINGLE = 3
@@ -34,13 +35,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lowered, _NOT_WORD), "")
 
 
-def _shingle_hashes(words: Column, size: int) -> Column:
-    """Hash of the ``size`` words from each place on; null where fewer are left."""
-    parts = [F.concat(F.slice(words, 1 + k, F.greatest(F.size(words) - k, F.lit(0))), F.array_repeat(F.lit(None).cast("string"), k)) for k in range(size)]
-    joined = F.arrays_zip(*[part.alias(f"w{k}") for k, part in enumerate(parts)])
-    return F.transform(joined, lambda s: F.when(s[f"w{size - 1}"].isNotNull(), F.xxhash64(F.lit(size), *[s[f"w{k}"] for k in range(size)])))
-
-
 def item_windows(items: DataFrame, window_words: int) -> DataFrame:
     """Distinct (item_id, window_id, words): every run of ``window_words``; a shorter item is one window."""
     words = items.select("item_id", words_of(items["text"]).alias("all")).where("size(all) > 0")
@@ -55,7 +49,7 @@ def item_windows(items: DataFrame, window_words: int) -> DataFrame:
 def _window_shingles(windows: DataFrame) -> DataFrame:
     """(window_id, words, hash, at) of every shingle of the distinct windows; ``at`` counts from 0."""
     size = F.least(F.size("words"), F.lit(SHINGLE))
-    hashes = F.coalesce(*[F.when(size == k, _shingle_hashes(F.col("words"), k)) for k in range(1, SHINGLE + 1)])
+    hashes = F.coalesce(*[F.when(size == k, shingle_hashes(F.col("words"), k)) for k in range(1, SHINGLE + 1)])
     return (
         windows.select("window_id", "words").distinct()
         .select("window_id", "words", F.posexplode(hashes).alias("at", "hash")).where("hash is not null")
@@ -98,7 +92,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
     sieve = _sieve(shingles)
     reach = window_words - 1
     tokenised = docs.select("doc_id", words_of(docs["text"]).alias("words"))
-    hashed = tokenised.select("doc_id", "words", *[_shingle_hashes(F.col("words"), k).alias(f"h{k}") for k in sizes])
+    hashed = tokenised.select("doc_id", "words", *[shingle_hashes(F.col("words"), k).alias(f"h{k}") for k in sizes])
 
     def places(k: int) -> Column:
         kept = F.filter(

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwarden.llm import contamination, secrets, sentencepiece_codec, simhash, toxicity
+from tagwarden.llm import (
+    contamination,
+    licenses,
+    ngram_model,
+    quality_rules,
+    secrets,
+    sentencepiece_codec,
+    simhash,
+    toxicity,
+    warc,
+)
+from tagwarden.llm.store import saved
 from tagwarden.tables import read_table
 
 
@@ -77,3 +88,43 @@ def sentencepiece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
         (sentencepiece_codec.decode(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))).alias("exact"),
     )
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs proven on the labelled ones of each language."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))
+    counted = saved(quality_rules.text_counts(docs), "text-counts")
+    labels = read_table(spark, base_dir, "labels").where("doc_id is not null and quality is not null")
+    good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    judged = quality_rules.apply_cutoffs(counted, quality_rules.choose_cutoffs(counted.join(good, "doc_id")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules",
+    )
+
+
+def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and list their records."""
+    return warc.read_archives(*warc.archive_pages(read_table(spark, base_dir, "pages")))
+
+
+def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that documents name or quote; the score is the best covered notice's, or 1 for a name."""
+    docs = read_table(spark, base_dir, "documents")
+    found = docs.select("doc_id", licenses.license_finds(F.col("text")).alias("f")).select("doc_id", "f.*")
+    places, names = F.col("phrases")["start"], F.col("phrases")["label"]
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        listed(names).alias("base_labels"), listed(F.concat(names, F.col("spans")["label"])).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.col("spans")["score"]), F.lit(0.0))).alias("score"),
+        "spans",
+    )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is to a model learned from four fifths of them."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce(_remainder(5) == 1, F.lit(False)).alias("held_out"), "text")
+    return ngram_model.score_texts(docs, docs.where(~F.col("held_out")))
