@@ -45,10 +45,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids, and whether they decode to its text."""
-    model = sentencepiece_codec.read_model()
-    encoded = docs.withColumn("token_ids", sentencepiece_codec.encode(F.col("text"), model))
-    decoded = sentencepiece_codec.decode(F.col("token_ids"), model)
-    return encoded.withColumn("exact", decoded == F.coalesce("text", F.lit("")))
+    encoded = docs.withColumn("encoded", sentencepiece_codec.encode(F.col("text"), sentencepiece_codec.read_model()))
+    return encoded.select(*docs.columns, F.col("encoded.ids").alias("token_ids"), "encoded.exact")
 
 
 STAGES = [

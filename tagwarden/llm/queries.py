@@ -80,14 +80,9 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
-    model = sentencepiece_codec.read_model()
-    encoded = read_table(spark, base_dir, "documents").select(
-        "doc_id", "text", sentencepiece_codec.encode(F.col("text"), model).alias("token_ids")
-    )
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        (sentencepiece_codec.decode(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))).alias("exact"),
-    )
+    encoded = sentencepiece_codec.encode(F.col("text"), sentencepiece_codec.read_model())
+    tokens = read_table(spark, base_dir, "documents").select("doc_id", encoded.alias("e"))
+    return tokens.select("doc_id", F.size("e.ids").cast("long").alias("n_tokens"), F.col("e.ids").alias("token_ids"), "e.exact")
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -128,27 +128,34 @@ def read_model(path: str | None = None) -> SentencePieceModel:
 
 
 def encode(text: Column, model: SentencePieceModel) -> Column:
-    """Token ids (array of int) of a text; null and empty texts have none."""
+    """struct<ids: array<int>, exact: boolean>: token ids of a text, and whether decoding them gives it back.
 
-    @arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Null and empty texts have no tokens and are exact.
+    """
+    kinds = pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
+
+    @arrow_udf("struct<ids:array<int>,exact:boolean>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        tokenizer = model.tokenizer()
+        tokenizer, decoder = model.tokenizer(), Decoder(model)
         for batch in batches:
-            yield pa.concat_arrays([
-                # Empty texts get no prefix.  Slices bound the memory that the encodings take.
-                pa.array([e.ids if t else [] for t, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True)], pa.list_(pa.int32()))
-                for part in slices([t or "" for t in batch.to_pylist()])
-            ] or [pa.array([], pa.list_(pa.int32()))])
+            parts = []
+            for texts in slices(batch):
+                found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                ids = [encoding.ids if text else [] for text, encoding in zip(texts, found, strict=True)]
+                exact = [decoder(i) == text for text, i in zip(texts, ids, strict=True)]
+                parts.append(pa.StructArray.from_arrays([pa.array(ids, kinds[0].type), pa.array(exact)], fields=list(kinds)))
+            yield pa.concat_arrays(parts) if parts else pa.array([], kinds)
 
-    return ids(text)
+    return encoded(text)
 
 
-def slices(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+def slices(batch: pa.Array, characters: int = 250_000) -> Iterator[list[str]]:
+    """The texts of a batch in parts of about ``characters``: encodings take many times the memory of their text."""
     part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
+    for text in batch:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
         if size >= characters:
             yield part
             part, size = [], 0
@@ -156,20 +163,27 @@ def slices(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]
         yield part
 
 
+class Decoder:
+    """Turns token ids into text."""
+
+    def __init__(self, model: SentencePieceModel):
+        self.pieces, self.prefix = model.piece_bytes(), model.dummy_prefix
+
+    def __call__(self, ids: list[int]) -> str:
+        text = b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
+        return text[1:] if self.prefix and text.startswith(" ") else text
+
+
 def decode(ids: Column, model: SentencePieceModel) -> Column:
     """Text of token ids; null and empty arrays give an empty text."""
-    pieces, prefix = model.piece_bytes(), model.dummy_prefix
 
     @arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(model)
         for batch in batches:
-            found, values, offsets = [], batch.values.to_numpy(), batch.offsets.to_numpy()
-            for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-                text = b"".join(map(pieces.__getitem__, values[start:end].tolist())).decode("utf-8", "replace").replace(MARK, " ")
-                found.append(text[1:] if prefix and text.startswith(" ") else text)
-            yield pa.array(found, pa.string())
+            yield pa.array([decoder(row.as_py() or ()) for row in batch], pa.string())
 
-    return texts(F.coalesce(ids, F.array().cast("array<int>")))
+    return texts(ids)
 
 
 def parity_gaps(text: Column, ids: Column, path: str) -> Column:

@@ -132,7 +132,7 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
         prints.select("print").mapInArrow(probes, "key long, print long")
         .repartition("key").sortWithinPartitions("key")
         .mapInArrow(meet, "a long, b long")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
     )
 
 
