@@ -111,6 +111,14 @@ class SentencePieceModel:
             built.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*"), "isolated")
         return built
 
+    def plain_tokenizer(self) -> Tokenizer | None:
+        """A faster equal of ``tokenizer`` for texts that ``is_plain`` accepts; None if the model has none."""
+        general = self.tokenizer()
+        if self.charsmap or self.trim_spaces or not self.dummy_prefix or general.pre_tokenizer is None:
+            return None
+        general.normalizer, general.pre_tokenizer = None, pre_tokenizers.Metaspace(MARK, "always", split=True)
+        return general
+
     def piece_bytes(self) -> list[bytes]:
         """What each id stands for when decoding; white space is still marked."""
         shown = {BYTE: lambda p: bytes([int(p[3:5], 16)]), CONTROL: lambda p: b"", UNKNOWN: lambda p: " ⁇ ".encode()}
@@ -137,12 +145,21 @@ def encode(text: Column, model: SentencePieceModel) -> Column:
     @arrow_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        tokenizer, decoder = model.tokenizer(), Decoder(model)
+        tokenizer, plain, decoder = model.tokenizer(), model.plain_tokenizer(), Decoder(model)
+
+        def encode_all(texts: list[str]) -> list[list[int]]:
+            ids: list[list[int]] = [[] for _ in texts]
+            for chosen, wanted in ((plain, True), (tokenizer, False)):
+                own = [k for k, text in enumerate(texts) if text and (plain is not None and is_plain(text)) == wanted]
+                found = chosen.encode_batch_fast([texts[k] for k in own], add_special_tokens=False) if own else []
+                for k, encoding in zip(own, found, strict=True):
+                    ids[k] = encoding.ids
+            return ids
+
         for batch in batches:
             parts = []
             for texts in slices(batch):
-                found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                ids = [encoding.ids if text else [] for text, encoding in zip(texts, found, strict=True)]
+                ids = encode_all(texts)
                 exact = [decoder(i) == text for text, i in zip(texts, ids, strict=True)]
                 parts.append(pa.StructArray.from_arrays([pa.array(ids, kinds[0].type), pa.array(exact)], fields=list(kinds)))
             yield pa.concat_arrays(parts) if parts else pa.array([], kinds)
@@ -150,6 +167,11 @@ def encode(text: Column, model: SentencePieceModel) -> Column:
     return encoded(text)
 
 
+def is_plain(text: str) -> bool:
+    """Whether all white space of a text stands alone and none leads it."""
+    return "  " not in text and not text.startswith(" ") and MARK not in text
+
+
 def slices(batch: pa.Array, characters: int = 250_000) -> Iterator[list[str]]:
     """The texts of a batch in parts of about ``characters``: encodings take many times the memory of their text."""
     part, size = [], 0
