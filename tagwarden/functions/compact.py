@@ -84,13 +84,13 @@ def query_keyword_count(t: Column) -> Column:
     kv = F.transform(
         F.filter(F.split(query, "&"), lambda p: p.contains("=")),
         lambda p: F.struct(
-            F.lower(url_decode_lenient(F.regexp_replace(F.split(p, "=", 2)[0], F.lit(r"\+"), F.lit(" ")))).alias("k"),
+            url_decode_lenient(F.regexp_replace(F.split(p, "=", 2)[0], F.lit(r"\+"), F.lit(" "))).alias("k"),
             F.lower(url_decode_lenient(F.regexp_replace(F.split(p, "=", 2)[1], F.lit(r"\+"), F.lit(" ")))).alias("v"),
         ),
     )
     kv = F.filter(kv, lambda s: F.length(s["v"]) > 0)
     names = F.array_distinct(F.transform(kv, lambda s: s["k"]))
-    n_names = F.size(F.filter(names, lambda k: _contains_any(k, QUERY_KEYWORDS)))
+    n_names = F.size(F.filter(names, lambda k: _contains_any(F.lower(k), QUERY_KEYWORDS)))
     n_values = F.size(F.filter(kv, lambda s: _contains_any(s["v"], QUERY_KEYWORDS)))
     parsed = F.least(n_names + n_values, F.lit(10))
     netloc = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)

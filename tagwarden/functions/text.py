@@ -25,7 +25,19 @@ def col_of(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (a byte-order mark stays)."""
-    return F.regexp_replace(col_of(c), F.lit(rf"^{SPACE}+|{SPACE}+$"), F.lit(""))
+    return F.regexp_replace(col_of(c), F.lit(rf"^{SPACE}++|(?<!{SPACE})(?:{SPACE}++)$"), F.lit(""))
+
+
+def parse_whole_json(body: Column) -> Column:
+    """The variant of a string that is one JSON value and nothing else, else null.
+
+    ``try_parse_json`` stops after the first value.  So the body is put into an array before its own hash:
+    text after its first value either breaks the array or moves the hash, which no body can hold itself.
+    """
+    seal = F.sha2(body.cast("binary"), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+    sealed = F.try_variant_get(pair, "$[1]", "string") == seal
+    return F.when(sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def parse_binary_label(c: Column | str) -> Column:
@@ -45,23 +57,6 @@ def parse_int(c: Column | str) -> Column:
     return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
 
 
-def count_matches(c: Column | str, pattern: str) -> Column:
-    """Number of non-overlapping matches of a Java pattern."""
-    return F.regexp_count(col_of(c), F.lit(pattern)).cast("int")
-
-
-def has_match(c: Column | str, pattern: str) -> Column:
-    return F.when(col_of(c).isNull(), F.lit(None)).otherwise(
-        F.regexp_like(col_of(c), F.lit(pattern)).cast("int")
-    )
-
-
-def count_literal(c: Column | str, needle: str) -> Column:
-    """Occurrences of a literal string, counted left to right without overlap."""
-    c = col_of(c)
-    return ((F.length(c) - F.length(F.replace(c, F.lit(needle), F.lit("")))) / len(needle)).cast("int")
-
-
 def preview(c: Column | str, width: int = 100) -> Column:
     """The first ``width`` code points, followed by ``...`` only when the text is longer."""
     c = col_of(c)

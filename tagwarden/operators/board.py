@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import global_row_numbers, with_quantile_bucket
+from ..functions.text import parse_whole_json
+from ..tables import checkpointed
 
 # Column limits of the board table.
 NAME_LIMIT = 25
@@ -31,7 +32,7 @@ def body_verdict(body: Column) -> tuple[Column, Column, Column]:
 
     Keys match exactly; extra keys are ignored; empty strings are valid.
     """
-    v = F.try_parse_json(body)
+    v = parse_whole_json(body)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     name_raw, name = _string_field(v, "UserName")
     text_raw, text = _string_field(v, "Text")
@@ -59,54 +60,22 @@ def validate_posts(posts: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-# Equal-count time buckets for numbering, and the most crowded single
-# timestamps that get a second-level split by post_id.
-ID_TIME_BUCKETS = 1024
-ID_HOT_TIMESTAMPS = 16
-ID_HOT_SPLITS = 64
-_OTHER = ID_HOT_SPLITS + 1
-
-
-def _ordering_bucket(timed: DataFrame) -> DataFrame:
-    """Adds ``_order_bucket``, monotone in (received_at, post_id), that also splits crowded timestamps.
-
-    Time buckets come from a quantile sketch of the arrival time.  A timestamp
-    that fills several quantiles holds more rows than one bucket should; its
-    rows are split further by quantiles of ``post_id``, which orders ties in
-    time.  Rows of such a timestamp are the first of their time bucket (the
-    timestamp is the bucket's lower edge), so they sort before the bucket's
-    other rows.
-    """
-    probs = [i / ID_TIME_BUCKETS for i in range(1, ID_TIME_BUCKETS)]
-    raw = timed.stat.approxQuantile("_t", probs, 1e-3)
-    repeats: dict[float, int] = {}
-    for v in raw:
-        repeats[v] = repeats.get(v, 0) + 1
-    hot = sorted((v for v, c in repeats.items() if c >= 3), key=lambda v: -repeats[v])[:ID_HOT_TIMESTAMPS]
-    bucketed = with_quantile_bucket(timed, "_t", "_time_bucket", ID_TIME_BUCKETS, splits=raw)
-    sub = F.lit(_OTHER)
-    id_probs = [i / ID_HOT_SPLITS for i in range(1, ID_HOT_SPLITS)]
-    for h in hot:
-        splits = sorted(set(timed.where(F.col("_t") == h).stat.approxQuantile("post_id", id_probs, 1e-3)))
-        position = F.lit(len(splits))
-        for k in reversed(range(len(splits))):
-            position = F.when(F.col("post_id") < splits[k], F.lit(k)).otherwise(position)
-        sub = F.when(F.col("_t") == h, position).otherwise(sub)
-    return bucketed.withColumn("_order_bucket", F.col("_time_bucket").cast("long") * (_OTHER + 1) + sub)
-
-
 def assign_board_ids(accepted: DataFrame, start_after: int) -> DataFrame:
-    """Board rows for accepted posts: IDs ``start_after + 1 ..`` in (received_at, post_id) order.
+    """Board rows (with their post_id) for accepted posts: IDs ``start_after + 1 ..`` in (received_at, post_id) order.
 
-    Row numbers are computed inside equal-count buckets with broadcast
-    offsets, so the numbering is spread over the cluster, crowded timestamps
-    included.
+    Posts are dealt out by ranges of that order, so any number of posts may share a moment.  The
+    row counts of the partitions, one number each, give every partition its first ID.
     """
-    timed = accepted.withColumn("_t", F.unix_micros("received_at").cast("double"))
-    bucketed = _ordering_bucket(timed)
-    numbered = global_row_numbers(bucketed, ["received_at", "post_id"], F.col("_order_bucket"), "_k")
-    return numbered.select(
-        (F.lit(start_after).cast("bigint") + F.col("_k")).alias("ID"),
+    order = ["received_at", "post_id"]
+    ranged = checkpointed(accepted.repartitionByRange(*order).sortWithinPartitions(*order))
+    placed = ranged.withColumn("_place", F.monotonically_increasing_id())
+    part = F.shiftright("_place", 33)
+    counts = {r.part: r["count"] for r in placed.groupBy(part.alias("part")).count().collect()}
+    offsets = [sum(n for p, n in counts.items() if p < k) for k in range(max(counts, default=-1) + 1)]
+    first = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), part.cast("int"))
+    return placed.select(
+        "post_id",
+        (F.lit(start_after + 1).cast("bigint") + first + F.col("_place").bitwiseAND((1 << 33) - 1)).alias("ID"),
         F.col("user_name").alias("UserName"),
         F.date_trunc("second", "received_at").alias("Date"),
         F.col("text").alias("Text"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import SPACE, strip_space
+from ..functions.text import SPACE, parse_whole_json, strip_space
 
 # Request headers whose values are secrets, compared in lower case.
 SECRET_REQUEST_HEADERS = ["authorization", "cookie", "proxy-authorization"]
@@ -51,7 +51,7 @@ def status_class(status: Column) -> Column:
 
 
 def logged_body(method: Column, body: Column) -> Column:
-    is_json = F.try_parse_json(body).isNotNull()
+    is_json = parse_whole_json(body).isNotNull()
     return (
         F.when(method.isin(*BODYLESS_METHODS) | body.isNull() | (body == ""), F.lit(None).cast("string"))
         .when(is_json, body)

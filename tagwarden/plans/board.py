@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparts import utc_day
 from ..operators import board as ops
-from ..tables import output_dir, read_table
+from ..tables import output_dir, path_exists, read_table
 
 
 def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,28 +19,32 @@ def board_max_id(stored: DataFrame) -> int:
     return int(stored.agg(F.coalesce(F.max("ID"), F.lit(0)).alias("m")).collect()[0]["m"])
 
 
-def appended_rows(spark: SparkSession, base_dir: str, accepted: DataFrame) -> DataFrame:
-    return ops.assign_board_ids(accepted, board_max_id(read_table(spark, base_dir, "stored_messages")))
+ADDED_SCHEMA = "post_id bigint, ID bigint, UserName string, Date timestamp, Text string"
 
 
-def write_appended(rows: DataFrame, board_dir: str, batch: str) -> None:
-    """Write one batch of appended board rows; re-running a batch replaces it, never doubles it."""
-    (
-        rows.withColumn("batch", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(board_dir)
-    )
+def added_rows(spark: SparkSession, board_dir: str) -> DataFrame:
+    """What earlier runs added to the board kept in ``board_dir``."""
+    reader = spark.read.schema(ADDED_SCHEMA)
+    return reader.parquet(board_dir) if path_exists(spark, board_dir) else spark.createDataFrame([], ADDED_SCHEMA)
+
+
+def add_to_board(spark: SparkSession, base_dir: str, accepted: DataFrame, board_dir: str) -> DataFrame:
+    """Add the accepted posts that the board lacks, after its last ID; all rows that runs have added.
+
+    Earlier rows stay as they are and a repeated run adds none.  One writer at a time may add.
+    """
+    earlier = added_rows(spark, board_dir)
+    last = max(board_max_id(read_table(spark, base_dir, "stored_messages")), board_max_id(earlier))
+    new = accepted.join(earlier.select("post_id"), "post_id", "left_anti")
+    ops.assign_board_ids(new, last).write.mode("append").parquet(board_dir)
+    return added_rows(spark, board_dir)
 
 
 def append_messages(spark: SparkSession, base_dir: str, board_dir: str | None = None) -> DataFrame:
     """New board rows for the valid posts, appended to the board's table of additions."""
     valid = validate_messages(spark, base_dir).where(F.col("reject_reason").isNull())
-    rows = appended_rows(spark, base_dir, valid)
-    target = board_dir or output_dir(spark, base_dir, "board_appended")
-    write_appended(rows, target, "valid_posts")
-    return rows
+    added = add_to_board(spark, base_dir, valid, board_dir or output_dir(spark, base_dir, "board_appended"))
+    return added.join(valid, "post_id", "left_semi").select("ID", "UserName", "Date", "Text")
 
 
 def list_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,8 +23,13 @@ def read_payload_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return payload_lines(read_table(spark, base_dir, "payload_list"))
 
 
+def corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payload lines for corpora, which treat URL lists like any other file."""
+    return payload_lines(read_table(spark, base_dir, "payload_list"), url_lists=False)
+
+
 def training_corpus(spark: SparkSession, base_dir: str, created_at: dt.datetime | None = None) -> DataFrame:
-    return ops.build_corpus(spark, read_payload_lines(spark, base_dir), job_start(created_at), labelled=True)
+    return ops.build_corpus(spark, corpus_lines(spark, base_dir), job_start(created_at), labelled=True)
 
 
 def build_training_corpus(
@@ -32,7 +37,7 @@ def build_training_corpus(
 ) -> DataFrame:
     """Build, write (corpus, per-class files, statistics) and return the labelled corpus."""
     ts = job_start(created_at)
-    corpus = ops.build_corpus(spark, read_payload_lines(spark, base_dir), ts, labelled=True)
+    corpus = ops.build_corpus(spark, corpus_lines(spark, base_dir), ts, labelled=True)
     out = out_dir or output_dir(spark, base_dir, "training_corpus")
     ops.write_corpus(corpus, ops.corpus_stats(corpus, ts), out, labelled=True)
     return corpus
@@ -42,7 +47,7 @@ def build_unlabelled_corpus(
     spark: SparkSession, base_dir: str, created_at: dt.datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:
     ts = job_start(created_at)
-    corpus = ops.build_corpus(spark, read_payload_lines(spark, base_dir), ts, labelled=False)
+    corpus = ops.build_corpus(spark, corpus_lines(spark, base_dir), ts, labelled=False)
     out = out_dir or output_dir(spark, base_dir, "unlabelled_corpus")
     ops.write_corpus(corpus, ops.unlabelled_stats(corpus, ts), out, labelled=False)
     return corpus
@@ -50,7 +55,7 @@ def build_unlabelled_corpus(
 
 def corpus_stats(spark: SparkSession, base_dir: str, created_at: dt.datetime | None = None) -> DataFrame:
     ts = job_start(created_at)
-    corpus = ops.build_corpus(spark, read_payload_lines(spark, base_dir), ts, labelled=True)
+    corpus = ops.build_corpus(spark, corpus_lines(spark, base_dir), ts, labelled=True)
     return ops.corpus_stats(corpus, ts)
 
 

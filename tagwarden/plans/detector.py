@@ -22,7 +22,7 @@ from ..operators import evaluation
 from ..operators.features import detect_binary_features, ranked_reasons
 from ..operators.sampling import fold_counts, split_counts
 from ..sources.labeled import labeled_samples, labelled_only
-from ..tables import checkpointed, output_dir, read_table
+from ..tables import checkpointed, output_dir, path_exists, read_table
 
 # Learning-curve rows are logged every this many iterations, and at the last.
 CURVE_PERIOD = 50
@@ -57,16 +57,13 @@ ROWS_PER_FIT_PARTITION = 2_000
 
 
 def fit_input(rows: DataFrame) -> DataFrame:
-    """The persisted training rows, narrowed (without a shuffle) to as many
-    partitions as their size warrants, up to the cluster's cores.
+    """The training rows in as many partitions as their number warrants, dealt out by their id.
 
     The booster exchanges split statistics once per tree level and partition,
     so a small table fitted over many partitions spends its time exchanging.
+    It also samples rows by partition: the number must not depend on the cluster.
     """
-    n = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, n // ROWS_PER_FIT_PARTITION))
-    return rows.coalesce(target) if rows.rdd.getNumPartitions() > target else rows
+    return rows.repartition(max(1, rows.count() // ROWS_PER_FIT_PARTITION), "id")
 
 
 def fit_and_save(spark: SparkSession, base_dir: str, settings: det.DetectorSettings | None = None) -> det.Detector:
@@ -109,10 +106,9 @@ def ensure_detector(spark: SparkSession, base_dir: str) -> det.Detector:
     with _DETECTOR_LOCK:
         if path in _FITTED:
             return _FITTED[path]
-        try:
-            detector = det.load_detector(spark, path)
-        except Exception:
+        if not path_exists(spark, path):
             return fit_and_save(spark, base_dir)
+        detector = det.load_detector(spark, path)
         _FITTED[path] = detector
         return detector
 
@@ -127,8 +123,7 @@ def train_detector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on the 80% side, stop early on the stratified 20% hold-out, save, and describe the model."""
     path = detector_path(spark, base_dir)
     with _DETECTOR_LOCK:
-        if path not in _SUMMARIES:
-            fit_and_save(spark, base_dir)
+        fit_and_save(spark, base_dir)
         s = _SUMMARIES[path]
     return spark.createDataFrame([tuple(s[k] for k in s)], SUMMARY_SCHEMA)
 

@@ -11,16 +11,16 @@ from ..functions.text import strip_space
 URL_LIST_SUFFIX = "urls.txt"
 
 
-def payload_lines(lines: DataFrame, comment_prefix: str | None = "#") -> DataFrame:
+def payload_lines(lines: DataFrame, comment_prefix: str | None = "#", url_lists: bool = True) -> DataFrame:
     """Clean payload strings from ``line_id, file_name, line`` rows.
 
     In an ordinary list a line is dropped when its unstripped first character
     is the comment prefix or when it is blank after stripping Unicode white
     space (a byte-order mark is a character, not space).  URL lists are
-    stripped first and then tested.  Repeats are kept, each with its line_id.
+    stripped first and then tested, unless ``url_lists`` is off.  Repeats are kept, each with its line_id.
     """
     value = strip_space("line")
-    is_url_list = F.col("file_name").endswith(URL_LIST_SUFFIX)
+    is_url_list = F.col("file_name").endswith(URL_LIST_SUFFIX) & F.lit(url_lists)
     keep = F.length(value) > 0
     if comment_prefix:
         keep = keep & ~F.when(is_url_list, value.startswith(comment_prefix)).otherwise(

@@ -4,8 +4,8 @@ Every job keeps its progress in a checkpoint below the shared folder, so a
 stopped or failed query restarts where it left off.  Writes made inside
 ``foreachBatch`` go to a partition named by the micro-batch id with
 overwrite, so a re-run batch replaces its own output and never doubles it.
-Redelivered rows are dropped by streaming deduplication within a watermark
-wider than the promised lateness.
+Redelivered rows are dropped by the keys that earlier micro-batches wrote, so
+a row counts once however late it comes.
 """
 
 from __future__ import annotations
@@ -23,12 +23,6 @@ from ..plans.detector import ensure_detector, service_scores
 from ..plans.samples import detector_stats_input
 from ..tables import output_dir, read_table, spread_thin
 
-# Posts arrive up to six hours late; redelivered copies are dropped within a day.
-POST_DEDUP_WINDOW = "24 hours"
-# Log rows arrive up to 30 minutes late; repeated request ids are dropped within two hours.
-LOG_DEDUP_WINDOW = "2 hours"
-
-
 def table_glob(base_dir: str, name: str) -> str:
     """A glob that matches the table's own path, so a single-file table can be streamed."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -67,6 +61,26 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _first_arrivals(batch: DataFrame, batch_id: int, key: str, time: str, keys_path: str) -> DataFrame:
+    """The rows of a micro-batch whose ``key`` is new, one for each, persisted.
+
+    Copies of a row share its time, so only keys of the days in the batch are read.
+    """
+    rows = batch.dropDuplicates([key]).withColumn("_day", F.to_date(time))
+    earlier = _read_or_none(batch.sparkSession, keys_path)
+    if earlier is not None:
+        first, last = batch.agg(F.min(F.to_date(time)), F.max(F.to_date(time))).first()
+        known = earlier.where((F.col("batch") < batch_id) & F.col("_day").between(F.lit(first), F.lit(last)))
+        rows = rows.join(known.select(key), key, "left_anti")
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _finish_batch(rows: DataFrame, batch_id: int, key: str, keys_path: str) -> None:
+    """Remember the keys once the batch's results are written; a batch that fails before is done again."""
+    _write_batch(rows.select(key, "_day"), keys_path, batch_id)
+    rows.unpersist()
+
+
 def start_moderation(
     spark: SparkSession,
     base_dir: str,
@@ -83,14 +97,14 @@ def start_moderation(
     detector = ensure_detector(spark, base_dir)
     stored_max = board_max_id(read_table(spark, base_dir, "stored_messages"))
     posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger)
-    deduped = posts.withWatermark("received_at", POST_DEDUP_WINDOW).dropDuplicatesWithinWatermark(["post_id"])
     board_path, decisions_path = f"{out}/board_appended", f"{out}/decisions"
     # One row per micro-batch with the highest board ID it assigned, so the
     # next batch finds its first ID without scanning earlier additions.
     last_ids_path = f"{out}/board_last_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = gate.decide(detector, board.validate_posts(batch, dedupe=False)).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = _first_arrivals(batch, batch_id, "post_id", "received_at", f"{out}/seen")
+        decided = gate.decide(detector, board.validate_posts(fresh, dedupe=False)).persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch(decided.select(*gate.DECISION_COLUMNS), decisions_path, batch_id)
         earlier = _read_or_none(spark, last_ids_path)
         start = stored_max
@@ -104,8 +118,9 @@ def start_moderation(
         _write_batch(last, last_ids_path, batch_id)
         rows.unpersist()
         decided.unpersist()
+        _finish_batch(fresh, batch_id, "post_id", f"{out}/seen")
 
-    return _start(deduped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
+    return _start(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
 
 def moderate_stream(
@@ -114,7 +129,10 @@ def moderate_stream(
     """Gate every post that has arrived, restarting from the checkpoint, and return all decisions."""
     out = out_dir or output_dir(spark, base_dir, "moderation_stream")
     start_moderation(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{out}/decisions").select(*gate.DECISION_COLUMNS)
+    decisions = _read_or_none(spark, f"{out}/decisions")
+    if decisions is None:
+        return spark.createDataFrame([], "post_id bigint, invalid_reason string, probability double, is_xss boolean, status int")
+    return decisions.select(*gate.DECISION_COLUMNS)
 
 
 def start_moderation_counters(
@@ -128,25 +146,29 @@ def start_moderation_counters(
     out = out_dir or output_dir(spark, base_dir, "moderation_counters_stream")
     detector = ensure_detector(spark, base_dir)
     posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger)
-    deduped = posts.withWatermark("received_at", POST_DEDUP_WINDOW).dropDuplicatesWithinWatermark(["post_id"])
     counts_path = f"{out}/batch_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = gate.decide(detector, board.validate_posts(batch, dedupe=False))
+        fresh = _first_arrivals(batch, batch_id, "post_id", "received_at", f"{out}/seen")
+        decided = gate.decide(detector, board.validate_posts(fresh, dedupe=False))
         valid = decided.where(F.col("invalid_reason").isNull())
         counts = valid.agg(
             F.count(F.lit(1)).alias("total_predictions"),
             F.count_if(F.col("probability") >= gate.SERVICE_THRESHOLD).alias("xss_detected"),
         )
         _write_batch(counts, counts_path, batch_id)
+        _finish_batch(fresh, batch_id, "post_id", f"{out}/seen")
 
-    return _start(deduped.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
+    return _start(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
 
 def moderation_counters(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counters row: the sum of the per-batch counts written so far."""
     counts_path = f"{out_dir}/batch_counts"
-    totals = spark.read.parquet(counts_path).agg(
+    written = _read_or_none(spark, counts_path)
+    if written is None:
+        written = spark.createDataFrame([], "total_predictions bigint, xss_detected bigint")
+    totals = written.agg(
         F.coalesce(F.sum("total_predictions"), F.lit(0)).cast("long").alias("total_predictions"),
         F.coalesce(F.sum("xss_detected"), F.lit(0)).cast("long").alias("xss_detected"),
     )
@@ -213,15 +235,13 @@ def start_log_sanitizing(
     """Start sanitizing log entries as they arrive into a Parquet table written exactly once."""
     out = out_dir or output_dir(spark, base_dir, "sanitized_request_log_stream")
     log = stream_table(spark, base_dir, "request_log", max_files_per_trigger)
-    deduped = log.withWatermark("started_at", LOG_DEDUP_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
-    writer = (
-        traffic.sanitize(deduped)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/table")
-    )
-    return _start(writer, trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = _first_arrivals(batch, batch_id, "request_id", "started_at", f"{out}/seen")
+        _write_batch(traffic.sanitize(fresh), f"{out}/table", batch_id)
+        _finish_batch(fresh, batch_id, "request_id", f"{out}/seen")
+
+    return _start(log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
 
 def sanitize_request_log_stream(
@@ -230,7 +250,8 @@ def sanitize_request_log_stream(
     """The sanitized table after every log entry that has arrived."""
     out = out_dir or output_dir(spark, base_dir, "sanitized_request_log_stream")
     start_log_sanitizing(spark, base_dir, out, None, max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    table = _read_or_none(spark, f"{out}/table")
+    return traffic.sanitize(read_table(spark, base_dir, "request_log").limit(0)) if table is None else table.drop("batch")
 
 
 def start_text_scoring(

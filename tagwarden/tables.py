@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark import StorageLevel
@@ -75,26 +74,22 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
-def _code_fingerprint() -> str:
-    """Digest of this package's source, so output of other code is never reused."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _dirs, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode() + fh.read())
-    return digest.hexdigest()[:12]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+# Raised when saved models, tables or stream state of earlier code can no longer be read.
+FORMAT_VERSION = 1
 
 
 def output_dir(spark: SparkSession, base_dir: str, job: str) -> str:
     """Folder for one job's written output (models, tables, stream checkpoints).
 
-    It is keyed by the input folder and by the library's source, so a saved
-    detector or a stream checkpoint is reused only by the code that made it.
+    It is keyed by the input folder and FORMAT_VERSION, so models and stream
+    checkpoints outlive changes of the code.
     """
     key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tagwarden/{CODE_FINGERPRINT}/{key}/{job}"
+    return f"{shared_dir(spark)}/tagwarden/v{FORMAT_VERSION}/{key}/{job}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; other troubles than its absence raise."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(conf).exists(target)

@@ -63,3 +63,32 @@ def test_ids_start_at_one_on_an_empty_board(spark):
     rows = sorted((r.ID, r.UserName, r.Date) for r in ops.assign_board_ids(posts, board_max_id(empty)).collect())
     assert rows == [(1, "c", t.replace(microsecond=0) - dt.timedelta(hours=1)), (2, "b", t.replace(microsecond=0)),
                     (3, "a", t.replace(microsecond=0))]
+
+
+def test_a_body_is_one_json_value_and_nothing_else(spark):
+    from tagwarden.operators.traffic import logged_body
+
+    bodies = ['{"UserName":"a","Text":"b"}', '{"UserName":"a","Text":"b"} trailing <script>', '{"UserName":"a","Text":"b"},1', "5 " + "x" * 700, " [1] "]
+    df = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "post_id long, body string").withColumn("received_at", F.current_timestamp())
+    assert [r.reject_reason for r in ops.validate_posts(df).orderBy("post_id").collect()] == [None] + ["malformed_body"] * 4
+    logged = df.orderBy("post_id").select(F.length(logged_body(F.lit("POST"), F.col("body"))).alias("n")).collect()
+    assert [r.n for r in logged] == [27, 45, 29, 500, 5]
+
+
+def test_crowded_moments_are_numbered_exactly_over_several_tasks(spark):
+    moments = spark.range(4000).selectExpr("(id * 7919) % 4000 post_id", "timestamp_seconds(1000000 + ((id * 7919) % 4000) % 20) received_at", "'u' user_name", "'t' text")
+    rows = ops.assign_board_ids(moments, 10)
+    assert rows.rdd.getNumPartitions() > 1
+    ids = {r.post_id: r.ID for r in rows.collect()}
+    assert [ids[k] for k in sorted(ids, key=lambda k: (k % 20, k))] == list(range(11, 4011))
+
+
+def test_later_runs_add_to_the_board(spark, sf0001, tmp_path):
+    from tagwarden.plans.board import add_to_board, validate_messages
+
+    valid = validate_messages(spark, sf0001).where("reject_reason is null").cache()
+    board, half = str(tmp_path / "board"), F.col("post_id") % 2 == 0
+    first = {r.post_id: r.ID for r in add_to_board(spark, sf0001, valid.where(half), board).collect()}
+    for _ in range(2):  # the repeated run adds nothing
+        added = {r.post_id: r.ID for r in add_to_board(spark, sf0001, valid, board).collect()}
+        assert len(added) == len(set(added.values())) == valid.count() and first.items() <= added.items()

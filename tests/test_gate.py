@@ -57,3 +57,22 @@ def test_missing_score_is_rejected(spark):
     )
     got = [r.s for r in df.select(gate_status(F.col("reason"), F.col("p")).alias("s")).collect()]
     assert got == [204, 400, 400, 400, 422, 204]
+
+
+def test_board_after_gate_and_reports(spark, sf001, tmp_path):
+    board = gate.board_after_gate(spark, sf001, board_dir=str(tmp_path / "board"))
+    again = gate.board_after_gate(spark, sf001, board_dir=str(tmp_path / "board"))
+    accepted = gate.posted_decisions(spark, sf001).where("status = 204").count()
+    stored = spark.read.parquet(f"{sf001}/stored_messages.parquet").count()
+    assert board.count() == again.count() == stored + accepted == again.select("ID").distinct().count()
+
+    drift = gate.tier_drift_daily(spark, sf001)
+    days = drift.groupBy("day").agg(F.count("*").alias("n"), F.sum("share").alias("s"), F.sum("share_change").alias("c"))
+    assert days.where("n <> 5 or abs(s - 1) > 1e-9 or abs(coalesce(c, 0)) > 1e-9").count() == 0
+    summary = gate.daily_risk_summary(spark, sf001)
+    assert drift.where("posts > 0").select(summary.columns).exceptAll(summary).count() == 0
+
+    names = gate.request_field_risk(spark, sf001)
+    totals = names.agg(F.sum("fields"), F.sum("xss_fields"), F.max("rank"), F.count("*")).first()
+    scan = gate.scan_captured_requests(spark, sf001).agg(F.sum("fields"), F.sum("xss_fields")).first()
+    assert tuple(totals)[:2] == tuple(scan) and totals[2] == totals[3]

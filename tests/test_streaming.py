@@ -93,3 +93,26 @@ def test_continuous_gate_stops_and_resumes(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{out}/board_appended").count() == first
     assert decisions.count() == decisions.select("post_id").distinct().count()
     assert first == decisions.where("status = 204").count()
+
+
+def test_rows_count_however_late_they_come(spark, sf0001, tmp_path):
+    """Files that mix all times lose nothing, and an empty table gives no rows."""
+    for name, key in (("request_log", "request_id"), ("message_posts", "post_id")):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        for k in range(4):
+            part = rows.where(F.pmod(F.xxhash64(key), F.lit(4)) == k)
+            part.coalesce(1).write.mode("append").parquet(str(tmp_path / "mixed" / f"{name}.parquet"))
+        rows.limit(0).write.parquet(str(tmp_path / "empty" / f"{name}.parquet"))
+    for name in ("training_texts", "stored_messages"):
+        for folder in ("mixed", "empty"):
+            spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(tmp_path / folder / f"{name}.parquet"))
+    base, empty = str(tmp_path / "mixed"), str(tmp_path / "empty")
+
+    log = jobs.sanitize_request_log_stream(spark, base, out_dir=str(tmp_path / "log"), max_files_per_trigger=1)
+    assert log.count() == log.select("request_id").distinct().count()
+    assert log.count() == spark.read.parquet(f"{base}/request_log.parquet").select("request_id").distinct().count()
+    decisions = jobs.moderate_stream(spark, base, out_dir=str(tmp_path / "gate"), max_files_per_trigger=1)
+    assert decisions.count() == spark.read.parquet(f"{base}/message_posts.parquet").select("post_id").distinct().count()
+
+    assert jobs.sanitize_request_log_stream(spark, empty, out_dir=str(tmp_path / "log0")).count() == 0
+    assert jobs.moderate_stream(spark, empty, out_dir=str(tmp_path / "gate0")).count() == 0
