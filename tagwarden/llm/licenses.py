@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tagwarden.llm.license_texts import NOTICES, PHRASES
-from tagwarden.llm.text import alnum_words
+from tagwarden.llm.text import alnum_words, values
 
 FOUND = "struct<n_words:bigint,phrases:array<struct<label:string,start:int>>,spans:array<struct<label:string,start:int,end:int,score:double>>>"
 
@@ -174,7 +174,7 @@ def license_finds(text: Column, scanner: LicenseScanner | None = None) -> Column
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
-            for text in batch.to_pylist():
+            for text in values(batch):
                 words = alnum_words(text)
                 phrases, spans = scanner.scan(words)
                 rows.append({

@@ -11,7 +11,7 @@ then the rarest n-grams stay out and their words fall back on the prior.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tagwarden.llm.store import saved
-from tagwarden.llm.text import WordHashes, combine, space_words
+from tagwarden.llm.text import WordHashes, combine, space_words, values
 
 END = b" "  # no word can be a space
 BLOCK_BITS = 1 << 23
@@ -30,7 +30,7 @@ BITS_PER_ENTRY = 8
 _STEP, _TURN = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 
 
-def token_chunks(texts: list[bytes | None], hashes: WordHashes, tokens: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def token_chunks(texts: Iterable[bytes | None], hashes: WordHashes, tokens: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(hashes of words and ends, first place of each text) for runs of texts of about ``tokens`` tokens."""
     parts, starts, size = [], [], 0
     for text in texts:
@@ -56,7 +56,7 @@ def ngram_counts(docs: DataFrame, least_pairs: int = 2) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for tokens, _ in token_chunks(batch.column(0).to_pylist(), hashes, 3_000_000):
+            for tokens, _ in token_chunks(values(batch.column(0)), hashes, 3_000_000):
                 for pair, keys in ((False, tokens), (True, bigrams(tokens))):
                     found, n = np.unique(keys, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
@@ -160,7 +160,7 @@ def score_texts(docs: DataFrame, training: DataFrame, prior: float = 2000.0, com
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         (held, keys, logs), hashes = sent.value, WordHashes()
         for batch in batches:
-            parts = [scored(tokens, starts, held, keys, logs) for tokens, starts in token_chunks(batch.to_pylist(), hashes)]
+            parts = [scored(tokens, starts, held, keys, logs) for tokens, starts in token_chunks(values(batch), hashes)]
             yield pa.concat_arrays(parts)
 
     def scored(tokens, starts, held, keys, logs):

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tagwarden.llm.text import values
+
 #: Kinds in the order in which spans with one start are listed; the last one is the network's.
 KINDS = ("assign", "access", "hex", "token")
 _ASSIGN = re.compile(
@@ -162,7 +164,7 @@ def rule_findings(docs: DataFrame, max_docs: int = 40_000) -> DataFrame:
     def findings(batches):
         for batch in batches:
             views, labels = [], []
-            for raw in batch.column(0).to_pylist():
+            for raw in values(batch.column(0)):
                 text = (raw or b"").decode("utf-8", "replace")
                 ruled = rule_spans(text) if raw and may_hold_secrets(raw) else []
                 word = re.compile(r"\S{4,}").search(text, len(text) // 2)
@@ -208,7 +210,7 @@ def secret_spans(text: Column, network: SecretNetwork | None = None) -> Column:
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows, views, owners = [], [], []
-            for raw in batch.to_pylist():
+            for raw in values(batch):
                 rows.append([])
                 if raw and may_hold_secrets(raw):
                     text = raw.decode("utf-8", "replace")

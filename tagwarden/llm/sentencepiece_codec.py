@@ -135,16 +135,17 @@ def read_model(path: str | None = None) -> SentencePieceModel:
         return SentencePieceModel.parse(file.read())
 
 
-def encode(text: Column, model: SentencePieceModel) -> Column:
+def encode(text: Column, model: SentencePieceModel, threads: int = 2) -> Column:
     """struct<ids: array<int>, exact: boolean>: token ids of a text, and whether decoding them gives it back.
 
-    Null and empty texts have no tokens and are exact.
+    Null and empty texts have no tokens and are exact.  Each task encodes with ``threads`` threads; every
+    thread keeps memory of its own.
     """
     kinds = pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
 
     @arrow_udf("struct<ids:array<int>,exact:boolean>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
         tokenizer, plain, decoder = model.tokenizer(), model.plain_tokenizer(), Decoder(model)
 
         def encode_all(texts: list[str]) -> list[list[int]]:

@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 
 from tagwarden.llm.components import connected_components
 from tagwarden.llm.store import saved
-from tagwarden.llm.text import space_words
+from tagwarden.llm.text import space_words, values
 
 #: Blocks that a fingerprint is cut into for odd distances; more blocks mean more rows and fewer chance meetings.
 BLOCKS = 4
@@ -49,8 +49,8 @@ def simhash(text: Column, shingle_words: int) -> Column:
     @arrow_udf("long")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            values = np.fromiter((fingerprint(t, shingle_words) for t in batch.to_pylist()), np.uint64, len(batch))
-            yield pa.array(values.view(np.int64))
+            prints = np.fromiter((fingerprint(t, shingle_words) for t in values(batch)), np.uint64, len(batch))
+            yield pa.array(prints.view(np.int64))
 
     return of(text.cast("binary"))
 
@@ -102,8 +102,8 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
 
     def probes(batches):
         for batch in batches:
-            values = batch.column(0).to_numpy().view(np.uint64)
-            for part in np.array_split(values, len(values) * len(keep) // 200_000 + 1):
+            prints = batch.column(0).to_numpy().view(np.uint64)
+            for part in np.array_split(prints, len(prints) * len(keep) // 200_000 + 1):
                 keys = (part[None, :] & keep[:, None]) ^ flip[:, None]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(part, len(keep)).view(np.int64))], ["key", "print"]

@@ -6,7 +6,10 @@ cuts at the ASCII white space 0x09-0x0D and 0x20 only, whatever else a text hold
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _NOT_ALNUM = bytes(
@@ -26,6 +29,12 @@ def alnum_words(text: bytes | None) -> list[bytes]:
     return text.translate(_NOT_ALNUM).split() if text else []
 
 
+def values(batch: pa.Array, rows: int = 200) -> Iterator:
+    """The Python values of an Arrow array, a few rows at a time: workers are kept and so is their peak memory."""
+    for start in range(0, len(batch), rows):
+        yield from batch.slice(start, rows).to_pylist()
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembering those met lately."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tagwarden.llm.text import WordHashes, alnum_words, combine
+from tagwarden.llm.text import WordHashes, alnum_words, combine, values
 
 SLOT_BITS = 20
 
@@ -88,7 +88,7 @@ def train(labelled: DataFrame, settings: FtrlSettings | None = None) -> Toxicity
     def fit(batches):
         hashes, found = WordHashes(), []
         for batch in batches:
-            texts, labels, order = (column.to_pylist() for column in batch.columns)
+            texts, labels, order = map(values, batch.columns)
             found += zip(order, labels, (np.unique(feature_slots(t, hashes)) for t in texts), strict=True)
         found.sort(key=lambda row: row[:2])
         model = fit_ftrl([slots for _, _, slots in found], [label for _, label, _ in found], settings)
@@ -132,7 +132,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
             return table[np.unique(slots[table[slots] != 0])].sum()
 
         for batch in batches:
-            margins = np.fromiter(map(margin, batch.to_pylist()), np.float64, len(batch))
+            margins = np.fromiter(map(margin, values(batch)), np.float64, len(batch))
             yield pa.array(1 / (1 + np.exp(-np.clip(margins + model.intercept, -35, 35))))
 
     return score(text.cast("binary"))
