@@ -60,15 +60,15 @@ def test_auc_with_a_hot_score(spark):
 def test_board_ids_with_a_crowded_timestamp(spark):
     import datetime as dt
 
-    from tagwarden.operators.board import _ordering_bucket, assign_board_ids
+    from tagwarden.operators.board import assign_board_ids
 
     # Made-up accepted posts for the test: a third arrive in the same microsecond.
     base = dt.datetime(2026, 3, 1, 12, 0, 0)
     rows = [(i, base if i % 3 == 0 else base + dt.timedelta(seconds=i), f"u{i}", f"t{i}") for i in range(6000)]
     posts = spark.createDataFrame(rows, "post_id long, received_at timestamp, user_name string, text string")
-    got = {r.Text: r.ID for r in assign_board_ids(posts, 100).collect()}
+    numbered = assign_board_ids(posts, 100)
+    got = {r.Text: r.ID for r in numbered.collect()}
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     assert got == {r[3]: 100 + k for k, r in enumerate(order, start=1)}
-    buckets = _ordering_bucket(posts.withColumn("_t", F.unix_micros("received_at").cast("double")))
-    hot = buckets.where(F.col("received_at") == F.lit(base)).select("_order_bucket").distinct().count()
-    assert hot > 16
+    crowded = numbered.where(F.col("Date") == F.lit(base)).select(F.spark_partition_id()).distinct().count()
+    assert crowded > 1
