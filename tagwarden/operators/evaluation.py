@@ -33,15 +33,44 @@ def confusion_counts(
     weight_col: str | None = None,
 ) -> DataFrame:
     """One row ``tn, fp, fn, tp``; truth is the row, the thresholded score the column."""
+    return scored.agg(*confusion_columns(F.lit(float(threshold)), label_col, prob_col, weight_col))
+
+
+def confusion_columns(
+    threshold: Column, label_col: str = "label", prob_col: str = "probability", weight_col: str | None = None
+) -> list[Column]:
+    """The aggregates ``tn, fp, fn, tp``; the threshold may be a grouping column."""
     y = F.col(label_col)
-    pred = F.col(prob_col) >= F.lit(float(threshold))
+    pred = F.col(prob_col) >= threshold
     w = _w(weight_col)
-    return scored.agg(
+    return [
         _sum_if((y == 0) & ~pred, w).alias("tn"),
         _sum_if((y == 0) & pred, w).alias("fp"),
         _sum_if((y == 1) & ~pred, w).alias("fn"),
         _sum_if((y == 1) & pred, w).alias("tp"),
+    ]
+
+
+def threshold_table(
+    scored: DataFrame, label_col: str = "label", prob_col: str = "probability", weight_col: str | None = None
+) -> DataFrame:
+    """Confusion counts and rates at the thresholds 0.01 to 0.99, one row for each ``threshold_pct``.
+
+    Rows are first counted by the highest threshold that they reach, so only those counts are repeated
+    for every threshold.  A table without rows gives zeros.
+    """
+    reached = F.size(F.filter(F.array(*[F.lit(k / 100) for k in range(1, 100)]), lambda t: F.col(prob_col) >= t))
+    levels = (
+        scored.where(F.col(prob_col).isNotNull())
+        .groupBy(F.col(label_col).cast("int").alias("label"), reached.alias("level")).agg(F.sum(_w(weight_col)).alias("rows"))
+    )
+    percents = F.explode(F.sequence(F.lit(1), F.lit(99))).alias("threshold_pct")
+    none = scored.sparkSession.range(1).select(F.lit(0).alias("label"), F.lit(0).alias("level"), F.lit(0).cast("long").alias("rows"))
+    counts = (
+        levels.unionByName(none).select("*", percents)
+        .groupBy("threshold_pct").agg(*confusion_columns(F.col("threshold_pct"), prob_col="level", weight_col="rows"))
     )
+    return rates_from_counts(counts).drop("accuracy")
 
 
 def _ratio(a: Column, b: Column) -> Column:

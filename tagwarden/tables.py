@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "payload_list",
     "training_texts",
+    "test_texts",
     "ragged_lines",
     "message_posts",
     "stored_messages",
