@@ -1,11 +1,11 @@
 """The boosted-tree XSS detector: training, scoring, attribution and prefix scores.
 
-Inputs are the 80 lexical features and the raw text, which becomes binary
-token features (a token dictionary fitted on training rows only).  The model
-is an MLlib ``GBTClassifier`` inside a ``PipelineModel``; scoring stays in the
-JVM.  Only attribution and truncated-ensemble scores run Python, Arrow batch
-by Arrow batch through ``mapInArrow``, with the trees shipped to the tasks; the tree
-tables are bounded by ``max_iter * (2 ** (max_depth + 1) - 1)`` nodes.
+Inputs are the 80 lexical features and the raw text, whose tokens are hashed
+into a fixed number of binary features: every token counts, however many there
+are.  The model is an MLlib ``GBTClassifier`` inside a ``PipelineModel``; scoring
+stays in the JVM.  Only attribution and truncated-ensemble scores run Python, on
+the feature values that the trees use, with the trees shipped to the tasks; the
+tree tables are bounded by ``max_iter * (2 ** (max_depth + 1) - 1)`` nodes.
 
 MLlib's ensemble margin ``F`` gives ``P(XSS) = 1 / (1 + exp(-2F))``.  The
 log-odds margin ``2F`` is what attributions add up to.
@@ -15,23 +15,27 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
 from ..functions.lexical import LEXICAL_NAMES, lexical_columns
+from .evaluation import roc_auc
 from .ranking import expand_counts
 
 MODEL_TYPE = "GBTClassifier"
-MODEL_VERSION = "tagwarden-detector-1"
+MODEL_VERSION = "tagwarden-detector-2"
 TEXT_INPUT = "text"
 INPUT_NAMES: list[str] = LEXICAL_NAMES + [TEXT_INPUT]
 
@@ -50,17 +54,19 @@ PRED = "_pred"
 
 @dataclass
 class DetectorSettings:
-    """Booster settings: logistic loss, depth 6, rate 0.05, subsample 0.8, seed 42, at most 100 trees."""
+    """Booster settings: logistic loss, depth 6, rate 0.05, subsample 0.8, seed 42, at most 100 trees.
+
+    Trees after the best hold-out AUC are dropped; the search for it ends after ``patience`` trees without a better one.
+    """
 
     max_iter: int = 100
     max_depth: int = 6
     step_size: float = 0.05
     subsampling_rate: float = 0.8
     seed: int = 42
-    validation_tol: float = 0.01
+    patience: int = 50
     max_bins: int = 32
-    vocab_size: int = 256
-    min_df: float = 3.0
+    token_slots: int = 512
 
 
 @dataclass
@@ -106,46 +112,84 @@ def model_input(df: DataFrame, text_col: str = "text") -> DataFrame:
 def token_stages(settings: DetectorSettings) -> list:
     return [
         RegexTokenizer(inputCol=MODEL_TEXT, outputCol=TOKENS, pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-        CountVectorizer(
-            inputCol=TOKENS, outputCol=TOKEN_VECTOR, binary=True, vocabSize=settings.vocab_size, minDF=settings.min_df
-        ),
+        HashingTF(inputCol=TOKENS, outputCol=TOKEN_VECTOR, binary=True, numFeatures=settings.token_slots),
     ]
 
 
 def fit_detector(
     rows: DataFrame,
     settings: DetectorSettings,
+    path: str,
     validation_col: str = "is_validation",
     weight_col: str = "rows",
     label_col: str = "label",
 ) -> PipelineModel:
-    """Fit tokens on training rows only, then the booster with early stopping on the flagged rows.
+    """Fit the booster on the training rows and keep the trees up to the best AUC on the flagged rows.
 
     ``rows`` holds distinct samples with ``weight_col`` copies each and the
     model input of :func:`model_input`; a weight counts a row that many times.
+    All fitted trees are written below ``path``.
     """
-    training_side = rows.where(~F.col(validation_col))
-    tokens = Pipeline(stages=token_stages(settings)).fit(training_side)
     assembler = VectorAssembler(inputCols=LEXICAL_NAMES + [TOKEN_VECTOR], outputCol=FEATURES)
-    assembled = assembler.transform(tokens.transform(rows)).withColumn("_label", F.col(label_col).cast("double"))
+    prepare = PipelineModel(stages=[*token_stages(settings), assembler])
+    assembled = prepare.transform(rows).withColumn("_label", F.col(label_col).cast("double"))
     booster = GBTClassifier(
         featuresCol=FEATURES,
         labelCol="_label",
         weightCol=weight_col,
-        validationIndicatorCol=validation_col,
         lossType="logistic",
         maxIter=settings.max_iter,
         maxDepth=settings.max_depth,
         stepSize=settings.step_size,
         subsamplingRate=settings.subsampling_rate,
         seed=settings.seed,
-        validationTol=settings.validation_tol,
         maxBins=settings.max_bins,
-        cacheNodeIds=True,
         predictionCol=PRED,
     )
-    booster = booster.setRawPredictionCol(RAW).setProbabilityCol(PROB).fit(assembled)
-    return PipelineModel(stages=[*tokens.stages, assembler, booster])
+    columns = [FEATURES, "_label", weight_col]
+    fitted = booster.setRawPredictionCol(RAW).setProbabilityCol(PROB).fit(assembled.where(~F.col(validation_col)).select(columns))
+    fitted.write().overwrite().save(f"{path}/all_trees")
+    trees = read_tree_tables(rows.sparkSession, f"{path}/all_trees", fitted)
+    holdout = assembled.where(validation_col).select(columns)
+    counts = list(range(1, fitted.getNumTrees + 1))
+    scored = prefix_probabilities(trees, holdout, ["_label", weight_col], counts)
+    aucs = {r.trees: r.auc for r in roc_auc(scored, "_label", weight_col=weight_col, by=("trees",)).collect()}
+    kept = best_tree_count([aucs.get(k) for k in counts], settings.patience)
+    return PipelineModel(stages=[*prepare.stages, first_trees(fitted, kept)])
+
+
+def best_tree_count(aucs: list[float | None], patience: int) -> int:
+    """Trees up to the first best AUC; all of them where a hold-out without both classes gives no AUC."""
+    if None in aucs:
+        return len(aucs)
+    best = 0
+    for k, auc in enumerate(aucs):
+        if auc > aucs[best]:
+            best = k
+        elif k - best >= patience:
+            break
+    return best + 1
+
+
+def first_trees(booster: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model made of a booster's first ``count`` trees."""
+    gateway, whole = SparkSession.active().sparkContext._gateway, booster._java_obj
+    classes = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(classes.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(gateway.jvm.double, count)
+    for k, tree in enumerate(booster.trees[:count]):
+        trees[k], weights[k] = tree._java_obj, float(booster.treeWeights[k])
+    short = classes.classification.GBTClassificationModel(whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses())
+    return booster._copyValues(GBTClassificationModel(short))
+
+
+def token_dictionary(rows: DataFrame, settings: DetectorSettings) -> DataFrame:
+    """(token, slot, texts) of every token in the model input ``rows``: its feature, and how many rows hold it."""
+    tokenizer, hashing = token_stages(settings)
+    found = tokenizer.transform(rows.select(MODEL_TEXT)).select(F.explode(F.array_distinct(TOKENS)).alias("token"))
+    counted = found.groupBy("token").agg(F.count("*").alias("texts")).withColumn(TOKENS, F.array("token"))
+    slot = F.array_position(vector_to_array(F.col(TOKEN_VECTOR)), 1.0) - 1
+    return hashing.transform(counted).select("token", slot.cast("int").alias("slot"), "texts")
 
 
 def save_detector(
@@ -346,59 +390,38 @@ def input_index(feature_index: int) -> int:
     return feature_index if feature_index < len(LEXICAL_NAMES) else len(LEXICAL_NAMES)
 
 
-def _batch_matrix(batch, n_used: int) -> np.ndarray:
-    """The ``_x`` list column of an Arrow batch as an (n, n_used) matrix, without copying rows one by one."""
-    col = batch.column(batch.schema.get_field_index("_x"))
-    n = batch.num_rows
-    if n == 0 or n_used == 0:
-        return np.zeros((n, n_used))
-    return np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(n, n_used)
-
-
-def _list_column(matrix: np.ndarray):
-    import pyarrow as pa
-
-    n, width = matrix.shape
-    offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), type=pa.float64()))
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Lists of ``width`` numbers as a matrix, without copying rows one by one; null lists are left out."""
+    count = len(lists) - lists.null_count
+    return np.asarray(lists.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(count, width)
 
 
-def contributions_fn(trees: TreeTables, passthrough: list[str], log_odds_scale: float = 2.0):
-    """A ``mapInArrow`` function adding ``contributions`` (one per model input) and ``margin``."""
-    import pyarrow as pa
-
+def attribution(trees: TreeTables, log_odds_scale: float = 2.0) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from the values of the used features to contributions (one for each model input) and margins."""
     plans, _bias = explain_plan(trees, log_odds_scale)
     col_of_feature = {f: k for k, f in enumerate(trees.used)}
-    n_inputs = len(INPUT_NAMES)
-    n_used = len(trees.used)
 
-    def run(batches):
-        for batch in batches:
-            n = batch.num_rows
-            x = _batch_matrix(batch, n_used)
-            phi = np.zeros((n, n_inputs))
-            goes_left: dict[tuple[int, int], np.ndarray] = {}
-            for t in range(len(trees.weights)):
-                feat, thr = trees.feature[t], trees.threshold[t]
-                for node in np.nonzero(feat >= 0)[0]:
-                    goes_left[(t, int(node))] = x[:, col_of_feature[int(feat[node])]] <= thr[node]
-            for leaf in plans:
-                mask = np.zeros(n, dtype=np.int64)
-                for u, conds in enumerate(leaf.conditions):
-                    ok = np.ones(n, dtype=bool)
-                    for split, go_left in conds:
-                        g = goes_left[(leaf.tree, split)]
-                        ok &= g if go_left else ~g
-                    mask |= ok.astype(np.int64) << u
-                rows = leaf.table[mask]
-                for u, f in enumerate(leaf.features):
-                    phi[:, input_index(f)] += rows[:, u]
-            margin = ensemble_margins(trees, x, col_of_feature, [len(trees.weights)], log_odds_scale)[0]
-            arrays = [batch.column(batch.schema.get_field_index(c)) for c in passthrough]
-            arrays += [_list_column(phi), pa.array(margin, type=pa.float64())]
-            yield pa.RecordBatch.from_arrays(arrays, names=passthrough + ["contributions", "margin"])
-
-    return run
+    def explain(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n = len(x)
+        phi = np.zeros((len(INPUT_NAMES), n))
+        goes_left: dict[tuple[int, int], np.ndarray] = {}
+        for t in range(len(trees.weights)):
+            feat, thr = trees.feature[t], trees.threshold[t]
+            for node in np.nonzero(feat >= 0)[0]:
+                goes_left[(t, int(node))] = x[:, col_of_feature[int(feat[node])]] <= thr[node]
+        for leaf in plans:
+            mask = np.zeros(n, dtype=np.int64)
+            for u, conds in enumerate(leaf.conditions):
+                ok = np.ones(n, dtype=bool)
+                for split, go_left in conds:
+                    g = goes_left[(leaf.tree, split)]
+                    ok &= g if go_left else ~g
+                mask |= ok.astype(np.int64) << u
+            for u, f in enumerate(leaf.features):
+                phi[input_index(f)] += leaf.table[:, u][mask]
+        return phi.T, ensemble_margins(trees, x, col_of_feature, [len(trees.weights)], log_odds_scale)[0]
+
+    return explain
 
 
 def ensemble_margins(
@@ -430,19 +453,29 @@ def ensemble_margins(
     return [out[k] for k in prefixes]
 
 
-def with_contributions(detector: Detector, scored: DataFrame, passthrough: list[str]) -> DataFrame:
-    """Adds ``contributions`` (array of 81 doubles, in input order), ``margin`` and ``bias``."""
+def with_contributions(detector: Detector, scored: DataFrame, passthrough: list[str], wanted: Column | None = None) -> DataFrame:
+    """Adds ``contributions`` (array of 81 doubles, in input order), ``margin`` and ``bias``.
+
+    Only the used feature values go to Python.  Rows for which ``wanted`` isn't true get nulls and cost nothing there.
+    """
     trees = detector.trees
-    prepared = scored.select(*passthrough, used_feature_values(F.col(FEATURES), trees.used).alias("_x"))
-    schema = T.StructType(
-        [prepared.schema[c] for c in passthrough]
-        + [
-            T.StructField("contributions", T.ArrayType(T.DoubleType())),
-            T.StructField("margin", T.DoubleType()),
-        ]
-    )
+    explain = attribution(trees)
+
+    @arrow_udf("struct<contributions:array<double>,margin:double>")
+    def explained(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            phi, margin = explain(_matrix(lists, len(trees.used)))
+            ends = pa.array(np.arange(len(phi) + 1, dtype=np.int32) * len(INPUT_NAMES))
+            found = pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(ends, pa.array(phi.ravel())), pa.array(margin)], names=["contributions", "margin"]
+            )
+            there = np.asarray(lists.is_valid())
+            yield found.take(pa.array(np.cumsum(there) - 1, mask=~there))
+
+    values = used_feature_values(F.col(FEATURES), trees.used)
+    prepared = scored.select(*passthrough, (values if wanted is None else F.when(wanted, values)).alias("_x"))
     _plans, bias = explain_plan(trees)
-    return prepared.mapInArrow(contributions_fn(trees, passthrough), schema).withColumn("bias", F.lit(bias))
+    return prepared.select(*passthrough, explained("_x").alias("_e")).select(*passthrough, "_e.*", F.lit(bias).alias("bias"))
 
 
 def prefix_probabilities(detector_trees: TreeTables, scored: DataFrame, passthrough: list[str], prefixes: list[int]) -> DataFrame:
@@ -456,10 +489,8 @@ def prefix_probabilities(detector_trees: TreeTables, scored: DataFrame, passthro
     )
 
     def run(batches):
-        import pyarrow as pa
-
         for batch in batches:
-            x = _batch_matrix(batch, len(trees.used))
+            x = _matrix(batch.column("_x"), len(trees.used))
             margins = ensemble_margins(trees, x, col_of_feature, prefixes)
             arrays = [batch.column(batch.schema.get_field_index(c)) for c in passthrough]
             for k, m in zip(prefixes, margins):

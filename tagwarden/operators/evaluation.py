@@ -136,23 +136,29 @@ def classification_report(scored: DataFrame, threshold: float = 0.5, **kw) -> Da
 
 
 def log_loss(
-    scored: DataFrame, label_col: str = "label", prob_col: str = "probability", weight_col: str | None = None
+    scored: DataFrame,
+    label_col: str = "label",
+    prob_col: str = "probability",
+    weight_col: str | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row: ``rows`` and the mean natural-log loss with clipped probabilities."""
+    """One row, or one for each group of ``by``: ``rows`` and the mean natural-log loss with clipped probabilities."""
     p = F.least(F.greatest(F.col(prob_col), F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS))
     loss = -F.log(F.when(F.col(label_col) == 1, p).otherwise(1 - p))
     w = _w(weight_col)
-    return scored.agg(
+    return scored.groupBy(*by).agg(
         F.coalesce(F.sum(w), F.lit(0).cast("long")).alias("rows"),
         F.try_divide(F.sum(loss * w), F.sum(w).cast("double")).alias("logloss"),
     )
 
 
-def _score_class_counts(scored: DataFrame, label_col: str, prob_col: str, weight_col: str | None) -> DataFrame:
+def _score_class_counts(
+    scored: DataFrame, label_col: str, prob_col: str, weight_col: str | None, by: tuple[str, ...] = ()
+) -> DataFrame:
     w = _w(weight_col)
     return (
         scored.where(F.col(prob_col).isNotNull() & F.col(label_col).isin(0, 1))
-        .groupBy(F.col(prob_col).cast("double").alias("p"))
+        .groupBy(*by, F.col(prob_col).cast("double").alias("p"))
         .agg(_sum_if(F.col(label_col) == 1, w).alias("pos"), _sum_if(F.col(label_col) == 0, w).alias("neg"))
     )
 
@@ -163,8 +169,9 @@ def roc_auc(
     prob_col: str = "probability",
     weight_col: str | None = None,
     buckets: int = 1024,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Exact tie-aware ROC AUC: one row ``positives, negatives, auc`` (null with one class).
+    """Exact tie-aware ROC AUC: ``positives, negatives, auc`` (null with one class), one row or one for each group of ``by``.
 
     Rows collapse to one per distinct score (partial aggregation before the
     shuffle).  Negatives below each score are a running sum inside
@@ -173,16 +180,17 @@ def roc_auc(
     """
     # One row per distinct score, written once to the checkpoint folder: the
     # quantile sketch, the bucket sizes and the running sums all read it.
-    per_score = checkpointed(_score_class_counts(scored, label_col, prob_col, weight_col))
+    per_score = checkpointed(_score_class_counts(scored, label_col, prob_col, weight_col, by))
     bucketed = with_quantile_bucket(per_score, "p", "_score_bucket", buckets)
-    below = weighted_positions(bucketed, [], F.col("_score_bucket"), [F.col("p")], "neg")
+    below = weighted_positions(bucketed, [*by], F.col("_score_bucket"), [F.col("p")], "neg")
     pairs = F.col("pos").cast("double") * (F.col("start").cast("double") + F.col("neg").cast("double") / 2)
-    agg = below.agg(
+    agg = below.groupBy(*by).agg(
         F.coalesce(F.sum("pos"), F.lit(0).cast("long")).alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0).cast("long")).alias("negatives"),
         F.sum(pairs).alias("_pairs"),
     )
     return agg.select(
+        *by,
         "positives",
         "negatives",
         F.when(

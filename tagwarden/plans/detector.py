@@ -66,15 +66,18 @@ def fit_input(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(1, rows.count() // ROWS_PER_FIT_PARTITION), "id")
 
 
-def fit_and_save(spark: SparkSession, base_dir: str, settings: det.DetectorSettings | None = None) -> det.Detector:
+def fit_and_save(
+    spark: SparkSession, labelled: DataFrame, path: str, settings: det.DetectorSettings | None = None
+) -> det.Detector:
+    """Fit on labelled texts (id, text, label) and write model, token dictionary and hold-out report below ``path``."""
     settings = settings or det.DetectorSettings()
-    path = detector_path(spark, base_dir)
-    rows = training_rows(spark, base_dir, settings.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = det.model_input(split_counts(labelled, settings.seed, 0.2)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = det.fit_detector(fit_input(rows), settings)
+        model = det.fit_detector(fit_input(rows), settings, path)
         categorical = categorical_names(rows)
         meta = det.save_detector(model, path, categorical, settings)
         detector = det.attach_trees(spark, model, meta, path)
+        det.token_dictionary(rows.where(~F.col("is_validation")), settings).write.mode("overwrite").parquet(f"{path}/tokens")
         holdout = det.score_frame(detector, rows.where("is_validation")).select("label", "probability", "rows")
         holdout = holdout.persist(StorageLevel.MEMORY_AND_DISK)
         counts = evaluation.confusion_counts(holdout, SERVICE_THRESHOLD, weight_col="rows").collect()[0]
@@ -106,8 +109,8 @@ def ensure_detector(spark: SparkSession, base_dir: str) -> det.Detector:
     with _DETECTOR_LOCK:
         if path in _FITTED:
             return _FITTED[path]
-        if not path_exists(spark, path):
-            return fit_and_save(spark, base_dir)
+        if not path_exists(spark, f"{path}/report"):  # written last
+            return fit_and_save(spark, _labelled(spark, base_dir), path)
         detector = det.load_detector(spark, path)
         _FITTED[path] = detector
         return detector
@@ -120,10 +123,10 @@ SUMMARY_SCHEMA = (
 
 
 def train_detector(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit on the 80% side, stop early on the stratified 20% hold-out, save, and describe the model."""
+    """Fit on the 80% side, keep the trees that do best on the stratified 20% hold-out, save, and describe the model."""
     path = detector_path(spark, base_dir)
     with _DETECTOR_LOCK:
-        fit_and_save(spark, base_dir)
+        fit_and_save(spark, _labelled(spark, base_dir), path)
         s = _SUMMARIES[path]
     return spark.createDataFrame([tuple(s[k] for k in s)], SUMMARY_SCHEMA)
 
@@ -168,16 +171,16 @@ def lexical_reasons(limit: int, sep: str) -> F.Column:
     )
 
 
-def explained(detector: det.Detector, df: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-    """Score ``df`` and attach per-input contributions; ``keep`` columns pass through."""
-    scored = det.score_frame(detector, df, text_col)
-    return det.with_contributions(detector, scored, keep + ["probability", "prediction", *LEXICAL_NAMES])
+def explained(detector: det.Detector, df: DataFrame, keep: list[str], wanted: F.Column | None = None) -> DataFrame:
+    """Score ``df`` and attach per-input contributions, if given only where ``wanted``; ``keep`` columns pass through."""
+    scored = det.score_frame(detector, df)
+    return det.with_contributions(detector, scored, keep + ["probability", "prediction", *LEXICAL_NAMES], wanted)
 
 
 def service_scores(detector: det.Detector, src: DataFrame, threshold: float = SERVICE_THRESHOLD) -> DataFrame:
     """``id, text`` rows scored as the service answers: probability, class, verdict, tier, five reasons."""
-    exp = explained(detector, src, ["id", "text"])
     has = F.col("text").isNotNull()
+    exp = explained(detector, src, ["id", "text"], has)
     return exp.select(
         "id",
         F.col("text").alias("code_sample"),
@@ -205,8 +208,8 @@ def score_texts_batch(
 def preview_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     detector = ensure_detector(spark, base_dir)
     src = labeled_samples(read_table(spark, base_dir, "training_texts", spread=True)).select("id", "text")
-    exp = explained(detector, src, ["id", "text"])
     p = F.col("probability")
+    exp = explained(detector, src, ["id", "text"], p > 0.5)
     return exp.select(
         "id",
         preview("text").alias("text"),
@@ -271,14 +274,6 @@ def curve_prefixes(n_trees: int, period: int = CURVE_PERIOD) -> list[int]:
     return [i + 1 for i in iters]
 
 
-def _prefix_metrics(prefixed: DataFrame, prefix: int, weight: str = "rows") -> tuple[float | None, float | None]:
-    one = prefixed.where(F.col("trees") == prefix)
-    return (
-        evaluation.roc_auc(one, weight_col=weight).collect()[0].auc,
-        evaluation.log_loss(one, weight_col=weight).collect()[0].logloss,
-    )
-
-
 def holdout_metrics_by_iteration(spark: SparkSession, base_dir: str) -> DataFrame:
     detector = ensure_detector(spark, base_dir)
     settings = det.DetectorSettings(**json.loads(detector.meta["settings"]))
@@ -286,34 +281,27 @@ def holdout_metrics_by_iteration(spark: SparkSession, base_dir: str) -> DataFram
     scored = det.score_frame(detector, holdout)
     prefixes = curve_prefixes(detector.gbt.getNumTrees)
     prefixed = det.prefix_probabilities(detector.trees, scored, ["label", "rows"], prefixes)
-    prefixed = prefixed.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    for k in prefixes:
-        auc, loss = _prefix_metrics(prefixed, k)
-        rows.append((k - 1, k, auc, loss))
-    prefixed.unpersist()
-    return spark.createDataFrame(rows, "iter int, trees int, auc double, logloss double")
+    prefixed = checkpointed(prefixed)
+    areas = evaluation.roc_auc(prefixed, weight_col="rows", by=("trees",))
+    losses = evaluation.log_loss(prefixed, weight_col="rows", by=("trees",))
+    return areas.join(losses, "trees").select((F.col("trees") - 1).alias("iter"), "trees", "auc", "logloss").orderBy("trees")
 
 
 def _cross_validate_fold(spark: SparkSession, base_dir: str, assigned: DataFrame, k: int, settings) -> list[tuple]:
     rows = assigned.withColumn("is_validation", F.col("fold") == k)
-    model = det.fit_detector(fit_input(rows), settings)
     path = output_dir(spark, base_dir, f"cv_fold_{k}")
+    model = det.fit_detector(fit_input(rows), settings, path)
     meta = det.save_detector(model, path, [], settings)
     fold_model = det.attach_trees(spark, model, meta, path)
     scored = det.score_frame(fold_model, rows)
     prefixes = curve_prefixes(fold_model.gbt.getNumTrees)
     prefixed = det.prefix_probabilities(fold_model.trees, scored, ["label", "rows", "is_validation"], prefixes)
-    prefixed = prefixed.persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
-    try:
-        for t in prefixes:
-            _, learn_loss = _prefix_metrics(prefixed.where(~F.col("is_validation")), t)
-            test_auc, test_loss = _prefix_metrics(prefixed.where(F.col("is_validation")), t)
-            out.append((k, t - 1, learn_loss, test_loss, test_auc))
-    finally:
-        prefixed.unpersist()
-    return out
+    prefixed = checkpointed(prefixed)
+    losses = evaluation.log_loss(prefixed, weight_col="rows", by=("is_validation", "trees")).collect()
+    loss = {(r.is_validation, r.trees): r.logloss for r in losses}
+    areas = evaluation.roc_auc(prefixed.where("is_validation"), weight_col="rows", by=("trees",)).collect()
+    auc = {r.trees: r.auc for r in areas}
+    return [(k, t - 1, loss.get((False, t)), loss.get((True, t)), auc.get(t)) for t in prefixes]
 
 
 def cross_validate_detector(spark: SparkSession, base_dir: str, folds: int = 5, parallelism: int = 5) -> DataFrame:
@@ -335,26 +323,19 @@ def cross_validate_detector(spark: SparkSession, base_dir: str, folds: int = 5,
 
 
 def text_token_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per text with a label: the dictionary tokens it contains (dictionary from training rows only)."""
+    """Per text with a label: its tokens that the training side has too, and the features they are hashed to."""
     detector = ensure_detector(spark, base_dir)
-    tokenizer, vocab_model = detector.model.stages[0], detector.model.stages[1]
-    vocab = F.array(*[F.lit(t) for t in vocab_model.vocabulary])
     src = labeled_samples(read_table(spark, base_dir, "training_texts", spread=True)).select("id", "text")
     prepared = src.withColumn(det.MODEL_TEXT, F.coalesce("text", F.lit("")))
-    tokens = vocab_model.transform(tokenizer.transform(prepared))
-    idx = F.sort_array(vector_indices(F.col(det.TOKEN_VECTOR)))
-    return tokens.select(
-        "id",
-        F.transform(idx, lambda i: F.element_at(vocab, i + 1)).alias("tokens"),
-        idx.alias("token_ids"),
-        F.size(F.col(det.TOKENS)).alias("raw_tokens"),
+    tokens = detector.model.stages[0].transform(prepared)
+    rows = checkpointed(tokens.select(F.monotonically_increasing_id().alias("row"), "id", det.TOKENS))
+    found = (
+        rows.select("row", F.explode(F.array_distinct(det.TOKENS)).alias("token"))
+        .join(spark.read.parquet(f"{detector.path}/tokens"), "token")
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("slot", "token"))).alias("found"))
+    )
+    none = F.array().cast("array<struct<slot:int,token:string>>")
+    known = rows.join(found, "row", "left").withColumn("found", F.coalesce("found", none))
+    return known.select(
+        "id", F.col("found.token").alias("tokens"), F.col("found.slot").alias("token_ids"), F.size(det.TOKENS).alias("raw_tokens")
     )
-
-
-def vector_indices(v: F.Column) -> F.Column:
-    """Indices of the non-zero slots of a binary token vector."""
-    from pyspark.ml.functions import vector_to_array
-
-    arr = vector_to_array(v)
-    slots = F.when(F.size(arr) > 0, F.sequence(F.lit(0), F.size(arr) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.filter(slots, lambda i: F.element_at(arr, i + 1) != 0).cast("array<int>")

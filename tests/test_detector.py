@@ -2,7 +2,6 @@ import itertools
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,18 +60,15 @@ def test_tree_shapley_matches_brute_force():
     tabs = tiny_trees()
     rng = np.random.default_rng(7)
     xs = rng.integers(0, 5, size=(40, 3)).astype(float)
-    run = det.contributions_fn(tabs, ["k"])
-    batch = pa.RecordBatch.from_pydict({"k": list(range(len(xs))), "_x": [list(x) for x in xs]})
-    out = next(run(iter([batch]))).to_pandas()
+    phi, margins = det.attribution(tabs)(xs)
     _, bias = det.explain_plan(tabs)
-    for r, row in out.iterrows():
+    for r, (got, margin) in enumerate(zip(phi, margins)):
         x = {0: xs[r, 0], 1: xs[r, 1], 85: xs[r, 2]}
         want, base = brute_force(tabs, x)
-        got = row["contributions"]
         assert abs(bias - base) < 1e-12
         assert abs(got[0] - want[0]) < 1e-9 and abs(got[1] - want[1]) < 1e-9
         assert abs(got[80] - want[85]) < 1e-9
-        assert abs(bias + sum(got) - row["margin"]) < 1e-9
+        assert abs(bias + sum(got) - margin) < 1e-9
 
 
 def test_prefix_margins_match_trees():
@@ -84,8 +80,34 @@ def test_prefix_margins_match_trees():
     assert np.allclose(m2, [2 * -0.2 + 2 * 0.05 * 0.25, 2 * -0.7 + 2 * 0.05 * 0.1])
 
 
+def test_trees_are_kept_up_to_the_best_auc():
+    assert det.best_tree_count([0.7, 0.9, 0.8, 0.9], 50) == 2
+    assert det.best_tree_count([0.9, 0.8, 0.8, 0.95], 2) == 1
+    assert det.best_tree_count([0.9, 0.8, 0.95, 0.8], 2) == 3
+    assert det.best_tree_count([None, None], 50) == 2
+
+
+def test_a_token_seen_once_has_a_feature(spark):
+    texts = [("say hello hello",), ("say onlyhere",), ("",)]
+    rows = spark.createDataFrame(texts, f"{det.MODEL_TEXT} string")
+    settings = det.DetectorSettings()
+    found = {r.token: (r.slot, r.texts) for r in det.token_dictionary(rows, settings).collect()}
+    assert {token: n for token, (_, n) in found.items()} == {"say": 2, "hello": 1, "onlyhere": 1}
+    tokenizer, hashing = det.token_stages(settings)
+    vectors = {r[0]: r[1] for r in hashing.transform(tokenizer.transform(rows)).select(det.MODEL_TEXT, det.TOKEN_VECTOR).collect()}
+    assert set(vectors["say onlyhere"].indices) == {found["say"][0], found["onlyhere"][0]}
+    assert vectors[""].size == settings.token_slots and not len(vectors[""].indices)
+
+
+@pytest.fixture(scope="module")
+def summary(spark, sf001):
+    from tagwarden.plans import detector as plans
+
+    return plans.train_detector(spark, sf001).collect()[0]
+
+
 @pytest.fixture(scope="module")
-def detector(spark, sf001):
+def detector(spark, sf001, summary):
     from tagwarden.plans import detector as plans
 
     return plans.ensure_detector(spark, sf001)
@@ -111,10 +133,21 @@ def test_contributions_add_up_to_model_margin(spark, sf001, detector):
         assert abs(r["margin"] - r["model_margin"]) < 1e-6
 
 
-def test_train_summary_and_reload(spark, sf001, detector):
+def test_contributions_only_where_wanted(spark, sf001, detector):
+    from tagwarden.plans import detector as plans
+
+    scored = det.score_frame(detector, plans._labelled(spark, sf001).select("id", "text"))
+    whole = {(r.id, r.text): r.contributions for r in det.with_contributions(detector, scored, ["id", "text"]).collect()}
+    some = det.with_contributions(detector, scored, ["id", "text", "probability"], F.col("probability") > 0.5).collect()
+    assert {r.contributions is None for r in some} == {True, False}
+    for r in some:
+        assert r.contributions == (whole[r.id, r.text] if r.probability > 0.5 else None)
+
+
+def test_train_summary_and_reload(spark, sf001, detector, summary):
     from tagwarden.plans import detector as plans
 
-    s = plans.train_detector(spark, sf001).collect()[0]
+    s = summary
     assert s.feature_count == 81 and s.validation_auc >= 0.9
     rt = plans.model_roundtrip(spark, sf001).collect()[0]
     assert rt.scores_identical and rt.classes == [0, 1]
@@ -134,7 +167,7 @@ def test_score_texts_keeps_every_row(spark, sf001, detector, tmp_path):
     assert bad.count() == 0
 
 
-def test_evaluation_laws(spark, sf001, detector):
+def test_evaluation_laws(spark, sf001, detector, summary):
     from tagwarden.plans import detector as plans
     from tagwarden.plans import samples
 
@@ -146,7 +179,6 @@ def test_evaluation_laws(spark, sf001, detector):
     assert (report["0"].support, report["1"].support) == (per_label[0], per_label[1])
     assert report["weighted avg"].support == per_label[0] + per_label[1]
     curve = plans.holdout_metrics_by_iteration(spark, sf001).collect()
-    summary = plans.train_detector(spark, sf001).collect()[0]
     assert curve[0].iter == 0 and curve[-1].trees == summary.tree_count
     assert abs(curve[-1].auc - summary.validation_auc) < 1e-9
     assert abs(curve[-1].logloss - summary.validation_logloss) < 1e-9
@@ -155,13 +187,9 @@ def test_evaluation_laws(spark, sf001, detector):
 def test_token_dictionary_from_training_rows_only(spark, sf001, detector):
     from tagwarden.plans import detector as plans
 
-    vocab = detector.model.stages[1].vocabulary
-    settings = det.DetectorSettings()
-    assert 0 < len(vocab) <= settings.vocab_size
     rows = plans.training_rows(spark, sf001).where("NOT is_validation").select(det.MODEL_TEXT)
-    tokens = detector.model.stages[0].transform(rows).select(F.array_distinct(det.TOKENS).alias("t"))
-    doc_freq = {r.tok: r.n for r in tokens.select(F.explode("t").alias("tok")).groupBy("tok").count().withColumnRenamed("count", "n").collect()}
-    assert all(doc_freq.get(tok, 0) >= settings.min_df for tok in vocab)
-    feats = plans.text_token_features(spark, sf001)
-    bad = feats.where(F.exists("tokens", lambda t: ~F.array_contains(F.lit(vocab), t)))
-    assert bad.count() == 0
+    tokens = detector.model.stages[0].transform(rows).select(F.explode(det.TOKENS).alias("t")).distinct()
+    learned = {r.t for r in tokens.collect()}
+    feats = plans.text_token_features(spark, sf001).collect()
+    assert len(feats) > 0 and {t for r in feats for t in r.tokens} == learned
+    assert all(len(r.tokens) == len(r.token_ids) <= r.raw_tokens for r in feats)

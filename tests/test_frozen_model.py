@@ -21,15 +21,15 @@ def tree_sql(trees: det.TreeTables, t: int, slot_sql) -> str:
     return node(0)
 
 
-def frozen_sql(detector: det.Detector) -> str:
-    vocab = detector.model.stages[1].vocabulary
+def frozen_sql(detector: det.Detector, hashed: dict[int, list[str]]) -> str:
+    """``hashed`` has the tokens of each token feature."""
     pattern = det.TOKEN_PATTERN
 
     def slot(i: int) -> str:
         if i < len(LEXICAL_NAMES):
             return LEXICAL_NAMES[i]
-        token = vocab[i - len(LEXICAL_NAMES)].replace("'", "''")
-        return f"(CASE WHEN list_contains(toks, '{token}') THEN 1.0 ELSE 0.0 END)"
+        tokens = ", ".join("'" + token.replace("'", "''") + "'" for token in hashed.get(i - len(LEXICAL_NAMES), []))
+        return f"(CASE WHEN list_has_any(toks, [{tokens}]::VARCHAR[]) THEN 1.0 ELSE 0.0 END)"
 
     margin = " + ".join(
         f"{w!r} * ({tree_sql(detector.trees, t, slot)})" for t, w in enumerate(detector.trees.weights)
@@ -46,7 +46,10 @@ def test_frozen_model_scores_match(spark, sf001):
     detector = plans.ensure_detector(spark, sf001)
     src = plans._labelled(spark, sf001).select("id", "text")
     got = sorted((r.id, r.text, r.probability) for r in det.score_frame(detector, src).select("id", "text", "probability").collect())
-    _, want_rows = duck_rows(frozen_sql(detector), sf001)
+    hashed: dict[int, list[str]] = {}
+    for r in det.token_dictionary(det.model_input(src), det.DetectorSettings()).collect():
+        hashed.setdefault(r.slot, []).append(r.token)
+    _, want_rows = duck_rows(frozen_sql(detector, hashed), sf001)
     labelled_ids = {(r.id, r.text) for r in src.collect()}
     want = sorted((i, t, p) for i, t, p in want_rows if (i, t) in labelled_ids)
     assert len(got) == len(want) > 0
