@@ -2,7 +2,7 @@
 
 The rules find credentials by their form.  Every other long run that holds a digit is a
 candidate: the network reads it with the text around it and decides.  It learns from findings
-labelled beforehand; ``rule_findings`` derives such labels from the rules themselves.  The
+labelled beforehand; ``rule_findings`` takes them from the rules and from runs known to be harmless.  The
 threshold is set on findings kept out of the fit, so that it keeps a given share of true ones.
 """
 
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -31,6 +32,9 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _RAW_RUN = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
 _RAW_DIGIT = re.compile(rb"[0-9]")
+_WORD = re.compile(r"[A-Za-z][a-z]{1,14}(?![A-Za-z0-9])")
+#: Words, plain numbers, dates and paths of these.
+_HARMLESS = re.compile(r"[-+/_=]*(?:(?:[A-Za-z][a-z]{0,14}|[A-Z]{2,15}|[0-9]+)(?:[-+/_=]+|$))+")
 
 #: Characters that the network sees: before a candidate, of the candidate, after it.
 BEFORE, INSIDE, AFTER = 24, 48, 24
@@ -153,10 +157,25 @@ class SecretNetwork:
         self.threshold = max(0.5, float(true[int((1 - recall) * len(true))]))
 
 
+def harmless_views(text: str, others: list[tuple[int, int, int]]) -> list[bytes]:
+    """Views of the harmless ones among the candidates ``others``, of a word, and of a number and a dated path put in its place."""
+    found = [view(text, a, b) for a, _, b in others if _HARMLESS.fullmatch(text[a:b])]
+    words = [m for _, m in zip(range(4), _WORD.finditer(text, len(text) // 2, len(text) // 2 + 200), strict=False)]
+    if words:
+        start, end = words[0].span()
+        mark = "-/_"[len(text) % 3]
+        path = mark.join([*(m[0] for m in words), str(1990 + len(text) % 50), f"{len(text) % 12 + 1:02}"])
+        number = str(xxhash.xxh64_intdigest(text.encode("utf-8", "replace")))[: 12 + len(text) % 9]
+        before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
+        found += [view(before + run + after, len(before), len(before) + len(run)) for run in (words[0][0], number, path)]
+    return found
+
+
 def rule_findings(docs: DataFrame, max_docs: int = 40_000) -> DataFrame:
     """(view binary, label int) from at most about ``max_docs`` documents, drawn by the hash of their text.
 
-    What the rules find is labelled 1; other candidates, and one ordinary word of each document, 0.
+    What the rules find is labelled 1, from where the secret itself begins; harmless runs are labelled 0.
+    Other candidates have no label: they may be secrets that the rules miss.
     """
     share = min(1.0, max_docs / max(docs.count(), 1))
     drawn = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -167,12 +186,10 @@ def rule_findings(docs: DataFrame, max_docs: int = 40_000) -> DataFrame:
             for raw in values(batch.column(0)):
                 text = (raw or b"").decode("utf-8", "replace")
                 ruled = rule_spans(text) if raw and may_hold_secrets(raw) else []
-                word = re.compile(r"\S{4,}").search(text, len(text) // 2)
-                spans = [(a, b, 1) for a, _, b in ruled] + [(a, b, 0) for a, _, b in other_candidates(text, ruled)]
-                if word and not any(a < word.end() and word.start() < b for a, b, _ in spans):
-                    spans.append((*word.span(), 0))
-                views += [view(text, a, b) for a, b, _ in spans]
-                labels += [label for *_, label in spans]
+                true = [view(text, a if kind else _ASSIGN.match(text, a).start(2), b) for a, kind, b in ruled]
+                harmless = harmless_views(text, other_candidates(text, ruled))
+                views += true + harmless
+                labels += [1] * len(true) + [0] * len(harmless)
             yield pa.RecordBatch.from_pydict({"view": pa.array(views, pa.binary()), "label": pa.array(labels, pa.int32())})
 
     return drawn.select(F.col("text").cast("binary")).mapInArrow(findings, "view binary, label int")

@@ -40,3 +40,17 @@ def test_network_finds_what_it_has_learned(spark):
     hits = docs.select(*[F.sum(F.size(secrets.secret_spans(F.col(c), network))) for c in ("yes", "no")]).first()
     assert hits[0] >= 45 and hits[1] <= 2
     assert secrets.train(spark.createDataFrame(rows[:5], "view binary, label int")) is None
+
+
+def test_labels_teach_bare_keys(spark):
+    rng = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = lambda n: [("".join(rng.choices("aeinorstlm", k=rng.randrange(3, 10)))) for _ in range(n)]
+    key = lambda: "".join(rng.choices(rng.choice([letters, HEX]), k=36))
+    rows = [(" ".join([*words(9), f'token = "{key()}"' if k % 2 else f"ghp_{key()}", *words(9)]),) for k in range(1200)]
+    network = secrets.train(secrets.rule_findings(spark.createDataFrame(rows, "text string")))
+    unseen = [(f"{' '.join(words(5))} ghp_{key()} {' '.join(words(5))}", f"{' '.join(words(5))} {'/'.join(words(4))}/2024/05 4350{rng.randrange(10**12):012}")
+              for _ in range(100)]
+    hits = spark.createDataFrame(unseen, "yes string, no string").select(
+        *[F.sum(F.size(secrets.secret_spans(F.col(c), network))) for c in ("yes", "no")]).first()
+    assert hits[0] >= 85 and hits[1] <= 4
