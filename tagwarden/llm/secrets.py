@@ -30,6 +30,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _RAW_RUN = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
+_PART = re.compile(r"[^/=]{16,}")
 _DIGIT = re.compile(r"[0-9]")
 _RAW_DIGIT = re.compile(rb"[0-9]")
 _WORD = re.compile(r"[A-Za-z][a-z]{1,14}(?![A-Za-z0-9])")
@@ -38,6 +39,7 @@ _HARMLESS = re.compile(r"[-+/_=]*(?:(?:[A-Za-z][a-z]{0,14}|[A-Z]{2,15}|[0-9]+)(?
 
 #: Characters that the network sees: before a candidate, of the candidate, after it.
 BEFORE, INSIDE, AFTER = 24, 48, 24
+WIDTH = BEFORE + INSIDE + AFTER
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -79,6 +81,15 @@ def view(text: str, start: int, end: int) -> bytes:
     return "".join(parts).encode("ascii", "replace").replace(b"?", b"\1")
 
 
+def views_along(text: str, start: int, end: int) -> bytes:
+    """Overlapping views of a whole candidate, and of its long parts between ``/`` and ``=``, one after the other.
+
+    Any 24 characters lie inside one of them.
+    """
+    parts = [(start, end), *((start + m.start(), start + m.end()) for m in _PART.finditer(text[start:end]) if len(m[0]) < end - start)]
+    return b"".join(view(text, at, b) for a, b in parts for at in range(a, max(a + 1, b - 15), INSIDE // 2))
+
+
 @dataclass
 class SecretNetwork:
     """Embedding, one convolution of five characters, maxima over the three parts of a view, one output."""
@@ -108,6 +119,12 @@ class SecretNetwork:
         parts = [self._forward(part)[3] for part in np.array_split(views, len(views) // 256 + 1)]
         return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate(parts) + self.offset, -35, 35)))
 
+    def scores(self, candidates: list[bytes]) -> np.ndarray:
+        """Highest probability among the views of each candidate."""
+        sizes = np.array([len(candidate) // WIDTH for candidate in candidates])
+        views = np.frombuffer(b"".join(candidates), np.uint8).reshape(-1, WIDTH)
+        return np.maximum.reduceat(self.probabilities(views), np.cumsum(sizes) - sizes)
+
     def _gradients(self, views: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
         windows, parts, pooled, logits = self._forward(views)
@@ -233,11 +250,10 @@ def secret_spans(text: Column, network: SecretNetwork | None = None) -> Column:
                     text = raw.decode("utf-8", "replace")
                     rows[-1] += rule_spans(text)
                     for span in other_candidates(text, rows[-1]) if network else ():
-                        views.append(view(text, span[0], span[2]))
+                        views.append(views_along(text, span[0], span[2]))
                         owners.append((rows[-1], span))
             if views:
-                scores = network.probabilities(np.frombuffer(b"".join(views), np.uint8).reshape(len(views), -1))
-                for (row, span), score in zip(owners, scores, strict=True):
+                for (row, span), score in zip(owners, network.scores(views), strict=True):
                     if score >= network.threshold:
                         row.append(span)
             yield pa.array(

@@ -40,6 +40,9 @@ def test_network_finds_what_it_has_learned(spark):
     hits = docs.select(*[F.sum(F.size(secrets.secret_spans(F.col(c), network))) for c in ("yes", "no")]).first()
     assert hits[0] >= 45 and hits[1] <= 2
     assert secrets.train(spark.createDataFrame(rows[:5], "view binary, label int")) is None
+    path = lambda: "/".join(word() for _ in range(12))
+    long = spark.createDataFrame([(f"{word()} {path()}/{made()} {word()}",) for _ in range(50)], "text string")
+    assert long.select(F.sum(F.size(secrets.secret_spans(F.col("text"), network)))).first()[0] >= 40
 
 
 def test_labels_teach_bare_keys(spark):
