@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tagwarden.llm.store import saved
 from tagwarden.llm.text import values
 
 #: Kinds in the order in which spans with one start are listed; the last one is the network's.
@@ -162,16 +163,14 @@ class SecretNetwork:
                     second[name] = 0.999 * second[name] + 0.001 * g * g
                     self.weights[name] -= rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8)
 
-    def calibrate(self, views: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Scale scores to probabilities (Platt) and take the highest threshold that keeps ``recall`` of the true ones."""
+    def calibrate(self, views: np.ndarray, labels: np.ndarray) -> None:
+        """Scale scores to probabilities (Platt)."""
         logits = np.concatenate([self._forward(part)[3] for part in np.array_split(views, len(views) // 256 + 1)])
         goal = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
         for _ in range(500):
             error = 1 / (1 + np.exp(-np.clip(self.slope * logits + self.offset, -35, 35))) - goal
             self.slope -= 0.05 * float((error * logits).mean())
             self.offset -= 0.05 * float(error.mean())
-        true = np.sort(self.probabilities(views[labels == 1]))
-        self.threshold = max(0.5, float(true[int((1 - recall) * len(true))]))
 
 
 def harmless_views(text: str, others: list[tuple[int, int, int]]) -> list[bytes]:
@@ -189,47 +188,67 @@ def harmless_views(text: str, others: list[tuple[int, int, int]]) -> list[bytes]
 
 
 def rule_findings(docs: DataFrame, max_docs: int = 40_000) -> DataFrame:
-    """(view binary, label int) from at most about ``max_docs`` documents, drawn by the hash of their text.
+    """(view binary, label int): all that the rules find, and harmless runs of about ``max_docs`` documents at most.
 
-    What the rules find is labelled 1, from where the secret itself begins; harmless runs are labelled 0.
-    Other candidates have no label: they may be secrets that the rules miss.
+    Findings are labelled 1 and viewed from where the secret itself begins.  Harmless runs are labelled 0;
+    their documents are drawn by the hash of the text.  Other candidates have no label: they may be secrets that the rules miss.
     """
     share = min(1.0, max_docs / max(docs.count(), 1))
-    drawn = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
 
     def findings(batches):
         for batch in batches:
             views, labels = [], []
-            for raw in values(batch.column(0)):
-                text = (raw or b"").decode("utf-8", "replace")
-                ruled = rule_spans(text) if raw and may_hold_secrets(raw) else []
-                true = [view(text, a if kind else _ASSIGN.match(text, a).start(2), b) for a, kind, b in ruled]
-                harmless = harmless_views(text, other_candidates(text, ruled))
+            for raw, chosen in zip(values(batch.column(0)), values(batch.column(1)), strict=True):
+                suspect = raw and may_hold_secrets(raw)
+                text = raw.decode("utf-8", "replace") if suspect or raw and chosen else ""
+                ruled = rule_spans(text) if suspect else []
+                true = [views_along(text, a if kind else _ASSIGN.match(text, a).start(2), b) for a, kind, b in ruled]
+                harmless = harmless_views(text, other_candidates(text, ruled)) if chosen else []
                 views += true + harmless
                 labels += [1] * len(true) + [0] * len(harmless)
             yield pa.RecordBatch.from_pydict({"view": pa.array(views, pa.binary()), "label": pa.array(labels, pa.int32())})
 
-    return drawn.select(F.col("text").cast("binary")).mapInArrow(findings, "view binary, label int")
+    found = docs.select(F.col("text").cast("binary"), drawn.alias("drawn")).mapInArrow(findings, "view binary, label int")
+    return saved(found, "secret-findings")
+
+
+def recall_threshold(findings: DataFrame, network: SecretNetwork, recall: float) -> float:
+    """The highest threshold, in steps of 2**-16, at which ``network`` keeps the share ``recall`` of all ``findings`` (view)."""
+
+    @arrow_udf("int")
+    def step(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            scores = network.scores(batch.to_pylist()) if len(batch) else np.zeros(0)
+            yield pa.array(np.floor(scores * 2**16).astype(np.int32))
+
+    steps = findings.select(step("view").alias("step")).groupBy("step").count().orderBy(F.desc("step")).toArrow()
+    kept = np.cumsum(steps["count"].to_numpy())
+    return steps["step"].to_numpy()[np.searchsorted(kept, recall * kept[-1])] / 2**16
 
 
 def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 3_000) -> SecretNetwork | None:
     """Fit the network on at most ``max_findings`` distinct findings of each label (view binary, label int).
 
-    A fifth of them, by hash, is kept for the threshold.  None if either label has under ten findings:
-    then only the rules speak.
+    A fifth of all findings, by hash, is kept out of the fit; the threshold keeps ``recall`` of the true ones there.
+    None if either label has under ten findings: then only the rules speak.
     """
-    distinct = findings.distinct().withColumn("draw", F.xxhash64("view"))
-    rows = [distinct.where(F.col("label") == k).orderBy("draw").limit(max_findings).toArrow() for k in (0, 1)]
+    drawn = findings.withColumn("draw", F.xxhash64("view"))
+    rows = [drawn.where(F.col("label") == k).distinct().orderBy("draw").limit(max_findings).toArrow() for k in (0, 1)]
     if min(table.num_rows for table in rows) < 10:
         return None
     table = pa.concat_tables(rows)
-    views = np.frombuffer(b"".join(table["view"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+    views = np.frombuffer(b"".join(view[:WIDTH] for view in table["view"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
     labels, kept = table["label"].to_numpy(), table["draw"].to_numpy() % 5 == 0
-    if not labels[kept].any():
+    true = drawn.where("label = 1")
+    if labels[kept].any():
+        true = true.where("draw % 5 = 0")
+    else:
         kept = np.ones(len(labels), bool)
     network = SecretNetwork.fresh()
     network.fit(views[~kept] if not kept.all() else views, labels[~kept] if not kept.all() else labels)
-    network.calibrate(views[kept], labels[kept], recall)
+    network.calibrate(views[kept], labels[kept])
+    network.threshold = recall_threshold(true, network, recall)
     return network
 
 

@@ -57,3 +57,18 @@ def test_labels_teach_bare_keys(spark):
     hits = spark.createDataFrame(unseen, "yes string, no string").select(
         *[F.sum(F.size(secrets.secret_spans(F.col(c), network))) for c in ("yes", "no")]).first()
     assert hits[0] >= 85 and hits[1] <= 4
+
+
+def test_threshold_keeps_the_recall_of_all_findings(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(3000):  # half of the true ones look just like the harmless ones, so their scores are low
+        low = rng.random() < 0.5
+        value = "".join(rng.choices("abcdefgh" if low else "STUVWXYZ", k=20))
+        rows.append((bytearray(secrets.view(value, 0, 20)), 1))
+    rows += [(bytearray(secrets.view("".join(rng.choices("abcdefgh", k=20)), 0, 20)), 0) for _ in range(6000)]
+    findings = spark.createDataFrame(rows, "view binary, label int")
+    network = secrets.train(findings, max_findings=2000)
+    held = [bytes(r.view) for r in findings.where("label = 1 and xxhash64(view) % 5 = 0").collect()]
+    assert network.threshold < 0.5
+    assert 0.95 <= (network.scores(held) >= network.threshold).mean() < 0.97
