@@ -50,8 +50,8 @@ def bigrams(tokens: np.ndarray) -> np.ndarray:
     return combine(np.r_[end, tokens[:-1]], tokens)
 
 
-def ngram_counts(docs: DataFrame, least_pairs: int = 2) -> DataFrame:
-    """(key, pair boolean, n) of all words and of word pairs met ``least_pairs`` times or more in ``docs`` (text)."""
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """(key, pair boolean, n) of all words and word pairs in ``docs`` (text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -64,8 +64,7 @@ def ngram_counts(docs: DataFrame, least_pairs: int = 2) -> DataFrame:
 
     partial = docs.select(F.col("text").cast("binary")).mapInArrow(count, "key long, pair boolean, n long")
     # Tasks have summed their own rows already, so keys are dealt out before Spark sums the rest.
-    summed = partial.repartition("key", "pair").groupBy("key", "pair").agg(F.sum("n").alias("n"))
-    return saved(summed.where(~F.col("pair") | (F.col("n") >= least_pairs)), "ngrams")
+    return saved(partial.repartition("key", "pair").groupBy("key", "pair").agg(F.sum("n").alias("n")), "ngrams")
 
 
 @dataclass(frozen=True)

@@ -49,3 +49,8 @@ def test_order_of_words_counts_on_unseen_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     sums = ngram_model.score_texts(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 <> 0")).agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > 0.8 * sums[1]
+
+
+def test_pairs_met_once_are_counted(texts):
+    counts = ngram_model.ngram_counts(texts(["a b c", "c a"]))
+    assert sorted((r.pair, r.n) for r in counts.collect()) == [(False, 1), (False, 2), (False, 2), (False, 2)] + [(True, 1)] * 7
