@@ -5,8 +5,8 @@ level up to its own.  A worker asks for level 1, 2, ... until the filter says no
 therefore rarely adds more than one level.  Probabilities are smoothed with a Dirichlet prior:
 P(w|v) = (c(vw) + m P(w)) / (c(v) + m).
 
-The filter is sent to every worker, so its size has a bound.  It grows with the corpus up to that;
-then the rarest n-grams stay out and their words fall back on the prior.
+The filter is sent to every worker, so its size has a bound.  It holds the most frequent pairs; those
+that don't fit, and rare words, are joined with their exact counts, so every count is used at every size.
 """
 
 from __future__ import annotations
@@ -69,9 +69,10 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Blocks of bits; all bits of a key lie in the block that the key names."""
+    """Blocks of bits; all bits of a key lie in the block that the key names.  Keys below level ``least`` were left out."""
 
     bits: np.ndarray
+    least: int = 1
 
     @staticmethod
     def places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -99,9 +100,9 @@ class LogFrequencyFilter:
             level += 1
         return found
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Mean of the counts that share a key's level."""
-        levels = self.levels(keys)
+    @staticmethod
+    def counts(levels: np.ndarray) -> np.ndarray:
+        """Mean of the counts that share each level."""
         return np.where(levels > 0, (2.0 ** (levels - 1) + 2.0**levels - 1) / 2, 0.0)
 
 
@@ -134,66 +135,93 @@ def build_filter(counts: DataFrame, most_bytes: int = 32 << 20) -> LogFrequencyF
     bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
     for row in dealt.mapInArrow(enter, "block int, bits binary").toLocalIterator():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
-    return LogFrequencyFilter(bits)
+    return LogFrequencyFilter(bits, least)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, prior: float = 2000.0, common_words: int = 200_000) -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: DataFrame, prior: float = 2000.0, common_words: int = 200_000, most_bytes: int = 32 << 20
+) -> DataFrame:
     """Every row of ``docs`` (text) with its log10 probabilities by a model learned from ``training`` (text).
 
     Adds n_tokens and n_known (those met in training), train_tokens, base_score and score in place of
     the text.  ``score`` is the bigram model's.  ``base_score`` uses words alone, with exact
-    counts: log10((c + 0.5) / (N + 0.5 (V + 1))).  The counts of ``common_words`` words are sent to the workers;
-    rarer words are joined with theirs.  Null and empty texts have one token, their end.
+    counts: log10((c + 0.5) / (N + 0.5 (V + 1))).  The counts of ``common_words`` words and a filter of pairs of
+    ``most_bytes`` are sent to the workers; other words and pairs are joined with theirs.  Null and empty texts
+    have one token, their end.
     """
     counts = ngram_counts(training)
-    words = counts.where(~F.col("pair"))
+    words, pairs = counts.where(~F.col("pair")), counts.where("pair")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     norm = total + 0.5 * (distinct + 1)
     common = words.select("key", "n").orderBy(F.desc("n"), "key").limit(common_words).toArrow().sort_by("key")
-    common_keys, common_counts = (common[c].to_numpy() for c in ("key", "n"))
-    context = docs.sparkSession.sparkContext
-    sent = context.broadcast((build_filter(counts), common_keys, np.log10(common_counts + 0.5)))
+    held = build_filter(pairs, most_bytes)
+    sent = docs.sparkSession.sparkContext.broadcast((held, *(common[c].to_numpy() for c in ("key", "n"))))
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score", "row_id")]
 
-    @arrow_udf("struct<n_tokens:bigint,score:double,common_score:double,rare:array<bigint>>")
+    @arrow_udf(
+        "struct<n_tokens:bigint,common_score:double,common_base:double,"
+        "rare:array<struct<word:bigint,pair:bigint,n_pair:double>>,open:array<struct<pair:bigint,n_word:bigint>>>"
+    )
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        (held, keys, logs), hashes = sent.value, WordHashes()
+        (held, keys, known), hashes = sent.value, WordHashes()
         for batch in batches:
-            parts = [scored(tokens, starts, held, keys, logs) for tokens, starts in token_chunks(values(batch), hashes)]
-            yield pa.concat_arrays(parts)
-
-    def scored(tokens, starts, held, keys, logs):
-        unique, place = np.unique(tokens, return_inverse=True)
-        single = held.counts(unique)[place]
-        end = held.counts(np.array([WordHashes()[END]], np.uint64))
-        before = np.r_[end, single[:-1]]
-        chance = (held.counts(bigrams(tokens)) + prior * (single + 0.5) / norm) / (before + prior)
-        at = np.searchsorted(keys, unique.view(np.int64)).clip(max=max(len(keys) - 1, 0))
-        found = keys[at] == unique.view(np.int64) if len(keys) else np.zeros(len(unique), bool)
-        exact = np.where(found, logs[at], 0.0)[place] if len(keys) else np.zeros(len(tokens))
+            yield pa.concat_arrays([scored(tokens, starts, held, keys, known) for tokens, starts in token_chunks(values(batch), hashes)])
+
+    def scored(tokens, starts, held, keys, known):
+        """Sums over the tokens whose counts are at hand, and lists of the others.
+
+        A text's words are also the words before its words, its end being first and last, so each
+        word brings its own divisor.
+        """
+        unique, place = np.unique(tokens.view(np.int64), return_inverse=True)
+        at = np.searchsorted(keys, unique).clip(max=max(len(keys) - 1, 0))
+        found = keys[at] == unique if len(keys) else np.zeros(len(unique), bool)
+        n_word = np.where(found, known[at], 0)[place] if len(keys) else np.zeros(len(tokens), np.int64)
+        both = bigrams(tokens)
+        levels = held.levels(both)
+        n_pair, missing = held.counts(levels), (levels < held.least) & (held.least > 1)
         rare = ~found[place]
-        sizes = np.diff(np.r_[starts, len(tokens)])
-        offsets = np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int32), starts))].astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(sizes), pa.array(np.add.reduceat(np.log10(chance), starts)), pa.array(np.add.reduceat(exact, starts)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[rare].view(np.int64))),
-            ],
-            names=["n_tokens", "score", "common_score", "rare"],
-        )
+        open_ = missing & ~rare
+        chance = np.where(open_, 0.0, np.log10(n_pair + prior * (n_word + 0.5) / norm)) - np.log10(n_word + prior)
+
+        def listed(chosen, **columns):
+            ends = np.cumsum(np.add.reduceat(chosen.astype(np.int32), starts))
+            rows = pa.StructArray.from_arrays([pa.array(c[chosen], mask=m) for c, m in columns.values()], names=list(columns))
+            return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), rows)
+
+        keys_of_pairs = both.view(np.int64)
+        columns = {
+            "n_tokens": pa.array(np.diff(np.r_[starts, len(tokens)])),
+            "common_score": pa.array(np.add.reduceat(np.where(rare, 0.0, chance), starts)),
+            "common_base": pa.array(np.add.reduceat(np.where(rare, 0.0, np.log10(n_word + 0.5)), starts)),
+            "rare": listed(rare, word=(tokens.view(np.int64), None), pair=(keys_of_pairs, None), n_pair=(n_pair, missing[rare])),
+            "open": listed(open_, pair=(keys_of_pairs, None), n_word=(n_word, None)),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
     rows = saved(
         docs.select(*kept, score(F.col("text").cast("binary")).alias("s"))
         .select(F.monotonically_increasing_id().alias("row_id"), *kept, "s.*"),
         "scores",
     )
-    rare = rows.select("row_id", F.explode("rare").alias("key")).groupBy("row_id", "key").count()
-    looked_up = rare.join(words.select("key", "n"), "key", "left").groupBy("row_id").agg(
-        F.sum(F.col("count") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"),
-        F.sum(F.when(F.col("n").isNull(), F.col("count")).otherwise(0)).alias("unknown"),
+    rare = rows.select("row_id", F.inline("rare")).groupBy("row_id", "word", "pair", "n_pair").agg(F.count("*").alias("times"))
+    asked = rare.join(words.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word", "left").select(
+        "row_id", "pair", "n_pair", F.coalesce("n_word", F.lit(0)).alias("n_word"), "times", F.lit(True).alias("rare")
+    )
+    if held.least > 1:
+        no_count = F.lit(None).cast("double").alias("n_pair")
+        unheld = rows.select("row_id", F.inline("open")).select("row_id", "pair", no_count, "n_word", F.lit(1).alias("times"), F.lit(False).alias("rare"))
+        left_out = pairs.where(F.col("n") < 2 ** (held.least - 1)).select(F.col("key").alias("pair"), "n")
+        asked = asked.union(unheld).join(left_out, "pair", "left").withColumn("n_pair", F.coalesce("n_pair", "n", F.lit(0.0)))
+    chance = F.log10(F.col("n_pair") + prior * (F.col("n_word") + 0.5) / norm)
+    looked_up = asked.groupBy("row_id").agg(
+        F.sum(F.col("times") * (chance - F.when(F.col("rare"), F.log10(F.col("n_word") + prior)).otherwise(0.0))).alias("asked_score"),
+        F.sum(F.when(F.col("rare"), F.col("times") * F.log10(F.col("n_word") + 0.5))).alias("rare_base"),
+        F.sum(F.when(F.col("rare") & (F.col("n_word") == 0), F.col("times"))).alias("unknown"),
     )
+    or_none = lambda name: F.coalesce(name, F.lit(0))
     return rows.join(looked_up, "row_id", "left").select(
-        *kept, "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(norm))).alias("base_score"),
-        "score",
+        *kept, "n_tokens", (F.col("n_tokens") - or_none("unknown")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("common_base") + or_none("rare_base") - F.col("n_tokens") * float(np.log10(norm))).alias("base_score"),
+        (F.col("common_score") + or_none("asked_score")).alias("score"),
     )

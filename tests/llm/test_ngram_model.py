@@ -54,3 +54,20 @@ def test_order_of_words_counts_on_unseen_texts(spark):
 def test_pairs_met_once_are_counted(texts):
     counts = ngram_model.ngram_counts(texts(["a b c", "c a"]))
     assert sorted((r.pair, r.n) for r in counts.collect()) == [(False, 1), (False, 2), (False, 2), (False, 2)] + [(True, 1)] * 7
+
+
+def test_every_pair_counts_at_every_size(texts):
+    rng = random.Random(6)
+    rows = [None, ""] + [" ".join(rng.choices([f"w{k}" for k in range(60)], k=rng.randrange(1, 60))) for _ in range(50)]
+    docs, words, pairs = texts(rows), Counter(), Counter()
+    for row in rows[:40]:
+        own = tokens(row)
+        words.update(own)
+        pairs.update(zip([b" ", *own], own))
+    norm = sum(words.values()) + 0.5 * (len(words) + 1)
+    chance = lambda v, w: math.log10((pairs[v, w] + 5 * (words[w] + 0.5) / norm) / (words[v] + 5))
+    exact = {k: sum(chance(v, w) for v, w in zip([b" ", *tokens(row)], tokens(row))) for k, row in enumerate(rows)}
+    # Joined counts are exact; those in the filter are off by less than half.
+    for most_bytes, common, off in ((0, 1000, 1e-9), (0, 3, 1e-9), (600, 10, math.log10(1.5)), (32 << 20, 10, math.log10(1.5))):
+        for r in ngram_model.score_texts(docs, docs.where("doc_id < 40"), 5.0, common, most_bytes).collect():
+            assert abs(r.score - exact[r.doc_id]) <= off * r.n_tokens, (most_bytes, common, r.doc_id)
