@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tagwarden.llm import (
     secrets,
     sentencepiece_codec,
     simhash,
+    token_files,
     toxicity,
     warc,
 )
@@ -123,3 +126,10 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is to a model learned from four fifths of them."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce(_remainder(5) == 1, F.lit(False)).alias("held_out"), "text")
     return ngram_model.score_texts(docs, docs.where(~F.col("held_out")))
+
+
+def token_ids_on_disk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of every document to token files, read these back and list what they hold."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_files.read_token_files(*token_files.write_token_files(read_table(spark, base_dir, "documents"), tokenizer))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
