@@ -33,8 +33,8 @@ from tagwarden.operators.ranking import weighted_positions
 MAGIC = b"TOKENWM1"
 PIECE_BITS = 1 << 20
 
-#: A space inside a run of white space: a text can't be cut before it.
-SPLIT_RUN = re.compile(r"\s (?!\S)")
+#: A space that no word follows.  It may belong to a run of white space, where a text can't be cut.
+LOOSE_SPACE = re.compile(r" (?!\S)")
 
 
 class TextEncoder:
@@ -52,6 +52,7 @@ class TextEncoder:
         cut = steps["pre_tokenizer"] or {}
         self.cuts = steps["normalizer"] is None and cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
         self.known: dict[str, bytes] = {}
+        self.end_ids = lru_cache(maxsize=1000)(self.ids)
         self.limit = limit
 
     def ids(self, text: str) -> bytes:
@@ -59,11 +60,17 @@ class TextEncoder:
 
     def __call__(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        if not self.cuts or SPLIT_RUN.search(text):
+        if not self.cuts or LOOSE_SPACE.search(text):
             return self.ids(text)
         known = self.known
-        for word in set(rest).difference(known):
-            known[word] = self.ids(" " + word)
+        for part in set(rest).difference(known):
+            word = part.rstrip(".,;:!?")  # never joined with the letter or digit before it
+            if word == part or not word[-1:].isalnum():
+                known[part] = self.ids(" " + part)
+                continue
+            if word not in known:
+                known[word] = self.ids(" " + word)
+            known[part] = known[word] + self.end_ids(part[len(word) :])
         ids = self.ids(first) + b"".join(map(known.__getitem__, rest))
         if len(known) > self.limit:
             known.clear()
@@ -81,7 +88,7 @@ def write_tokens(out, ids: np.ndarray, documents: pa.Table) -> None:
     planes, pieces, at = [], [], 0
     packer = zstandard.ZstdCompressor(level=1)
     for shift in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-        ones = (ids >> ids.dtype.type(shift) & 1).astype(bool)
+        ones = ids & ids.dtype.type(1 << shift) != 0
         before = 0
         for start in range(0, len(ids), PIECE_BITS):
             piece = ones[start : start + PIECE_BITS]

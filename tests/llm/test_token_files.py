@@ -53,7 +53,7 @@ def test_empty_file():
 
 TEXTS = [
     "", None, " ", "  ", "a", " a  b ", "a \n b", "a\n \nb", "Don't  stop now, it's 10 o'clock.", "x" * 50_000, "one two " * 9000,
-    "<|endoftext|> is text", "tab\t tab 　wide", "é́ 🙂 end ", "one two three", "one two three",
+    "<|endoftext|> is text", "tab\t tab 　wide", "a.b c.\nD e!? f.'s g²: (h), 3.5, i_,", "é́ 🙂 end ", "one two three", "one two three",
 ]
 
 
