@@ -1,8 +1,10 @@
 """The boosted-tree XSS detector: training, scoring, attribution and prefix scores.
 
-Inputs are the 80 lexical features and the raw text, whose tokens are hashed
-into a fixed number of binary features: every token counts, however many there
-are.  The model is an MLlib ``GBTClassifier`` inside a ``PipelineModel``; scoring
+Inputs are the 80 lexical features and the raw text: what its tokens and pairs
+of neighbouring tokens say about its class by a naive Bayes model, once all of them
+and once those that are typical of attacks, which ordinary text around an attack
+can't outvote.  The texts that the trees learn from are judged by other texts only,
+so the trees see these odds as good as they are on new texts.  The trees are an MLlib ``GBTClassifier`` inside a ``PipelineModel``; scoring
 stays in the JVM.  Only attribution and truncated-ensemble scores run Python, on
 the feature values that the trees use, with the trees shipped to the tasks; the
 tree tables are bounded by ``max_iter * (2 ** (max_depth + 1) - 1)`` nodes.
@@ -21,21 +23,26 @@ from dataclasses import asdict, dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, NaiveBayes, NaiveBayesModel
+from pyspark.ml.common import _py2java
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from ..functions.lexical import LEXICAL_NAMES, lexical_columns
+from ..tables import checkpointed
 from .evaluation import roc_auc
 from .ranking import expand_counts
 
 MODEL_TYPE = "GBTClassifier"
-MODEL_VERSION = "tagwarden-detector-2"
+MODEL_VERSION = "tagwarden-detector-3"
 TEXT_INPUT = "text"
 INPUT_NAMES: list[str] = LEXICAL_NAMES + [TEXT_INPUT]
 
@@ -43,9 +50,15 @@ INPUT_NAMES: list[str] = LEXICAL_NAMES + [TEXT_INPUT]
 # word characters nor white space (markup and punctuation).
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\t-\r\x1c-\x1f\x85\p{Z}]"
 
+# Trees that are added before the hold-out AUC is looked at again.
+TREES_AT_ONCE = 10
+
 MODEL_TEXT = "_model_text"
 TOKENS = "_tokens"
-TOKEN_VECTOR = "_text_tokens"
+PAIRS = "_token_pairs"
+TERMS = "_terms"
+TERM_VECTOR = "_term_vector"
+TEXT_ODDS = ["_text_odds", "_attack_odds"]
 FEATURES = "_features"
 RAW = "_raw"
 PROB = "_prob"
@@ -57,6 +70,8 @@ class DetectorSettings:
     """Booster settings: logistic loss, depth 6, rate 0.05, subsample 0.8, seed 42, at most 100 trees.
 
     Trees after the best hold-out AUC are dropped; the search for it ends after ``patience`` trees without a better one.
+    The text model knows at most ``max_terms`` tokens and pairs, the most frequent ones; they fit into every worker.
+    Terms are typical of attacks from log-odds of ``attack_odds`` on.
     """
 
     max_iter: int = 100
@@ -66,7 +81,9 @@ class DetectorSettings:
     seed: int = 42
     patience: int = 50
     max_bins: int = 32
-    token_slots: int = 512
+    max_terms: int = 1 << 20
+    attack_odds: float = 2.0
+    text_folds: int = 5
 
 
 @dataclass
@@ -109,13 +126,59 @@ def model_input(df: DataFrame, text_col: str = "text") -> DataFrame:
     return with_text.select("*", *lexical_columns(MODEL_TEXT))
 
 
-def token_stages(settings: DetectorSettings) -> list:
+def term_stages(settings: DetectorSettings) -> list:
+    """From the text to the tokens and pairs of neighbouring tokens in it, each counted once."""
     return [
         RegexTokenizer(inputCol=MODEL_TEXT, outputCol=TOKENS, pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-        HashingTF(inputCol=TOKENS, outputCol=TOKEN_VECTOR, binary=True, numFeatures=settings.token_slots),
+        NGram(inputCol=TOKENS, outputCol=PAIRS, n=2),
+        SQLTransformer(statement=f"SELECT *, concat({TOKENS}, {PAIRS}) AS {TERMS} FROM __THIS__"),
+        CountVectorizer(inputCol=TERMS, outputCol=TERM_VECTOR, binary=True, vocabSize=settings.max_terms),
     ]
 
 
+def _text_judges(terms: DataFrame, settings: DetectorSettings, weight_col: str, suffix: str = "") -> list[NaiveBayesModel]:
+    """Models for the class odds of a text by all its terms, and by those typical of attacks."""
+    columns = [{"predictionCol": f"_class{name}{suffix}", "rawPredictionCol": f"_raw{name}{suffix}", "probabilityCol": name + suffix} for name in TEXT_ODDS]
+    whole = NaiveBayes(featuresCol=TERM_VECTOR, labelCol="_label", weightCol=weight_col, **columns[0]).fit(terms)
+    theta = whole.theta.toArray()
+    theta = np.where(theta[-1] - theta[0] >= settings.attack_odds, theta, 0.0)
+    matrix = DenseMatrix(*theta.shape, theta.ravel(order="F"))
+    spark = terms.sparkSession
+    pi, theta, none = (_py2java(spark.sparkContext, x) for x in (DenseVector(np.zeros(len(theta))), matrix, DenseMatrix(0, 0, [])))
+    attack = spark._jvm.org.apache.spark.ml.classification.NaiveBayesModel(f"{whole.uid}_attack", pi, theta, none)
+    attack = NaiveBayesModel(attack)
+    return [whole, attack._set(featuresCol=TERM_VECTOR, **columns[1])]
+
+
+def prepare_features(
+    rows: DataFrame, settings: DetectorSettings, validation_col: str, weight_col: str
+) -> tuple[PipelineModel, DataFrame]:
+    """The stages from text to feature vector, and the vectors of ``rows`` with label, weight and side.
+
+    The stages learn from the training rows.  For the odds of a training row they learn from the other
+    folds' rows; equal texts share a fold, so no label reaches the odds of its own text.
+    """
+    training = ~F.col(validation_col)
+    terms = Pipeline(stages=term_stages(settings)).fit(rows.where(training))
+    fold = F.when(training, F.pmod(F.xxhash64(MODEL_TEXT), F.lit(settings.text_folds)))
+    found = terms.transform(rows).drop(TOKENS, PAIRS, TERMS).withColumn("_fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
+    judges = _text_judges(found.where(training), settings, weight_col)
+    judged = PipelineModel(stages=judges).transform(found)
+    odds = {name: F.col(name) for name in TEXT_ODDS}
+    for k in range(settings.text_folds):
+        others = _text_judges(found.where(training & (F.col("_fold") != k)), settings, weight_col, str(k))
+        judged = PipelineModel(stages=others).transform(judged)
+        for name in TEXT_ODDS:
+            # Where the other folds lack a class, their models know nothing about the text.
+            own = F.col(f"{name}{k}") if others[0].numClasses == 2 else array_to_vector(F.array(F.lit(0.5), F.lit(0.5)))
+            odds[name] = F.when(F.col("_fold") == k, own).otherwise(odds[name])
+    assembler = VectorAssembler(inputCols=LEXICAL_NAMES + TEXT_ODDS, outputCol=FEATURES)
+    judged = judged.select("_label", weight_col, validation_col, *LEXICAL_NAMES, *[column.alias(name) for name, column in odds.items()])
+    features = checkpointed(assembler.transform(judged).select(FEATURES, "_label", weight_col, validation_col))
+    found.unpersist()
+    return PipelineModel(stages=[*terms.stages, *judges, assembler]), features
+
+
 def fit_detector(
     rows: DataFrame,
     settings: DetectorSettings,
@@ -128,34 +191,44 @@ def fit_detector(
 
     ``rows`` holds distinct samples with ``weight_col`` copies each and the
     model input of :func:`model_input`; a weight counts a row that many times.
-    All fitted trees are written below ``path``.
+    No tree is added once ``patience`` of them brought no better AUC.  As MLlib's
+    booster can't watch the AUC, it fits only the trees that are needed in any
+    case; further ones are added singly.  All fitted trees are written below ``path``.
     """
-    assembler = VectorAssembler(inputCols=LEXICAL_NAMES + [TOKEN_VECTOR], outputCol=FEATURES)
-    prepare = PipelineModel(stages=[*token_stages(settings), assembler])
-    assembled = prepare.transform(rows).withColumn("_label", F.col(label_col).cast("double"))
+    labelled = rows.withColumn("_label", F.col(label_col).cast("double"))
+    text_stages, features = prepare_features(labelled, settings, validation_col, weight_col)
+    training, holdout = features.where(~F.col(validation_col)), features.where(validation_col)
+    first = min(settings.max_iter, settings.patience + TREES_AT_ONCE)
     booster = GBTClassifier(
         featuresCol=FEATURES,
         labelCol="_label",
         weightCol=weight_col,
         lossType="logistic",
-        maxIter=settings.max_iter,
+        maxIter=first,
         maxDepth=settings.max_depth,
         stepSize=settings.step_size,
         subsamplingRate=settings.subsampling_rate,
         seed=settings.seed,
         maxBins=settings.max_bins,
         predictionCol=PRED,
-    )
-    columns = [FEATURES, "_label", weight_col]
-    fitted = booster.setRawPredictionCol(RAW).setProbabilityCol(PROB).fit(assembled.where(~F.col(validation_col)).select(columns))
-    fitted.write().overwrite().save(f"{path}/all_trees")
-    trees = read_tree_tables(rows.sparkSession, f"{path}/all_trees", fitted)
-    holdout = assembled.where(validation_col).select(columns)
-    counts = list(range(1, fitted.getNumTrees + 1))
-    scored = prefix_probabilities(trees, holdout, ["_label", weight_col], counts)
-    aucs = {r.trees: r.auc for r in roc_auc(scored, "_label", weight_col=weight_col, by=("trees",)).collect()}
-    kept = best_tree_count([aucs.get(k) for k in counts], settings.patience)
-    return PipelineModel(stages=[*prepare.stages, first_trees(fitted, kept)])
+    ).setRawPredictionCol(RAW).setProbabilityCol(PROB).fit(training)
+    aucs = prefix_aucs(booster, holdout, weight_col, range(1, first + 1), path)
+    while len(aucs) < settings.max_iter and None not in aucs and len(aucs) - best_tree_count(aucs, len(aucs)) < settings.patience:
+        more = min(TREES_AT_ONCE, settings.max_iter - len(aucs))
+        for _ in range(more):
+            booster = with_next_tree(booster, training, settings, weight_col)
+        aucs += prefix_aucs(booster, holdout, weight_col, range(len(aucs) + 1, len(aucs) + more + 1), path)
+    kept = best_tree_count(aucs, settings.patience)
+    return PipelineModel(stages=[*text_stages.stages, with_trees(booster, booster.trees[:kept], booster.treeWeights[:kept])])
+
+
+def prefix_aucs(booster: GBTClassificationModel, holdout: DataFrame, weight_col: str, counts: range, path: str) -> list[float | None]:
+    """AUC on ``holdout`` of the booster's first trees, for each number of trees; its trees are written below ``path``."""
+    booster.write().overwrite().save(f"{path}/all_trees")
+    trees = read_tree_tables(holdout.sparkSession, f"{path}/all_trees", booster)
+    scored = prefix_probabilities(trees, holdout, ["_label", weight_col], list(counts))
+    found = {r.trees: r.auc for r in roc_auc(scored, "_label", weight_col=weight_col, by=("trees",)).collect()}
+    return [found.get(k) for k in counts]
 
 
 def best_tree_count(aucs: list[float | None], patience: int) -> int:
@@ -171,25 +244,35 @@ def best_tree_count(aucs: list[float | None], patience: int) -> int:
     return best + 1
 
 
-def first_trees(booster: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model made of a booster's first ``count`` trees."""
+def with_next_tree(booster: GBTClassificationModel, rows: DataFrame, settings: DetectorSettings, weight_col: str) -> GBTClassificationModel:
+    """The booster with one more tree, fitted to what its log loss still lacks on ``rows``."""
+    sign, margin = 2 * F.col("_label") - 1, vector_to_array(F.col(RAW))[1]
+    lacking = booster.transform(rows).select(FEATURES, weight_col, (4 * sign / (1 + F.exp(2 * sign * margin))).alias("_lacking"))
+    forest = RandomForestRegressor(
+        featuresCol=FEATURES, labelCol="_lacking", weightCol=weight_col, numTrees=1, bootstrap=False, featureSubsetStrategy="all",
+        subsamplingRate=settings.subsampling_rate, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed + booster.getNumTrees,
+    ).fit(lacking)
+    return with_trees(booster, [*booster.trees, *forest.trees], [*booster.treeWeights, settings.step_size])
+
+
+def with_trees(booster: GBTClassificationModel, trees: list, weights: list[float]) -> GBTClassificationModel:
+    """A model like ``booster`` made of other regression trees."""
     gateway, whole = SparkSession.active().sparkContext._gateway, booster._java_obj
     classes = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(classes.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    for k, tree in enumerate(booster.trees[:count]):
-        trees[k], weights[k] = tree._java_obj, float(booster.treeWeights[k])
-    short = classes.classification.GBTClassificationModel(whole.uid(), trees, weights, whole.numFeatures(), whole.numClasses())
-    return booster._copyValues(GBTClassificationModel(short))
+    members = gateway.new_array(classes.regression.DecisionTreeRegressionModel, len(trees))
+    shares = gateway.new_array(gateway.jvm.double, len(trees))
+    for k, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        members[k], shares[k] = tree._java_obj, float(weight)
+    made = classes.classification.GBTClassificationModel(whole.uid(), members, shares, whole.numFeatures(), whole.numClasses())
+    return booster._copyValues(GBTClassificationModel(made))
 
 
-def token_dictionary(rows: DataFrame, settings: DetectorSettings) -> DataFrame:
-    """(token, slot, texts) of every token in the model input ``rows``: its feature, and how many rows hold it."""
-    tokenizer, hashing = token_stages(settings)
-    found = tokenizer.transform(rows.select(MODEL_TEXT)).select(F.explode(F.array_distinct(TOKENS)).alias("token"))
-    counted = found.groupBy("token").agg(F.count("*").alias("texts")).withColumn(TOKENS, F.array("token"))
-    slot = F.array_position(vector_to_array(F.col(TOKEN_VECTOR)), 1.0) - 1
-    return hashing.transform(counted).select("token", slot.cast("int").alias("slot"), "texts")
+def term_dictionary(model: PipelineModel) -> DataFrame:
+    """(term, term_id, log_odds) of the tokens and pairs that a fitted pipeline knows; above 0 speaks for an attack."""
+    (known,) = [stage for stage in model.stages if isinstance(stage, CountVectorizerModel)]
+    theta = next(stage for stage in model.stages if isinstance(stage, NaiveBayesModel)).theta.toArray()
+    table = pd.DataFrame({"term": known.vocabulary, "term_id": range(len(known.vocabulary)), "log_odds": theta[-1] - theta[0]})
+    return SparkSession.active().createDataFrame(table, "term string, term_id int, log_odds double")
 
 
 def save_detector(
@@ -279,11 +362,11 @@ def score_frame(detector: Detector, df: DataFrame, text_col: str = "text") -> Da
     Null text gets a null probability and class; the empty text is scored.
     """
     prepared = model_input(df, text_col)
-    out = detector.model.transform(prepared)
+    out = detector.model.transform(prepared).select(*prepared.columns, FEATURES, PROB, PRED)
     has_text = F.col(text_col).isNotNull()
     return out.withColumn("probability", F.when(has_text, vector_to_array(F.col(PROB))[1])).withColumn(
         "prediction", F.when(has_text, F.col(PRED).cast("int"))
-    ).drop(TOKENS, TOKEN_VECTOR, RAW, PROB, PRED)
+    ).drop(PROB, PRED)
 
 
 def expand_rows(df: DataFrame, count_col: str = "rows") -> DataFrame:

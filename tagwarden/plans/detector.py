@@ -11,6 +11,7 @@ import json
 import threading
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,25 +52,21 @@ def categorical_names(features: DataFrame) -> list[str]:
     return [r.feature for r in detect_binary_features(features).where("is_binary").collect()]
 
 
-# Distinct training rows per partition that keep the booster's per-level
-# statistics exchange small relative to the work of each task.
-ROWS_PER_FIT_PARTITION = 2_000
-
-
 def fit_input(rows: DataFrame) -> DataFrame:
-    """The training rows in as many partitions as their number warrants, dealt out by their id.
+    """The training rows in as many partitions as their number warrants, dealt out by their id and text.
 
     The booster exchanges split statistics once per tree level and partition,
     so a small table fitted over many partitions spends its time exchanging.
     It also samples rows by partition: the number must not depend on the cluster.
     """
-    return rows.repartition(max(1, rows.count() // ROWS_PER_FIT_PARTITION), "id")
+    count = rows.count()
+    return rows.repartition(max(1, min(count // 2_000, 64), count // 100_000), "id", "text")
 
 
 def fit_and_save(
     spark: SparkSession, labelled: DataFrame, path: str, settings: det.DetectorSettings | None = None
 ) -> det.Detector:
-    """Fit on labelled texts (id, text, label) and write model, token dictionary and hold-out report below ``path``."""
+    """Fit on labelled texts (id, text, label) and write model, term dictionary and hold-out report below ``path``."""
     settings = settings or det.DetectorSettings()
     rows = det.model_input(split_counts(labelled, settings.seed, 0.2)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -77,7 +74,7 @@ def fit_and_save(
         categorical = categorical_names(rows)
         meta = det.save_detector(model, path, categorical, settings)
         detector = det.attach_trees(spark, model, meta, path)
-        det.token_dictionary(rows.where(~F.col("is_validation")), settings).write.mode("overwrite").parquet(f"{path}/tokens")
+        det.term_dictionary(model).write.mode("overwrite").parquet(f"{path}/terms")
         holdout = det.score_frame(detector, rows.where("is_validation")).select("label", "probability", "rows")
         holdout = holdout.persist(StorageLevel.MEMORY_AND_DISK)
         counts = evaluation.confusion_counts(holdout, SERVICE_THRESHOLD, weight_col="rows").collect()[0]
@@ -323,19 +320,26 @@ def cross_validate_detector(spark: SparkSession, base_dir: str, folds: int = 5,
 
 
 def text_token_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per text with a label: its tokens that the training side has too, and the features they are hashed to."""
+    """Per text with a label: the tokens and pairs of tokens that the detector knows from its training side.
+
+    ``log_odds`` tells for each of them how much it speaks for an attack; ``text_odds`` adds them up and
+    ``attack_odds`` those that are typical of attacks, as the detector does for a new text.
+    """
     detector = ensure_detector(spark, base_dir)
+    least = det.DetectorSettings(**json.loads(detector.meta["settings"])).attack_odds
     src = labeled_samples(read_table(spark, base_dir, "training_texts", spread=True)).select("id", "text")
-    prepared = src.withColumn(det.MODEL_TEXT, F.coalesce("text", F.lit("")))
-    tokens = detector.model.stages[0].transform(prepared)
-    rows = checkpointed(tokens.select(F.monotonically_increasing_id().alias("row"), "id", det.TOKENS))
-    found = (
-        rows.select("row", F.explode(F.array_distinct(det.TOKENS)).alias("token"))
-        .join(spark.read.parquet(f"{detector.path}/tokens"), "token")
-        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("slot", "token"))).alias("found"))
+    found = PipelineModel(stages=detector.model.stages[:3]).transform(src.withColumnRenamed("text", det.MODEL_TEXT))
+    rows = checkpointed(found.select(F.monotonically_increasing_id().alias("row"), "id", F.size(det.TOKENS).alias("raw_tokens"), det.TERMS))
+    known = (
+        rows.select("row", F.explode(F.array_distinct(det.TERMS)).alias("term"))
+        .join(spark.read.parquet(f"{detector.path}/terms"), "term")
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("term_id", "term", "log_odds"))).alias("found"))
     )
-    none = F.array().cast("array<struct<slot:int,token:string>>")
-    known = rows.join(found, "row", "left").withColumn("found", F.coalesce("found", none))
-    return known.select(
-        "id", F.col("found.token").alias("tokens"), F.col("found.slot").alias("token_ids"), F.size(det.TOKENS).alias("raw_tokens")
+    none = F.array().cast("array<struct<term_id:int,term:string,log_odds:double>>")
+    described = rows.join(known, "row", "left").withColumn("found", F.coalesce("found", none))
+    total = lambda odds: F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
+    return described.select(
+        "id", F.col("found.term").alias("tokens"), F.col("found.term_id").alias("token_ids"), F.col("found.log_odds").alias("log_odds"),
+        total(F.col("found.log_odds")).alias("text_odds"),
+        total(F.filter("found.log_odds", lambda odds: odds >= least)).alias("attack_odds"), "raw_tokens",
     )

@@ -76,7 +76,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Raised when saved models, tables or stream state of earlier code can no longer be read.
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 
 
 def output_dir(spark: SparkSession, base_dir: str, job: str) -> str:

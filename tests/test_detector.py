@@ -87,16 +87,32 @@ def test_trees_are_kept_up_to_the_best_auc():
     assert det.best_tree_count([None, None], 50) == 2
 
 
-def test_a_token_seen_once_has_a_feature(spark):
-    texts = [("say hello hello",), ("say onlyhere",), ("",)]
-    rows = spark.createDataFrame(texts, f"{det.MODEL_TEXT} string")
-    settings = det.DetectorSettings()
-    found = {r.token: (r.slot, r.texts) for r in det.token_dictionary(rows, settings).collect()}
-    assert {token: n for token, (_, n) in found.items()} == {"say": 2, "hello": 1, "onlyhere": 1}
-    tokenizer, hashing = det.token_stages(settings)
-    vectors = {r[0]: r[1] for r in hashing.transform(tokenizer.transform(rows)).select(det.MODEL_TEXT, det.TOKEN_VECTOR).collect()}
-    assert set(vectors["say onlyhere"].indices) == {found["say"][0], found["onlyhere"][0]}
-    assert vectors[""].size == settings.token_slots and not len(vectors[""].indices)
+# Short texts made up for the tests: "bad" stands in attacks only.
+TEXTS = [("bad word", 1), ("bad luck", 1), ("bad day", 1), ("good word", 0), ("good luck", 0), ("good day onlyhere", 0), ("", 0), ("bad word", 1)]
+
+
+def odds_of(spark, texts, held_out=()):
+    """Class odds that the trees see for each text, and the fitted stages."""
+    rows = spark.createDataFrame([(t, float(y), 1, k in held_out) for k, (t, y) in enumerate(texts)], f"{det.MODEL_TEXT} string, _label double, rows int, held boolean")
+    for k, name in enumerate(det.LEXICAL_NAMES):  # the first feature tells the rows apart
+        rows = rows.withColumn(name, F.monotonically_increasing_id() if k == 0 else F.lit(0))
+    stages, features = det.prepare_features(rows.coalesce(1), det.DetectorSettings(attack_odds=0.5), "held", "rows")
+    found = sorted((r[det.FEATURES].toArray() for r in features.collect()), key=lambda x: x[0])
+    return [x[len(det.LEXICAL_NAMES):].round(12).tolist() for x in found], stages
+
+
+def test_every_token_and_pair_has_odds_of_its_own(spark):
+    _, stages = odds_of(spark, TEXTS, held_out={1})
+    found = {r.term: r.log_odds for r in det.term_dictionary(stages).collect()}
+    assert set(found) == {"bad", "good", "word", "day", "luck", "onlyhere", "bad word", "bad day", "good word", "good luck", "good day", "day onlyhere"}
+    assert found["bad"] > found["bad word"] > 0 > found["onlyhere"] > found["good"]
+
+
+def test_no_text_sees_its_own_label(spark):
+    for changed in (0, 5, 6):
+        other = [(t, 1 - y if t == TEXTS[changed][0] else y) for t, y in TEXTS]
+        before, after = odds_of(spark, TEXTS)[0], odds_of(spark, other)[0]
+        assert before[changed] == after[changed] and before != after
 
 
 @pytest.fixture(scope="module")
@@ -185,11 +201,38 @@ def test_evaluation_laws(spark, sf001, detector, summary):
 
 
 def test_token_dictionary_from_training_rows_only(spark, sf001, detector):
+    from pyspark.ml.functions import vector_to_array
+
     from tagwarden.plans import detector as plans
 
     rows = plans.training_rows(spark, sf001).where("NOT is_validation").select(det.MODEL_TEXT)
-    tokens = detector.model.stages[0].transform(rows).select(F.explode(det.TOKENS).alias("t")).distinct()
-    learned = {r.t for r in tokens.collect()}
+    found = rows
+    for stage in detector.model.stages[:3]:
+        found = stage.transform(found)
+    learned = {r.t for r in found.select(F.explode(det.TERMS).alias("t")).distinct().collect()}
     feats = plans.text_token_features(spark, sf001).collect()
     assert len(feats) > 0 and {t for r in feats for t in r.tokens} == learned
-    assert all(len(r.tokens) == len(r.token_ids) <= r.raw_tokens for r in feats)
+    assert all(len(r.tokens) == len(r.token_ids) == len(r.log_odds) <= 2 * r.raw_tokens for r in feats)
+    src = plans._labelled(spark, sf001).select("id", "text").dropDuplicates(["id"])
+    values = det.score_frame(detector, src).select("id", vector_to_array(det.FEATURES)[83].alias("attack")).collect()
+    attack = {r.id: r.attack_odds for r in feats}
+    assert all(math.isclose(r.attack, 1 / (1 + math.exp(-attack[r.id])), rel_tol=1e-9) for r in values)
+
+
+def test_more_trees_only_while_the_auc_rises(spark, tmp_path, monkeypatch):
+    from tagwarden.plans import detector as plans
+
+    texts = [(k, f"{'bad' if k % 2 else 'good'} word{k % 7} {'bad' * (k % 5 == 0)}", k % 2 if k % 11 else 0) for k in range(300)]
+    labelled = spark.createDataFrame(texts, "id long, text string, label int")
+    watched, fitted = [], det.prefix_aucs
+
+    def rising(booster, holdout, weight_col, counts, path):
+        assert all(a is not None for a in fitted(booster, holdout, weight_col, counts, path))
+        watched.extend(counts)
+        return [min(k, 14) / 100 for k in counts]
+
+    monkeypatch.setattr(det, "prefix_aucs", rising)
+    settings = det.DetectorSettings(max_iter=40, patience=3, max_depth=2)
+    detector = plans.fit_and_save(spark, labelled, str(tmp_path), settings)
+    assert watched == list(range(1, 24)) and detector.gbt.getNumTrees == 14
+    assert list(detector.gbt.treeWeights) == [1.0] + [0.05] * 13

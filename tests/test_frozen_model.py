@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.ml.classification import NaiveBayesModel
+
 from tagwarden.functions.lexical import LEXICAL_NAMES, duckdb_lexical_sql
 from tagwarden.operators import detector as det
 from tagwarden.plans import detector as plans
@@ -21,24 +23,29 @@ def tree_sql(trees: det.TreeTables, t: int, slot_sql) -> str:
     return node(0)
 
 
-def frozen_sql(detector: det.Detector, hashed: dict[int, list[str]]) -> str:
-    """``hashed`` has the tokens of each token feature."""
-    pattern = det.TOKEN_PATTERN
+def frozen_sql(detector: det.Detector, terms: str) -> str:
+    """``terms`` is a Parquet folder with the log-odds of the terms that the text model knows."""
+    judge = next(stage for stage in detector.model.stages if isinstance(stage, NaiveBayesModel))
+    prior, least = float(judge.pi[1] - judge.pi[0]), det.DetectorSettings().attack_odds
 
     def slot(i: int) -> str:
         if i < len(LEXICAL_NAMES):
             return LEXICAL_NAMES[i]
-        tokens = ", ".join("'" + token.replace("'", "''") + "'" for token in hashed.get(i - len(LEXICAL_NAMES), []))
-        return f"(CASE WHEN list_has_any(toks, [{tokens}]::VARCHAR[]) THEN 1.0 ELSE 0.0 END)"
+        total, sign = [("every", ""), ("every", "-"), ("typical", ""), ("typical", "-")][i - len(LEXICAL_NAMES)]
+        return f"1 / (1 + exp({sign}{total}))"
 
     margin = " + ".join(
         f"{w!r} * ({tree_sql(detector.trees, t, slot)})" for t, w in enumerate(detector.trees.weights)
     )
     return f"""
-    WITH s AS (SELECT id, text, {duckdb_lexical_sql('text')},
-                      regexp_extract_all(lower(text), '{pattern}') AS toks
-               FROM ({SQL_LABELED_SAMPLES}))
-    SELECT id, text, 1 / (1 + exp(-2 * ({margin}))) AS probability FROM s
+    WITH s AS (SELECT row_number() OVER () AS r, id, text, {duckdb_lexical_sql('text')},
+                      regexp_extract_all(lower(text), '{det.TOKEN_PATTERN}') AS toks
+               FROM ({SQL_LABELED_SAMPLES})),
+    held AS (SELECT DISTINCT r, unnest(toks || list_transform(toks[2:], lambda t, k: toks[k] || ' ' || t)) AS term FROM s),
+    odds AS (SELECT r, sum(log_odds) AS every, sum(log_odds) FILTER (log_odds >= {least}) AS typical
+             FROM held JOIN read_parquet('{terms}/*.parquet') USING (term) GROUP BY r),
+    x AS (SELECT s.*, coalesce(every, 0) + {prior!r} AS every, coalesce(typical, 0) AS typical FROM s LEFT JOIN odds USING (r))
+    SELECT id, text, 1 / (1 + exp(-2 * ({margin}))) AS probability FROM x
     """
 
 
@@ -46,10 +53,7 @@ def test_frozen_model_scores_match(spark, sf001):
     detector = plans.ensure_detector(spark, sf001)
     src = plans._labelled(spark, sf001).select("id", "text")
     got = sorted((r.id, r.text, r.probability) for r in det.score_frame(detector, src).select("id", "text", "probability").collect())
-    hashed: dict[int, list[str]] = {}
-    for r in det.token_dictionary(det.model_input(src), det.DetectorSettings()).collect():
-        hashed.setdefault(r.slot, []).append(r.token)
-    _, want_rows = duck_rows(frozen_sql(detector, hashed), sf001)
+    _, want_rows = duck_rows(frozen_sql(detector, f"{detector.path}/terms".removeprefix("file:")), sf001)
     labelled_ids = {(r.id, r.text) for r in src.collect()}
     want = sorted((i, t, p) for i, t, p in want_rows if (i, t) in labelled_ids)
     assert len(got) == len(want) > 0

@@ -50,7 +50,8 @@ def test_clients_with_attacks_in_urls(spark, sf001, model):
     for r in det.score_frame(model, log, "url").select("client", "started_at", "probability").collect():
         expected.setdefault(r.client or "Unknown", []).append((r.probability, r.started_at))
     found = {r.client: r[1:] for r in reports.url_attacks_by_client(spark, sf001).collect()}
-    assert found
+    attacks = [r.probability for r in det.score_frame(model, log.where("url LIKE '%\\%3Cscript%'"), "url").collect()]
+    assert found and len(attacks) > 20 and sum(p >= 0.35 for p in attacks) >= 0.9 * len(attacks)
     for client, sent in expected.items():
         times = [at for p, at in sent if p >= 0.35]
         assert found.pop(client, None) == ((len(sent), len(times), min(times), max(times), max(sent)[0]) if times else None)
