@@ -94,3 +94,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(conf).exists(target)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, written as Spark writes the paths of files that it reads."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(conf).makeQualified(target).toString()
