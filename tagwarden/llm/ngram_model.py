@@ -1,30 +1,32 @@
-"""A bigram language model whose counts live in a log-frequency Bloom filter.
+"""A bigram language model whose pair counts live in a log-frequency Bloom filter.
 
-Counts are quantised to powers of two, and an n-gram of level q is entered q times, once for each
-level up to its own.  A worker asks for level 1, 2, ... until the filter says no; a false yes
+Counts are quantised to powers of two, and a pair of level q is entered q times, once for each
+level up to its own.  A lookup asks for level 1, 2, ... until the filter says no; a false yes
 therefore rarely adds more than one level.  Probabilities are smoothed with a Dirichlet prior:
 P(w|v) = (c(vw) + m P(w)) / (c(v) + m).
 
-The filter is sent to every worker, so its size has a bound.  It holds the most frequent pairs; those
-that don't fit, and rare words, are joined with their exact counts, so every count is used at every size.
+The filter grows with the corpus, so it is cut into blocks by key, each made and asked by one task.
+Texts are read in chunks: a chunk sends every block its different keys, packed and with their
+counts, and gets their levels back in the same order.  One message thus brings counts and questions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from tagwarden.llm.store import saved
 from tagwarden.llm.text import WordHashes, combine, space_words, values
 
 END = b" "  # no word can be a space
-BLOCK_BITS = 1 << 23
+#: Pairs are told apart by the upper bits of their hashes; the filter errs far more often than these meet.
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 PROBES = 4
 BITS_PER_ENTRY = 8
 _STEP, _TURN = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
@@ -50,52 +52,44 @@ def bigrams(tokens: np.ndarray) -> np.ndarray:
     return combine(np.r_[end, tokens[:-1]], tokens)
 
 
-def ngram_counts(docs: DataFrame) -> DataFrame:
-    """(key, pair boolean, n) of all words and word pairs in ``docs`` (text)."""
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers as compressed bytes, the lowest byte of all numbers first."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for tokens, _ in token_chunks(values(batch.column(0)), hashes, 3_000_000):
-                for pair, keys in ((False, tokens), (True, bigrams(tokens))):
-                    found, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(np.full(len(n), pair)), pa.array(n)], ["key", "pair", "n"])
 
-    partial = docs.select(F.col("text").cast("binary")).mapInArrow(count, "key long, pair boolean, n long")
-    # Tasks have summed their own rows already, so keys are dealt out before Spark sums the rest.
-    return saved(partial.repartition("key", "pair").groupBy("key", "pair").agg(F.sum("n").alias("n")), "ngrams")
+def unpacked(data: bytes) -> np.ndarray:
+    found = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(found.reshape(8, len(found) // 8).T).view("<u8").ravel()
 
 
-@dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Blocks of bits; all bits of a key lie in the block that the key names.  Keys below level ``least`` were left out."""
-
-    bits: np.ndarray
-    least: int = 1
-
-    @staticmethod
-    def places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        """Places, within its block, of the bits that enter each key at a level."""
+    """A Bloom filter of keys (unsigned 64-bit) with the magnitudes of their counts."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        levels = np.frexp(counts.astype(float))[1]
+        size = max(int(levels.sum()) * BITS_PER_ENTRY, 64)
+        self.bits = np.zeros(1 << (size - 1).bit_length(), bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for place in self.places(keys[levels >= level], level):
+                self.bits[place] = True
+
+    def places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        """Places of the bits that enter each key at a level."""
         mixed = (keys + np.array([level], np.uint64) * _TURN) * _STEP
         mixed = (mixed ^ (mixed >> np.uint64(32))) * _STEP
         first, step = mixed >> np.uint64(32), mixed | np.uint64(1)
         for k in range(PROBES):
-            yield ((first + np.uint64(k) * step) & np.uint64(BLOCK_BITS - 1)).astype(np.int64)
+            yield ((first + np.uint64(k) * step) & np.uint64(len(self.bits) - 1)).astype(np.int64)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key; 0 if it is not held."""
-        found = np.zeros(len(keys), np.int64)
+        found = np.zeros(len(keys), np.uint8)
         alive, level = np.arange(len(keys)), 1
-        base = (keys >> np.uint64(40)).astype(np.int64) % len(self.bits) * (BLOCK_BITS // 8)
-        flat = self.bits.reshape(-1)
         while len(alive) and level < 64:
-            left = alive
-            asked, start, held = keys[left], base[left], None
-            for place in self.places(asked, level):
-                yes = flat[start + (place >> 3)] >> (place & 7).astype(np.uint8) & 1
-                held = yes if held is None else held & yes
-            alive = left[held.astype(bool)]
+            held = np.ones(len(alive), bool)
+            for place in self.places(keys[alive], level):
+                held &= self.bits[place]
+            alive = alive[held]
             found[alive] = level
             level += 1
         return found
@@ -103,125 +97,125 @@ class LogFrequencyFilter:
     @staticmethod
     def counts(levels: np.ndarray) -> np.ndarray:
         """Mean of the counts that share each level."""
-        return np.where(levels > 0, (2.0 ** (levels - 1) + 2.0**levels - 1) / 2, 0.0)
-
-
-def build_filter(counts: DataFrame, most_bytes: int = 32 << 20) -> LogFrequencyFilter:
-    """Enter all of ``counts``, or the most frequent ones that fit ``most_bytes`` at BITS_PER_ENTRY."""
-    levels = counts.select("key", (F.floor(F.log2("n") + 1e-9) + 1).cast("int").alias("level"))
-    entries, least = 0, 1
-    for row in levels.groupBy("level").count().orderBy(F.desc("level")).collect():
-        if (entries + row["level"] * row["count"]) * BITS_PER_ENTRY > most_bytes * 8:
-            least = row["level"] + 1
-            break
-        entries += row["level"] * row["count"]
-    blocks = max(1, -(-entries * BITS_PER_ENTRY // BLOCK_BITS))
-
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[int, np.ndarray] = {}
+        return np.where(levels > 0, (2.0 ** (levels - 1.0) + 2.0**levels - 1) / 2, 0.0)
+
+
+CHUNKS = "chunk long, tokens long, rows binary, learn binary, starts binary, words binary, places binary"
+
+
+def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
+    """Rows of ``docs`` (text, learn and others) by the chunk: their words as places in the sorted different word hashes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
         for batch in batches:
-            own, keys, top = (column.to_numpy() for column in batch.columns)
-            for block in np.unique(own):
-                table = tables.setdefault(int(block), np.zeros(BLOCK_BITS, bool))
-                here, high = keys[own == block].view(np.uint64), top[own == block]
-                for level in range(1, int(high.max()) + 1):
-                    for place in LogFrequencyFilter.places(here[high >= level], level):
-                        table[place] = True
-        for block, table in tables.items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": [np.packbits(table, bitorder="little").tobytes()]})
-
-    block = F.pmod(F.shiftrightunsigned("key", 40), F.lit(blocks)).cast("int")
-    dealt = levels.where(F.col("level") >= least).select(block.alias("block"), "key", "level").repartition(blocks, "block")
-    bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
-    for row in dealt.mapInArrow(enter, "block int, bits binary").toLocalIterator():
-        bits[row.block] = np.frombuffer(row.bits, np.uint8)
-    return LogFrequencyFilter(bits, least)
+            first, others = 0, batch.select(range(2, batch.num_columns))
+            for tokens, starts in token_chunks(values(batch.column(0)), hashes, chunk_tokens):
+                words, places = np.unique(tokens, return_inverse=True)
+                part = others.slice(first, len(starts))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema) as stream:
+                    stream.write_batch(part)
+                learn = batch.column(1).slice(first, len(starts)).to_numpy(zero_copy_only=False)
+                first, number = first + len(starts), number + 1
+                yield pa.RecordBatch.from_pylist([{
+                    "chunk": number, "tokens": len(tokens), "rows": zstandard.compress(sink.getvalue()), "learn": packed(learn),
+                    "starts": packed(starts), "words": packed(np.diff(words, prepend=np.uint64(0))), "places": packed(places),
+                }])
+
+    return saved(docs.mapInArrow(cut, CHUNKS), "chunks")
+
+
+def _keys(words: np.ndarray, places: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(sorted different keys, place of each token's key among them) of a chunk's words and of its pairs."""
+    return [(words, places), np.unique(bigrams(words[places]) & PAIR_BITS, return_inverse=True)]
+
+
+def _questions(chunks: DataFrame, blocks: int) -> DataFrame:
+    """(pair, block, chunk, keys, n): each chunk's keys by block, with their counts in the texts to learn from."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, places = np.cumsum(unpacked(row["words"]), dtype=np.uint64), unpacked(row["places"]).astype(np.int64)
+                starts = unpacked(row["starts"]).astype(np.int64)
+                learn = np.repeat(unpacked(row["learn"]).astype(float), np.diff(np.r_[starts, len(places)]))
+                for pair, (keys, own) in enumerate(_keys(words, places)):
+                    counts = np.bincount(own, learn, len(keys)).astype(np.uint64)
+                    block = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+                    cuts = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)]
+                    spans = list(zip(cuts, cuts[1:]))
+                    yield pa.RecordBatch.from_pydict({
+                        "pair": [bool(pair)] * len(spans), "block": block[cuts[:-1]], "chunk": [row["chunk"]] * len(spans),
+                        "keys": [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans],
+                        "n": [packed(counts[a:b]) for a, b in spans],
+                    })
+
+    return chunks.select("chunk", "learn", "starts", "words", "places").mapInArrow(
+        ask, "pair boolean, block long, chunk long, keys binary, n binary"
+    )
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    """The counts of one block of words, or the levels of one block of pairs, for every chunk that asked."""
+    asked = [np.cumsum(unpacked(keys), dtype=np.uint64) for keys in questions["keys"].to_pylist()]
+    n = np.concatenate([unpacked(counts) for counts in questions["n"].to_pylist()])
+    keys, place = np.unique(np.concatenate(asked)[n > 0], return_inverse=True)
+    n = np.bincount(place, n[n > 0].astype(float), len(keys)).astype(np.int64)
+    pair = questions["pair"][0].as_py()
+    if pair:
+        found = map(LogFrequencyFilter(keys, n).levels, asked)
+    else:
+        known, counts = np.r_[keys, np.uint64(0)], np.r_[n, 0]
+        at = [np.searchsorted(keys, own) for own in asked]
+        found = [np.where(known[k] == own, counts[k], 0) for k, own in zip(at, asked, strict=True)]
+    rows = len(asked)
+    return pa.table({
+        "chunk": questions["chunk"], "pair": questions["pair"], "block": questions["block"], "found": [packed(values) for values in found],
+        "distinct": pa.array([0 if pair else len(keys), *[0] * (rows - 1)]), "total": pa.array([0 if pair else int(n.sum()), *[0] * (rows - 1)]),
+    })
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, prior: float = 2000.0, common_words: int = 200_000, most_bytes: int = 32 << 20
+    docs: DataFrame, learn: Column, prior: float = 2000.0, chunk_tokens: int = 2_000_000, block_tokens: int = 2_000_000
 ) -> DataFrame:
-    """Every row of ``docs`` (text) with its log10 probabilities by a model learned from ``training`` (text).
+    """Every row of ``docs`` (text) with its log10 probabilities by a model learned from the rows where ``learn`` is true.
 
     Adds n_tokens and n_known (those met in training), train_tokens, base_score and score in place of
-    the text.  ``score`` is the bigram model's.  ``base_score`` uses words alone, with exact
-    counts: log10((c + 0.5) / (N + 0.5 (V + 1))).  The counts of ``common_words`` words and a filter of pairs of
-    ``most_bytes`` are sent to the workers; other words and pairs are joined with theirs.  Null and empty texts
-    have one token, their end.
+    the text; columns of these names are replaced.  ``score`` is the bigram model's.  ``base_score`` uses
+    words alone, with exact counts: log10((c + 0.5) / (N + 0.5 (V + 1))).  Null and empty texts have one
+    token, their end.  A task holds about ``chunk_tokens`` or ``block_tokens`` tokens at a time.
     """
-    counts = ngram_counts(training)
-    words, pairs = counts.where(~F.col("pair")), counts.where("pair")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    norm = total + 0.5 * (distinct + 1)
-    common = words.select("key", "n").orderBy(F.desc("n"), "key").limit(common_words).toArrow().sort_by("key")
-    held = build_filter(pairs, most_bytes)
-    sent = docs.sparkSession.sparkContext.broadcast((held, *(common[c].to_numpy() for c in ("key", "n"))))
-    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score", "row_id")]
-
-    @arrow_udf(
-        "struct<n_tokens:bigint,common_score:double,common_base:double,"
-        "rare:array<struct<word:bigint,pair:bigint,n_pair:double>>,open:array<struct<pair:bigint,n_word:bigint>>>"
+    added = {"n_tokens": pa.int64(), "n_known": pa.int64(), "train_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    kept = [c for c in docs.columns if c.lower() not in (*added, "text")]
+    chunks = _chunks(docs.select(F.col("text").cast("binary"), F.coalesce(learn, F.lit(False)), *kept), chunk_tokens)
+    blocks = max(1, -(-(chunks.agg(F.sum("tokens")).first()[0] or 0) // block_tokens))
+    answers = saved(
+        _questions(chunks, blocks).groupBy("pair", "block")
+        .applyInArrow(_answer, "chunk long, pair boolean, block long, found binary, distinct long, total long"),
+        "answers",
     )
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        (held, keys, known), hashes = sent.value, WordHashes()
-        for batch in batches:
-            yield pa.concat_arrays([scored(tokens, starts, held, keys, known) for tokens, starts in token_chunks(values(batch), hashes)])
-
-    def scored(tokens, starts, held, keys, known):
-        """Sums over the tokens whose counts are at hand, and lists of the others.
-
-        A text's words are also the words before its words, its end being first and last, so each
-        word brings its own divisor.
-        """
-        unique, place = np.unique(tokens.view(np.int64), return_inverse=True)
-        at = np.searchsorted(keys, unique).clip(max=max(len(keys) - 1, 0))
-        found = keys[at] == unique if len(keys) else np.zeros(len(unique), bool)
-        n_word = np.where(found, known[at], 0)[place] if len(keys) else np.zeros(len(tokens), np.int64)
-        both = bigrams(tokens)
-        levels = held.levels(both)
-        n_pair, missing = held.counts(levels), (levels < held.least) & (held.least > 1)
-        rare = ~found[place]
-        open_ = missing & ~rare
-        chance = np.where(open_, 0.0, np.log10(n_pair + prior * (n_word + 0.5) / norm)) - np.log10(n_word + prior)
-
-        def listed(chosen, **columns):
-            ends = np.cumsum(np.add.reduceat(chosen.astype(np.int32), starts))
-            rows = pa.StructArray.from_arrays([pa.array(c[chosen], mask=m) for c, m in columns.values()], names=list(columns))
-            return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), rows)
-
-        keys_of_pairs = both.view(np.int64)
-        columns = {
-            "n_tokens": pa.array(np.diff(np.r_[starts, len(tokens)])),
-            "common_score": pa.array(np.add.reduceat(np.where(rare, 0.0, chance), starts)),
-            "common_base": pa.array(np.add.reduceat(np.where(rare, 0.0, np.log10(n_word + 0.5)), starts)),
-            "rare": listed(rare, word=(tokens.view(np.int64), None), pair=(keys_of_pairs, None), n_pair=(n_pair, missing[rare])),
-            "open": listed(open_, pair=(keys_of_pairs, None), n_word=(n_word, None)),
+    total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    norm = total + 0.5 * (distinct + 1)
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,), found = chunk.to_pylist(), {False: [], True: []}
+        for answer in answers.sort_by("block").to_pylist():
+            found[answer["pair"]].append(unpacked(answer["found"]))
+        words, places = np.cumsum(unpacked(row["words"]), dtype=np.uint64), unpacked(row["places"]).astype(np.int64)
+        starts = unpacked(row["starts"]).astype(np.int64)
+        n_word, n_pair = (np.concatenate(found[pair])[own] for pair, (_, own) in enumerate(_keys(words, places)))
+        # A text's words are also the words before its words, its end being first and last, so each word brings its own divisor.
+        chance = np.log10(LogFrequencyFilter.counts(n_pair) + prior * (n_word + 0.5) / norm) - np.log10(n_word + prior)
+        n_tokens = np.diff(np.r_[starts, len(places)])
+        values = {
+            "n_tokens": n_tokens, "n_known": np.add.reduceat((n_word > 0).astype(np.int64), starts), "train_tokens": np.full(len(starts), total),
+            "base_score": np.add.reduceat(np.log10(n_word + 0.5), starts) - n_tokens * np.log10(norm), "score": np.add.reduceat(chance, starts),
         }
-        return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
+        rows = pa.ipc.open_stream(zstandard.decompress(row["rows"])).read_all()
+        for name, kind in added.items():
+            rows = rows.append_column(name, pa.array(values[name], kind))
+        return rows
 
-    rows = saved(
-        docs.select(*kept, score(F.col("text").cast("binary")).alias("s"))
-        .select(F.monotonically_increasing_id().alias("row_id"), *kept, "s.*"),
-        "scores",
-    )
-    rare = rows.select("row_id", F.inline("rare")).groupBy("row_id", "word", "pair", "n_pair").agg(F.count("*").alias("times"))
-    asked = rare.join(words.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word", "left").select(
-        "row_id", "pair", "n_pair", F.coalesce("n_word", F.lit(0)).alias("n_word"), "times", F.lit(True).alias("rare")
-    )
-    if held.least > 1:
-        no_count = F.lit(None).cast("double").alias("n_pair")
-        unheld = rows.select("row_id", F.inline("open")).select("row_id", "pair", no_count, "n_word", F.lit(1).alias("times"), F.lit(False).alias("rare"))
-        left_out = pairs.where(F.col("n") < 2 ** (held.least - 1)).select(F.col("key").alias("pair"), "n")
-        asked = asked.union(unheld).join(left_out, "pair", "left").withColumn("n_pair", F.coalesce("n_pair", "n", F.lit(0.0)))
-    chance = F.log10(F.col("n_pair") + prior * (F.col("n_word") + 0.5) / norm)
-    looked_up = asked.groupBy("row_id").agg(
-        F.sum(F.col("times") * (chance - F.when(F.col("rare"), F.log10(F.col("n_word") + prior)).otherwise(0.0))).alias("asked_score"),
-        F.sum(F.when(F.col("rare"), F.col("times") * F.log10(F.col("n_word") + 0.5))).alias("rare_base"),
-        F.sum(F.when(F.col("rare") & (F.col("n_word") == 0), F.col("times"))).alias("unknown"),
-    )
-    or_none = lambda name: F.coalesce(name, F.lit(0))
-    return rows.join(looked_up, "row_id", "left").select(
-        *kept, "n_tokens", (F.col("n_tokens") - or_none("unknown")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_base") + or_none("rare_base") - F.col("n_tokens") * float(np.log10(norm))).alias("base_score"),
-        (F.col("common_score") + or_none("asked_score")).alias("score"),
-    )
+    schema = docs.select(*kept, *[F.lit(None).cast("long" if kind == pa.int64() else "double").alias(name) for name, kind in added.items()]).schema
+    return chunks.drop("learn", "tokens").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)

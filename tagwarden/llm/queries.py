@@ -125,7 +125,7 @@ def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is to a model learned from four fifths of them."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce(_remainder(5) == 1, F.lit(False)).alias("held_out"), "text")
-    return ngram_model.score_texts(docs, docs.where(~F.col("held_out")))
+    return ngram_model.score_texts(docs, ~F.col("held_out"))
 
 
 def token_ids_on_disk(spark: SparkSession, base_dir: str) -> DataFrame:
