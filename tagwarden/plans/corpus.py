@@ -32,13 +32,19 @@ def training_corpus(spark: SparkSession, base_dir: str, created_at: dt.datetime
     return ops.build_corpus(spark, corpus_lines(spark, base_dir), job_start(created_at), labelled=True)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table once and read it back, so that nothing that follows works it out again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_training_corpus(
     spark: SparkSession, base_dir: str, created_at: dt.datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Build, write (corpus, per-class files, statistics) and return the labelled corpus."""
     ts = job_start(created_at)
-    corpus = ops.build_corpus(spark, corpus_lines(spark, base_dir), ts, labelled=True)
     out = out_dir or output_dir(spark, base_dir, "training_corpus")
+    corpus = _written(ops.build_corpus(spark, corpus_lines(spark, base_dir), ts, labelled=True), f"{out}/corpus")
     ops.write_corpus(corpus, ops.corpus_stats(corpus, ts), out, labelled=True)
     return corpus
 
@@ -47,8 +53,8 @@ def build_unlabelled_corpus(
     spark: SparkSession, base_dir: str, created_at: dt.datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:
     ts = job_start(created_at)
-    corpus = ops.build_corpus(spark, corpus_lines(spark, base_dir), ts, labelled=False)
     out = out_dir or output_dir(spark, base_dir, "unlabelled_corpus")
+    corpus = _written(ops.build_corpus(spark, corpus_lines(spark, base_dir), ts, labelled=False), f"{out}/corpus")
     ops.write_corpus(corpus, ops.unlabelled_stats(corpus, ts), out, labelled=False)
     return corpus
 
@@ -63,6 +69,7 @@ def repair_training_csv(spark: SparkSession, base_dir: str, out_dir: str | None
     """Accepted records; the cleaned texts and the rejected lines are written alongside."""
     accepted, rejected = repair_ragged_lines(read_table(spark, base_dir, "ragged_lines"))
     out = out_dir or output_dir(spark, base_dir, "repaired_csv")
+    accepted = _written(accepted, f"{out}/accepted")
     write_semicolon_texts(accepted, f"{out}/texts_csv")
     rejected.write.mode("overwrite").parquet(f"{out}/rejects")
     return accepted

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scores import SERVICE_THRESHOLD
-from ..operators import corpus as corpora
 from ..operators import detector as det
 from ..operators import evaluation
 from ..sources.payloads import file_lines, payload_files, payload_lines
@@ -52,9 +51,7 @@ def retrain_from_raw_files(spark: SparkSession, base_dir: str, threshold: float
     detector = det.load_detector(spark, path)
 
     made = output_dir(spark, base_dir, "raw_corpus")
-    build_training_corpus(spark, base_dir, out_dir=made)
-    corpus = corpora.read_csv(spark, f"{made}/corpus_csv", "text string, label int, source string, length int, timestamp timestamp")
-    repeated = corpus.groupBy("text", "label").agg(F.count("*").alias("rows"))
+    repeated = build_training_corpus(spark, base_dir, out_dir=made).groupBy("text", "label").agg(F.count("*").alias("rows"))
     det.score_frame(detector, repeated).select("label", "probability", "rows").write.mode("overwrite").parquet(f"{made}/scored")
     scored = spark.read.parquet(f"{made}/scored")
     rates = evaluation.rates_from_counts(evaluation.confusion_counts(scored, threshold, weight_col="rows"))

@@ -17,12 +17,26 @@ def distinct_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.distinct_requests(read_table(spark, base_dir, "request_log"))
 
 
+def without_copies(table: DataFrame, key: str) -> DataFrame:
+    """The rows of a table just read from Parquet, without those that repeat an earlier row's ``key``.
+
+    Only keys and row addresses are shuffled: the few extra copies are found by them and left out by
+    an anti-join on their addresses, so all other rows stay where they were read.
+    """
+    address = F.struct("_metadata.file_path", "_metadata.row_index").alias("_address")
+    rows = table.select("*", address)
+    addresses = rows.select(key, "_address")
+    first = addresses.groupBy(key).agg(F.min("_address").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1")
+    extra = addresses.join(first, key).where("_address <> _first").select("_address")
+    return rows.join(extra, "_address", "left_anti").drop("_address")
+
+
 def sanitize_request_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sanitize the log, write the safe table, and return it."""
-    safe = ops.sanitize(distinct_log(spark, base_dir))
+    log = without_copies(read_table(spark, base_dir, "request_log"), "request_id")
     target = out_dir or output_dir(spark, base_dir, "sanitized_request_log")
-    safe.write.mode("overwrite").parquet(target)
-    return safe
+    ops.sanitize(log).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def status_class_summary(spark: SparkSession, base_dir: str) -> DataFrame:

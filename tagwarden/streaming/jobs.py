@@ -4,8 +4,9 @@ Every job keeps its progress in a checkpoint below the shared folder, so a
 stopped or failed query restarts where it left off.  Writes made inside
 ``foreachBatch`` go to a partition named by the micro-batch id with
 overwrite, so a re-run batch replaces its own output and never doubles it.
-Redelivered rows are dropped by the keys that earlier micro-batches wrote, so
-a row counts once however late it comes.
+Redelivered rows are dropped by the keys in the query's state, which RocksDB
+keeps on disk and in the checkpoint: a row counts once however late it comes,
+and a late one costs no more than any other.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from ..plans.detector import ensure_detector, service_scores
 from ..plans.samples import detector_stats_input
 from ..tables import output_dir, read_table, spread_thin
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_glob(base_dir: str, name: str) -> str:
     """A glob that matches the table's own path, so a single-file table can be streamed."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -38,17 +43,24 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
-    """Start a query; the default trigger processes what is available and stops."""
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
+    """Start a query with its state in RocksDB; the default trigger processes what is available and stops."""
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings that it was started with
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that a query writes, or None if no micro-batch has written rows yet; other troubles raise."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -61,26 +73,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _first_arrivals(batch: DataFrame, batch_id: int, key: str, time: str, keys_path: str) -> DataFrame:
-    """The rows of a micro-batch whose ``key`` is new, one for each, persisted.
-
-    Copies of a row share its time, so only keys of the days in the batch are read.
-    """
-    rows = batch.dropDuplicates([key]).withColumn("_day", F.to_date(time))
-    earlier = _read_or_none(batch.sparkSession, keys_path)
-    if earlier is not None:
-        first, last = batch.agg(F.min(F.to_date(time)), F.max(F.to_date(time))).first()
-        known = earlier.where((F.col("batch") < batch_id) & F.col("_day").between(F.lit(first), F.lit(last)))
-        rows = rows.join(known.select(key), key, "left_anti")
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _finish_batch(rows: DataFrame, batch_id: int, key: str, keys_path: str) -> None:
-    """Remember the keys once the batch's results are written; a batch that fails before is done again."""
-    _write_batch(rows.select(key, "_day"), keys_path, batch_id)
-    rows.unpersist()
-
-
 def start_moderation(
     spark: SparkSession,
     base_dir: str,
@@ -96,15 +88,14 @@ def start_moderation(
     out = out_dir or output_dir(spark, base_dir, "moderation_stream")
     detector = ensure_detector(spark, base_dir)
     stored_max = board_max_id(read_table(spark, base_dir, "stored_messages"))
-    posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger)
+    posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger).dropDuplicates(["post_id"])
     board_path, decisions_path = f"{out}/board_appended", f"{out}/decisions"
     # One row per micro-batch with the highest board ID it assigned, so the
     # next batch finds its first ID without scanning earlier additions.
     last_ids_path = f"{out}/board_last_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_arrivals(batch, batch_id, "post_id", "received_at", f"{out}/seen")
-        decided = gate.decide(detector, board.validate_posts(fresh, dedupe=False)).persist(StorageLevel.MEMORY_AND_DISK)
+        decided = gate.decide(detector, board.validate_posts(batch, dedupe=False)).persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch(decided.select(*gate.DECISION_COLUMNS), decisions_path, batch_id)
         earlier = _read_or_none(spark, last_ids_path)
         start = stored_max
@@ -118,7 +109,6 @@ def start_moderation(
         _write_batch(last, last_ids_path, batch_id)
         rows.unpersist()
         decided.unpersist()
-        _finish_batch(fresh, batch_id, "post_id", f"{out}/seen")
 
     return _start(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
@@ -145,19 +135,17 @@ def start_moderation_counters(
     """Start counting the live gate's scored posts and detections, one partial count per micro-batch."""
     out = out_dir or output_dir(spark, base_dir, "moderation_counters_stream")
     detector = ensure_detector(spark, base_dir)
-    posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger)
+    posts = stream_table(spark, base_dir, "message_posts", max_files_per_trigger).dropDuplicates(["post_id"])
     counts_path = f"{out}/batch_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_arrivals(batch, batch_id, "post_id", "received_at", f"{out}/seen")
-        decided = gate.decide(detector, board.validate_posts(fresh, dedupe=False))
+        decided = gate.decide(detector, board.validate_posts(batch, dedupe=False))
         valid = decided.where(F.col("invalid_reason").isNull())
         counts = valid.agg(
             F.count(F.lit(1)).alias("total_predictions"),
             F.count_if(F.col("probability") >= gate.SERVICE_THRESHOLD).alias("xss_detected"),
         )
         _write_batch(counts, counts_path, batch_id)
-        _finish_batch(fresh, batch_id, "post_id", f"{out}/seen")
 
     return _start(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
@@ -234,12 +222,11 @@ def start_log_sanitizing(
 ) -> StreamingQuery:
     """Start sanitizing log entries as they arrive into a Parquet table written exactly once."""
     out = out_dir or output_dir(spark, base_dir, "sanitized_request_log_stream")
-    log = stream_table(spark, base_dir, "request_log", max_files_per_trigger)
+    # Sanitized first, so that no raw headers or bodies are sent to the state's tasks.
+    log = traffic.sanitize(stream_table(spark, base_dir, "request_log", max_files_per_trigger)).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_arrivals(batch, batch_id, "request_id", "started_at", f"{out}/seen")
-        _write_batch(traffic.sanitize(fresh), f"{out}/table", batch_id)
-        _finish_batch(fresh, batch_id, "request_id", f"{out}/seen")
+        _write_batch(batch, f"{out}/table", batch_id)
 
     return _start(log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 

@@ -98,3 +98,12 @@ def test_request_fields_rules_on_crafted_requests(spark):
         (3, "cookie", 0, "s", "FUZZ", True),
         (3, "form", 0, "k", "v", False),
     ])
+
+
+def test_extra_copies_go_wherever_they_are(spark, tmp_path):
+    rows = [(f"r{k % 70}", k % 70) for k in range(100)] + [(None, 1), (None, 2)] + [("hot", 0)] * 500
+    for part in range(3):
+        spark.createDataFrame(rows[part::3], "request_id string, seconds int").repartition(2).write.mode("append").parquet(str(tmp_path / "log"))
+    found = plans.without_copies(spark.read.parquet(str(tmp_path / "log")), "request_id")
+    assert found.columns == ["request_id", "seconds"]
+    assert sorted(map(tuple, found.where("request_id IS NOT NULL").collect())) == sorted({r for r in rows if r[0]})
