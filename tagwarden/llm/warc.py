@@ -34,15 +34,17 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """(page_id, url, payload binary, refers_to) of ``pages`` (page_id, url, html).
 
     Of pages with equal payloads of at least ``least_bytes`` the one with the largest page_id is the
-    original; the others refer to it.  Null html is an empty payload.
+    original; the others refer to it.  Null html is an empty payload.  Rows that share a page_id are
+    told apart by their payloads, and none of these is lost.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     digests = pages.select("page_id", payload.alias("p")).select("page_id", F.sha2("p", 256).alias("digest"), F.octet_length("p").alias("size"))
     digests = saved(digests.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull()), "digests")
     originals = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("other"))
     originals = saved(originals.where("refers_to <> other").drop("other"), "originals")
-    revisits = digests.join(originals, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left")
+    revisits = digests.join(originals, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    return rows.join(revisits, ["page_id", "digest"], "left").drop("digest")
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -172,7 +174,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 def archive_pages(pages: DataFrame, sample: int = 500, least_bytes: int = 1000) -> tuple[DataFrame, str]:
     """Archive ``pages`` (page_id, url, html) with a dictionary trained on ``sample`` of them; (archives, folder)."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    drawn = pages.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).select("page_id", "url", F.coalesce("html", F.lit("")))
+    # A cutoff leaves about twice as many pages as are wanted, so few of them meet in one task.
+    draw, cutoff = F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)), (1 << 40) * (2 * sample + 100) // max(1, pages.count())
+    drawn = pages.where(draw < cutoff).orderBy(draw, "page_id").limit(sample).select("page_id", "url", F.coalesce("html", F.lit("")))
     dictionary = train_dictionary([record(page, url, html.encode(), None, date) for page, url, html in drawn.collect()])
     folder = shared_folder(pages, "warc")
     return write_archives(with_revisits(pages, least_bytes), folder, dictionary, date), folder

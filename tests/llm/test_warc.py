@@ -30,3 +30,14 @@ def test_archives_start_with_their_dictionary(spark):
     assert raw[:4] == warc.DICTIONARY_MAGIC and raw[8 : 8 + len(dictionary)] == dictionary
     ((fields, block),) = warc.read_records(io.BytesIO(raw))
     assert fields["WARC-Type"] == "response" and block.endswith(b"\r\n\r\npayload")
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    """Page 1 comes twice: once equal to page 2, once with a text of its own."""
+    shared, own = "s" * 2000, "o" * 2000
+    rows = [(1, "http://a.test/", shared), (1, "http://a.test/", own), (2, "http://b.test/", shared), (None, None, own)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted(map(str, warc.with_revisits(pages).collect()))
+    payloads = [(p, u, (h or "").encode(), 2 if (p, h) == (1, shared) else None) for p, u, h in rows]
+    expected = spark.createDataFrame(payloads, "page_id long, url string, payload binary, refers_to long")
+    assert found == sorted(map(str, expected.collect()))
