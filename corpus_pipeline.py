@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with secrets masked in its text and n_chars brought up to date."""
-    found = docs.withColumn("text", secrets.masked_text(F.col("text"), secrets.train(secrets.rule_findings(docs))))
+    found = docs.withColumn("text", secrets.masked_text(F.col("text"), secrets.train(secrets.labelled_findings(docs))))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -67,7 +67,7 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, where they are, and a digest of what the fixed rules find."""
     docs = read_table(spark, base_dir, "documents")
-    network = secrets.train(secrets.rule_findings(docs))
+    network = secrets.train(secrets.labelled_findings(docs))
     found = docs.select("doc_id", secrets.secret_spans(F.col("text"), network).alias("found"))
 
     def listed(spans):

@@ -1,14 +1,17 @@
 """Secrets in texts: fixed rules, and a character convolutional network for what the rules miss.
 
 The rules find credentials by their form.  Every other long run that holds a digit is a
-candidate: the network reads it with the text around it and decides.  It learns from findings
-labelled beforehand; ``rule_findings`` takes them from the rules and from runs known to be harmless.  The
-threshold is set on findings kept out of the fit, so that it keeps a given share of true ones.
+candidate: the network reads it with the text around it and decides.  It learns from labelled
+findings; ``labelled_findings`` takes them from the rules, puts generated keys of many forms in real
+texts, and adds runs known to be harmless.  The threshold is set on findings kept out of the fit, so
+that it keeps a given share of true ones.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +41,27 @@ _WORD = re.compile(r"[A-Za-z][a-z]{1,14}(?![A-Za-z0-9])")
 #: Words, plain numbers, dates and paths of these.
 _HARMLESS = re.compile(r"[-+/_=]*(?:(?:[A-Za-z][a-z]{0,14}|[A-Z]{2,15}|[0-9]+)(?:[-+/_=]+|$))+")
 
+_ALNUM = string.ascii_letters + string.digits
+#: Forms of access keys: what they begin with, the characters that follow, and how many.
+KEY_FORMS = (
+    ("ghp_", _ALNUM, 36),
+    ("github_pat_", _ALNUM + "_", 59),
+    ("glpat-", _ALNUM + "_-", 20),
+    ("sk_live_", _ALNUM, 24),
+    ("sk-", _ALNUM, 48),
+    ("xoxb-", string.digits + "-" + _ALNUM, 50),
+    ("AIza", _ALNUM + "_-", 35),
+    ("npm_", _ALNUM, 36),
+    ("SG.", _ALNUM + "_-", 22),
+    ("eyJ", _ALNUM + "_-", 60),
+    ("ASIA", string.ascii_uppercase + string.digits, 16),
+    ("", string.ascii_uppercase + "234567", 26),
+    ("", string.ascii_lowercase + string.digits, 32),
+    ("", _ALNUM + "+/", 40),
+    ("", _ALNUM, 20),
+    ("", _ALNUM, 64),
+)
+
 #: Characters that the network sees: before a candidate, of the candidate, after it.
 BEFORE, INSIDE, AFTER = 24, 48, 24
 WIDTH = BEFORE + INSIDE + AFTER
@@ -173,25 +197,37 @@ class SecretNetwork:
             self.offset -= 0.05 * float(error.mean())
 
 
-def harmless_views(text: str, others: list[tuple[int, int, int]]) -> list[bytes]:
-    """Views of the harmless ones among the candidates ``others``, of a word, and of a number and a dated path put in its place."""
-    found = [view(text, a, b) for a, _, b in others if _HARMLESS.fullmatch(text[a:b])]
-    words = [m for _, m in zip(range(4), _WORD.finditer(text, len(text) // 2, len(text) // 2 + 200), strict=False)]
-    if words:
-        start, end = words[0].span()
-        mark = "-/_"[len(text) % 3]
-        path = mark.join([*(m[0] for m in words), str(1990 + len(text) % 50), f"{len(text) % 12 + 1:02}"])
-        number = str(xxhash.xxh64_intdigest(text.encode("utf-8", "replace")))[: 12 + len(text) % 9]
-        before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
-        found += [view(before + run + after, len(before), len(before) + len(run)) for run in (words[0][0], number, path)]
-    return found
+def made_key(rng: random.Random, forms: tuple[tuple[str, str, int], ...] = KEY_FORMS) -> str:
+    """A random key of one of ``forms`` with a digit in it, as candidates have."""
+    start, letters, size = rng.choice(forms)
+    key = rng.choices(letters, k=size)
+    key[rng.randrange(size)] = rng.choice("234567")
+    return start + "".join(key)
+
+
+def view_with(text: str, start: int, end: int, run: str) -> bytes:
+    """The views of ``run`` in the place of ``text[start:end]``."""
+    before = text[max(0, start - BEFORE) : start]
+    return views_along(before + run + text[end : end + AFTER], len(before), len(before) + len(run))
+
 
+def harmless_runs(rng: random.Random, words: list[str]) -> list[str]:
+    """A word, a number, a dated path and two names of program code, made of a text's words."""
+    year, month, n = rng.randrange(1990, 2040), rng.randrange(1, 13), rng.randrange(1000)
+    return [
+        words[0], "".join(rng.choices(string.digits, k=rng.randrange(12, 33))),
+        rng.choice("-/_").join([*words, str(year), f"{month:02}"]),
+        "".join([words[0].lower(), *(w.capitalize() for w in words[1:]), str(n)]), "_".join([*words, str(n)]).upper(),
+    ]
 
-def rule_findings(docs: DataFrame, max_docs: int = 40_000) -> DataFrame:
-    """(view binary, label int): all that the rules find, and harmless runs of about ``max_docs`` documents at most.
 
-    Findings are labelled 1 and viewed from where the secret itself begins.  Harmless runs are labelled 0;
-    their documents are drawn by the hash of the text.  Other candidates have no label: they may be secrets that the rules miss.
+def labelled_findings(docs: DataFrame, forms: tuple[tuple[str, str, int], ...] = KEY_FORMS, max_docs: int = 40_000) -> DataFrame:
+    """(view binary, label int): secrets with label 1 and harmless runs with label 0, seen in the texts of ``docs``.
+
+    Secrets are all that the rules find, viewed from where the secret itself begins, and for each of
+    them a generated key of one of ``forms`` in its place, so that other keys are learned as well.
+    About ``max_docs`` documents at most, drawn by the hash of the text, also show such a key and
+    harmless runs in the place of a word.  Other candidates have no label: they may be secrets.
     """
     share = min(1.0, max_docs / max(docs.count(), 1))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
@@ -201,10 +237,20 @@ def rule_findings(docs: DataFrame, max_docs: int = 40_000) -> DataFrame:
             views, labels = [], []
             for raw, chosen in zip(values(batch.column(0)), values(batch.column(1)), strict=True):
                 suspect = raw and may_hold_secrets(raw)
-                text = raw.decode("utf-8", "replace") if suspect or raw and chosen else ""
+                if not suspect and not (raw and chosen):
+                    continue
+                text, rng = raw.decode("utf-8", "replace"), random.Random(xxhash.xxh64_intdigest(raw))
                 ruled = rule_spans(text) if suspect else []
-                true = [views_along(text, a if kind else _ASSIGN.match(text, a).start(2), b) for a, kind, b in ruled]
-                harmless = harmless_views(text, other_candidates(text, ruled)) if chosen else []
+                true, harmless = [], []
+                for start, kind, end in ruled:
+                    start = start if kind else _ASSIGN.match(text, start).start(2)
+                    true += [views_along(text, start, end), view_with(text, start, end, made_key(rng, forms))]
+                if chosen:
+                    harmless += [view(text, a, b) for a, _, b in other_candidates(text, ruled) if _HARMLESS.fullmatch(text[a:b])]
+                    words = [m for _, m in zip(range(4), _WORD.finditer(text, len(text) // 2, len(text) // 2 + 200), strict=False)]
+                    if words:
+                        true.append(view_with(text, *words[0].span(), made_key(rng, forms)))
+                        harmless += [view_with(text, *words[0].span(), run)[:WIDTH] for run in harmless_runs(rng, [m[0] for m in words])]
                 views += true + harmless
                 labels += [1] * len(true) + [0] * len(harmless)
             yield pa.RecordBatch.from_pydict({"view": pa.array(views, pa.binary()), "label": pa.array(labels, pa.int32())})
@@ -234,7 +280,13 @@ def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 3_000)
     None if either label has under ten findings: then only the rules speak.
     """
     drawn = findings.withColumn("draw", F.xxhash64("view"))
-    rows = [drawn.where(F.col("label") == k).distinct().orderBy("draw").limit(max_findings).toArrow() for k in (0, 1)]
+    counts = {r.label: r["count"] for r in findings.groupBy("label").count().collect()}
+    rows = []
+    for label in (0, 1):
+        # The cutoff leaves few more rows than are wanted, however many there are.
+        share = min(1.0, 4 * max_findings / max(counts.get(label, 0), 1))
+        few = drawn.where((F.col("label") == label) & (F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000)))
+        rows.append(few.distinct().orderBy("draw").limit(max_findings).toArrow())
     if min(table.num_rows for table in rows) < 10:
         return None
     table = pa.concat_tables(rows)
@@ -252,47 +304,56 @@ def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 3_000)
     return network
 
 
+def found_spans(texts: pa.Array, network: SecretNetwork | None) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
+    """(text, its sorted spans) for each UTF-8 text of a batch; a text that can't hold secrets is given as empty."""
+    for start in range(0, len(texts), 200):
+        rows, views, owners = [], [], []
+        for raw in texts.slice(start, 200).to_pylist():
+            text = raw.decode("utf-8", "replace") if raw and may_hold_secrets(raw) else ""
+            spans = rule_spans(text)
+            rows.append((text, spans))
+            for span in other_candidates(text, spans) if network else ():
+                views.append(views_along(text, span[0], span[2]))
+                owners.append((spans, span))
+        if views:
+            for (spans, span), score in zip(owners, network.scores(views), strict=True):
+                if score >= network.threshold:
+                    spans.append(span)
+        for text, spans in rows:
+            yield text, sorted(spans)
+
+
 def secret_spans(text: Column, network: SecretNetwork | None = None) -> Column:
     """Secrets of a text as an array of (kind, start, end), by start and kind; code points, end exclusive.
 
     The rules' spans are always there; ``network`` adds candidates of kind token that reach its
     threshold.  Null and empty texts have none.
     """
+    kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     @arrow_udf(SPANS)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows, views, owners = [], [], []
-            for raw in values(batch):
-                rows.append([])
-                if raw and may_hold_secrets(raw):
-                    text = raw.decode("utf-8", "replace")
-                    rows[-1] += rule_spans(text)
-                    for span in other_candidates(text, rows[-1]) if network else ():
-                        views.append(views_along(text, span[0], span[2]))
-                        owners.append((rows[-1], span))
-            if views:
-                for (row, span), score in zip(owners, network.scores(views), strict=True):
-                    if score >= network.threshold:
-                        row.append(span)
-            yield pa.array(
-                [[{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(row)] for row in rows],
-                pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
-            )
+            rows = [[{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in spans] for _, spans in found_spans(batch, network)]
+            yield pa.array(rows, kinds)
 
     return find(text.cast("binary"))
 
 
 def masked_text(text: Column, network: SecretNetwork | None = None, mask: str = "[SECRET]") -> Column:
-    """The text with each secret, or run of overlapping ones, replaced by ``mask``; null stays null."""
-    spans = secret_spans(text, network)
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mask))
-        return F.struct(
-            F.concat(done["out"], F.when(span["start"] >= done["at"], gap).otherwise("")).alias("out"),
-            F.greatest(done["at"], span["end"]).alias("at"),
-        )
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    """The text with each secret replaced by ``mask``, and one mask for secrets that overlap; null stays null."""
+
+    def masked(text: str, spans: list[tuple[int, int, int]]) -> str | None:
+        parts, at = [], 0
+        for start, _, end in spans:
+            if start >= at:
+                parts += [text[at:start], mask]
+            at = max(at, end)
+        return "".join([*parts, text[at:]]) if spans else None
+
+    @arrow_udf("string")
+    def changed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([masked(*found) for found in found_spans(batch, network)], pa.string())
+
+    return F.coalesce(changed(text.cast("binary")), text)

@@ -51,7 +51,7 @@ def test_labels_teach_bare_keys(spark):
     words = lambda n: [("".join(rng.choices("aeinorstlm", k=rng.randrange(3, 10)))) for _ in range(n)]
     key = lambda: "".join(rng.choices(rng.choice([letters, HEX]), k=36))
     rows = [(" ".join([*words(9), f'token = "{key()}"' if k % 2 else f"ghp_{key()}", *words(9)]),) for k in range(1200)]
-    network = secrets.train(secrets.rule_findings(spark.createDataFrame(rows, "text string")))
+    network = secrets.train(secrets.labelled_findings(spark.createDataFrame(rows, "text string")))
     unseen = [(f"{' '.join(words(5))} ghp_{key()} {' '.join(words(5))}", f"{' '.join(words(5))} {'/'.join(words(4))}/2024/05 4350{rng.randrange(10**12):012}")
               for _ in range(100)]
     hits = spark.createDataFrame(unseen, "yes string, no string").select(
@@ -59,6 +59,29 @@ def test_labels_teach_bare_keys(spark):
     assert hits[0] >= 85 and hits[1] <= 4
 
 
+def test_forms_of_keys_not_learned_are_found(spark):
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("aeinorstlmdu", k=rng.randrange(3, 10))) for _ in range(n)]
+    hidden = tuple(form for form in secrets.KEY_FORMS if form[0] in ("ghp_", "glpat-", "sk_live_", "npm_", "xoxb-"))
+    known = tuple(form for form in secrets.KEY_FORMS if form not in hidden)
+    rows = [(" ".join([*words(20), *([f"token = {rng.randbytes(16).hex()}"] if k % 9 == 0 else []), *words(20)]),) for k in range(2500)]
+    network = secrets.train(secrets.labelled_findings(spark.createDataFrame(rows, "text string"), known))
+    around = lambda run: " ".join([*words(5), run, *words(5)])
+    docs = [(form[0], around(secrets.made_key(rng, (form,)))) for form in hidden for _ in range(100)]
+    docs += [("number", around(str(rng.randrange(10**15, 10**16)))) for _ in range(300)]
+    docs += [("path", around("/".join([*words(4), "2031", "07"]))) for _ in range(300)]
+    found = spark.createDataFrame(docs, "form string, text string").groupBy("form").agg(
+        F.avg((F.size(secrets.secret_spans(F.col("text"), network)) > 0).cast("int")).alias("share"))
+    shares = {r.form: r.share for r in found.collect()}
+    assert shares.pop("number") == 0 and shares.pop("path") <= 0.02
+    assert min(shares.values()) >= 0.9, shares
+
+
+def test_masking_takes_linear_time(texts):
+    keys = " ".join(f"token={k:08}" for k in range(40_000))
+    assert texts([keys]).select(secrets.masked_text(F.col("text"))).first()[0] == " ".join(["[SECRET]"] * 40_000)
+
+
 def test_threshold_keeps_the_recall_of_all_findings(spark):
     rng = random.Random(5)
     rows = []
