@@ -3,7 +3,7 @@
 The automaton holds every run of words of every notice.  A text streams through it word by word:
 at each word it knows the longest run ending there that some notice has (the matching
 statistics).  Long runs that keep a notice's order are chained into a span, whose score is the
-share of the notice that it covers.
+share of the notice that it covers.  Where notices share their wording, the one that covers most counts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tagwarden.llm.license_texts import NOTICES, PHRASES
+from tagwarden.llm.license_texts import PHRASES, license_texts
 from tagwarden.llm.text import alnum_words, values
 
 FOUND = "struct<n_words:bigint,phrases:array<struct<label:string,start:int>>,spans:array<struct<label:string,start:int,end:int,score:double>>>"
@@ -97,12 +97,14 @@ class LicenseScanner:
     """Finds phrases and notices (each: text, label) in lists of words.
 
     Runs of ``least_words`` count.  A run goes on with a chain if it lies at most ``gap`` words
-    behind it and later in the notice; a chain that covers ``least_share`` of its notice is a span.
+    behind it and later in the notice; a chain that covers ``least_share`` of its notice, or
+    ``least_covered`` of its words, is a span.
     """
 
-    def __init__(self, phrases=PHRASES, notices=NOTICES, least_words: int = 4, gap: int = 20, least_share: float = 0.6):
+    def __init__(self, phrases=PHRASES, notices=None, least_words: int = 4, gap: int = 20, least_share: float = 0.6, least_covered: int = 40):
+        notices = notices or license_texts()
         self.labels = [label for label, _ in notices]
-        self.least_words, self.gap, self.least_share = least_words, gap, least_share
+        self.least_words, self.gap, self.least_share, self.least_covered = least_words, gap, least_share, least_covered
         texts = [alnum_words(text.encode()) for _, text in notices]
         self.sizes = [len(words) for words in texts]
         named = [(alnum_words(text.encode()), label) for text, label in phrases]
@@ -138,8 +140,8 @@ class LicenseScanner:
 
         def close(notice: int) -> None:
             start, end, _, covered = open_chains.pop(notice)
-            if covered >= self.least_share * self.sizes[notice]:
-                spans.append((self.labels[notice], start, end, covered / self.sizes[notice]))
+            if covered >= min(self.least_covered, self.least_share * self.sizes[notice]):
+                spans.append((covered, self.labels[notice], start, end, covered / self.sizes[notice]))
 
         for place, state, length in runs:
             for notice, end in self.automaton.ends[state].items():
@@ -155,7 +157,21 @@ class LicenseScanner:
                     chain[1:] = place, end, chain[3] + min(length, end - chain[2])
         for notice in list(open_chains):
             close(notice)
-        return sorted(spans, key=lambda span: span[1:])
+        return best_covering(spans)
+
+
+def best_covering(spans: list[tuple[int, str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Spans (words covered, label, start, end, score) without those that overlap one that covers more
+    words, or one of their own label that covers as many; by start."""
+    taken: dict[int, tuple[int, set[str]]] = {}  # word: how many words its best span covers, and labels of such spans
+    kept = []
+    for covered, label, start, end, score in sorted(spans, key=lambda s: (-s[0], -s[4], s[2], s[1])):
+        if any(at in taken and (taken[at][0] > covered or label in taken[at][1]) for at in range(start, end)):
+            continue
+        kept.append((label, start, end, score))
+        for at in range(start, end):
+            taken.setdefault(at, (covered, set()))[1].add(label)
+    return sorted(kept, key=lambda span: (span[1:], span[0]))
 
 
 def license_finds(text: Column, scanner: LicenseScanner | None = None) -> Column:
