@@ -1,11 +1,12 @@
 """Quality rules whose thresholds limit how many good documents are lost.
 
 A rule rejects a document when a measure reaches a cutoff.  Cutoffs are chosen for each stratum
-(a language, say) from labelled documents.  A cutoff is allowed only if an exact binomial test
-shows that it rejects less than ``risk`` of good documents; the tests of all rules and strata share
-the error probability ``error`` (Bonferroni), and cutoffs are tried from the most lenient on, so
-one rule needs no further correction.  Of the allowed cutoffs the one that best tells bad from
-good is taken; where none helps, the rule is off.
+(a language, say) from labelled documents.  One half of these proposes, for each rule, the cutoff that
+best tells bad from good; where none helps, the rule is off.  The other half tests what the rules of
+a stratum reject together: rules are added, the most useful first, as long as an exact binomial test
+shows that they reject less than ``risk`` of good documents.  The tests of all strata share the error
+probability ``error`` (Bonferroni).  Within a stratum they stop at the first failure, so they need no
+further correction.
 
 Everything is DataFrame expressions.
 """
@@ -87,31 +88,41 @@ def most_false_rejections(n: Column, risk: float, log_error: Column) -> Column:
 
 
 def choose_cutoffs(labelled: DataFrame, risk: float = 0.01, error: float = 0.05, loss_weight: float = 10.0) -> DataFrame:
-    """(stratum, rule, cutoff) from ``labelled`` (stratum, good boolean, and the counts).
+    """(stratum, rule, cutoff) from ``labelled`` (stratum, good boolean, the counts, and an id that tells equal rows apart).
 
-    A cutoff is worth the share of bad documents that it rejects, less ``loss_weight`` times the
-    share of good ones.  Strata with too few good documents for any proof get no cutoff.
+    With probability 1 - ``error``, the rules of every stratum together reject less than ``risk`` of its good
+    documents.  A cutoff is worth the share of bad documents that it rejects, less ``loss_weight`` times the share
+    of good ones.  Strata with too few good documents for any proof get no cutoff.
     """
-    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), at.alias("step")) for rule, at in _steps().items()])
+    known = labelled.where("good is not null").withColumn("tests_rules", F.xxhash64(*labelled.columns) % 2 == 0)
+    strata = known.agg(F.count_distinct("stratum").alias("strata"))
+    good = known.groupBy("stratum").agg(*[F.count_if(F.col("good") & (F.col("tests_rules") == side)).alias(n) for n, side in (("tried", False), ("tested", True))])
+    limit = lambda n: most_false_rejections(F.col(n), risk, math.log(error) - F.log("strata"))
+    allowed = good.join(F.broadcast(strata)).select("stratum", limit("tried").alias("may_lose"), limit("tested").alias("allowed"))
+
+    steps = F.array(*[F.struct(F.lit(rule).alias("rule"), at.alias("step")) for rule, at in _steps().items()])
     grid = (
-        labelled.where("good is not null").select("stratum", "good", F.inline(rules))
+        known.where(~F.col("tests_rules")).select("stratum", "good", F.inline(steps))
         .groupBy("stratum", "rule", "step").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
     whole = W.partitionBy("stratum", "rule")
     above = whole.orderBy(F.desc("step"))
-    tests = grid.select("stratum").distinct().agg((F.count("*") * len(_steps())).alias("tests"))
-    totals = (
-        grid.groupBy("stratum", "rule").agg(F.sum("good").alias("n")).select("stratum", "n").distinct()
-        .join(F.broadcast(tests))
-        .select("stratum", most_false_rejections(F.col("n"), risk, math.log(error) - F.log("tests")).alias("allowed"))
-    )
-    rejected = grid.select(
-        "stratum", "rule", "step", F.sum("good").over(above).alias("lost"),
-        (F.try_divide(F.sum("bad").over(above), F.sum("bad").over(whole))
-         - loss_weight * F.try_divide(F.sum("good").over(above), F.sum("good").over(whole))).alias("worth"),
-    )
-    best = rejected.join(totals, "stratum").where("lost <= allowed and worth > 0 and step > 0")
-    return best.groupBy("stratum", "rule").agg(F.max_by("step", F.struct("worth", "step")).alias("cutoff"))
+    share = lambda side: F.coalesce(F.try_divide(F.sum(side).over(above), F.sum(side).over(whole)), F.lit(0.0))
+    rejected = grid.select("stratum", "rule", "step", F.sum("good").over(above).alias("lost"), (share("bad") - loss_weight * share("good")).alias("worth"))
+    # Each rule may use up its part of what all of them may lose.
+    useful = rejected.join(allowed, "stratum").where((F.col("lost") * len(_steps()) <= F.col("may_lose")) & (F.col("worth") > 0) & (F.col("step") > 0))
+    best = useful.groupBy("stratum", "rule").agg(F.max(F.struct("worth", "step")).alias("best"))
+    proposed = best.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("best.worth")).alias("order"), "rule", F.col("best.step").alias("cutoff")))).alias("proposed"))
+
+    # The place of the first rule that rejects a document tells from how many rules on it is lost.
+    reached = F.create_map(*[part for rule, at in _steps().items() for part in (F.lit(rule), at)])
+    breaks = F.transform("proposed", lambda p: reached[p["rule"]] >= p["cutoff"])
+    first = F.array_position(breaks, F.lit(True))
+    tested = known.where("good and tests_rules").join(proposed, "stratum").select("stratum", first.alias("first"))
+    lost = tested.groupBy("stratum").agg(F.array(*[F.count_if(F.col("first").between(1, k + 1)) for k in range(len(_steps()))]).alias("lost"))
+    ranked = proposed.select("stratum", F.posexplode("proposed").alias("place", "p")).join(lost, "stratum").join(allowed, "stratum")
+    return ranked.where(F.get("lost", F.col("place")) <= F.col("allowed")).select("stratum", "p.rule", "p.cutoff")
 
 
 def apply_cutoffs(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_allowed_rejections_are_exact(spark):
 
 def test_cutoffs_separate_and_keep_good_rows(spark):
     made = spark.range(6000).selectExpr(
-        "if(id % 3 = 0, 'a', 'b') stratum", "id % 10 <> 0 good", "100L n_words", "500L word_chars",
+        "id", "if(id % 3 = 0, 'a', 'b') stratum", "id % 10 <> 0 good", "100L n_words", "500L word_chars",
         "if(id % 10 = 0, 60L, id % 7) n_symbols", "10L n_lines", "0L n_dup_lines", "0L n_repeat_words")
     few = made.limit(50).withColumn("stratum", F.lit("small"))
     cutoffs = rules.choose_cutoffs(made.union(few))
@@ -49,3 +49,16 @@ def test_cutoffs_separate_and_keep_good_rows(spark):
     judged = rules.apply_cutoffs(made.union(few), cutoffs).groupBy("stratum", "good").agg(F.max(F.size("broken_rules")), F.min(F.size("broken_rules")))
     assert {tuple(r)[:2]: tuple(r)[2:] for r in judged.collect()} == {
         ("a", True): (0, 0), ("b", True): (0, 0), ("a", False): (1, 1), ("b", False): (1, 1), ("small", True): (0, 0), ("small", False): (0, 0)}
+
+
+def test_all_rules_of_a_stratum_stay_under_the_risk(spark):
+    # 37 runs, each a stratum.  Good documents have measures from 0 to 999, bad ones higher ones, and
+    # nothing but the limit keeps cutoffs from cutting into the good ones.
+    measure = lambda k: f"pmod(xxhash64(id, {k}), 1000) + if(good, 0, pmod(xxhash64(id, {k}, 'bad'), 40))"
+    docs = spark.range(37 * 8000).selectExpr("id", "id % 37 stratum", "id % 5 > 0 good").selectExpr(
+        "id", "cast(stratum as string) stratum", "good", "1000L n_words", f"10 * ({measure(1)}) word_chars", f"{measure(2)} n_symbols", "1000L n_lines",
+        f"{measure(3)} n_dup_lines", f"{measure(4)} n_repeat_words")
+    kept = {}
+    for r in rules.choose_cutoffs(docs, loss_weight=0.01).collect():
+        kept[r.stratum] = kept.get(r.stratum, 1) * min(r.cutoff, 1000) / 1000
+    assert len(kept) > 20 and max(1 - share for share in kept.values()) < 0.01
