@@ -50,3 +50,21 @@ def test_hostile_inputs_finish_quickly(spark):
     start = time.time()
     df.select(*lexical_columns("text"), *obfuscation_columns("text"), *compact_columns("text")).collect()
     assert time.time() - start < 30
+
+
+def test_keywords_are_found_in_any_case(spark):
+    """Texts without a keyword skip its pattern; letters that patterns take for i, s and k are no reason to skip."""
+    from pyspark.sql import functions as F
+
+    from tagwarden.functions.lexical import LEXICAL_FEATURES, LEXICAL_NAMES, lexical_columns, spark_pattern
+
+    keywords = "<ScRipt document. function f(x) = function(a) JavaScript: x.JS' ?q=1 https://a.b evAl(.cookie CLICK link class ="
+    swaps = [("i", "İ"), ("i", "ı"), ("s", "ſ"), ("k", "K")]
+    texts = [keywords, keywords.upper(), keywords.lower(), "", None, *[keywords.lower().replace(a, b) for a, b in swaps]]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert "Contains(" in df.select(*lexical_columns())._jdf.queryExecution().optimizedPlan().toString()
+    patterns = {n: spark_pattern(n, kind, p) for n, kind, p in LEXICAL_FEATURES if kind.startswith("count")}
+    plain = [F.regexp_count("text", F.lit(p)).alias(f"plain_{n}") for n, p in patterns.items()]
+    rows = df.select("text", *lexical_columns(), *plain).collect()
+    assert set(patterns) < set(LEXICAL_NAMES) and all(r[n] == r[f"plain_{n}"] for r in rows for n in patterns)
+    assert all(r.html_tag_script == 1 for r in rows if r.text)
