@@ -236,3 +236,23 @@ def test_more_trees_only_while_the_auc_rises(spark, tmp_path, monkeypatch):
     detector = plans.fit_and_save(spark, labelled, str(tmp_path), settings)
     assert watched == list(range(1, 24)) and detector.gbt.getNumTrees == 14
     assert list(detector.gbt.treeWeights) == [1.0] + [0.05] * 13
+
+
+def test_trees_added_together_equal_trees_added_singly(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.range(400).select(
+        (F.col("id") % 7).alias("a"), (F.col("id") % 11).alias("b"), F.lit(1).alias("rows"),
+        ((F.col("id") % 7 + F.col("id") % 11) % 3 == 0).cast("double").alias("_label"),
+    )
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol=det.FEATURES).transform(rows.coalesce(1))
+    settings = det.DetectorSettings(max_depth=3)
+    fitted = GBTClassifier(featuresCol=det.FEATURES, labelCol="_label", maxIter=2, maxDepth=3, predictionCol=det.PRED)
+    booster = fitted.setRawPredictionCol(det.RAW).setProbabilityCol(det.PROB).fit(rows)
+    together, singly = det.with_next_trees(booster, rows, settings, "rows", 3), booster
+    for _ in range(3):
+        singly = det.with_next_trees(singly, rows, settings, "rows", 1)
+    assert together.getNumTrees == singly.getNumTrees == 5 and list(together.treeWeights) == list(singly.treeWeights)
+    a, b = ([r[det.RAW][1] for r in m.transform(rows).select(det.RAW).collect()] for m in (together, singly))
+    assert np.allclose(a, b) and len(set(np.round(a, 9))) > 2
