@@ -256,3 +256,14 @@ def test_trees_added_together_equal_trees_added_singly(spark):
     assert together.getNumTrees == singly.getNumTrees == 5 and list(together.treeWeights) == list(singly.treeWeights)
     a, b = ([r[det.RAW][1] for r in m.transform(rows).select(det.RAW).collect()] for m in (together, singly))
     assert np.allclose(a, b) and len(set(np.round(a, 9))) > 2
+
+
+def test_trees_of_a_rising_auc_are_fitted_together(spark, tmp_path, monkeypatch):
+    from tagwarden.plans import detector as plans
+
+    texts = [(k, f"{'bad' if k % 2 else 'good'} word{k % 7}", k % 2 if k % 11 else 0) for k in range(200)]
+    labelled = spark.createDataFrame(texts, "id long, text string, label int")
+    monkeypatch.setattr(det, "prefix_aucs", lambda booster, holdout, weight_col, counts, path: [k / 100 for k in counts])
+    monkeypatch.setattr(det, "with_next_trees", lambda *args: pytest.fail("a tree was fitted singly"))
+    settings = det.DetectorSettings(max_iter=14, patience=1, max_depth=2)
+    assert plans.fit_and_save(spark, labelled, str(tmp_path), settings).gbt.getNumTrees == 14
