@@ -51,6 +51,9 @@ class TextEncoder:
             steps = json.load(file)
         cut = steps["pre_tokenizer"] or {}
         self.cuts = steps["normalizer"] is None and cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+        vocabulary = self.library.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True  # a space, in byte-level models
         self.known: dict[str, bytes] = {}
         self.end_ids = lru_cache(maxsize=1000)(self.ids)
         self.limit = limit
@@ -58,20 +61,28 @@ class TextEncoder:
     def ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space.  One call for all costs half as much as one for each."""
+        (found,) = self.library.encode_batch_fast(["".join([" " + word for word in words])], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
+        if len(starts) == len(words):
+            packed = ids.tobytes()
+            self.known.update(zip(words, [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)])]))
+        else:  # a token of this file holds a space elsewhere than at its start
+            self.known.update((word, self.ids(" " + word)) for word in words)
+
     def __call__(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if not self.cuts or LOOSE_SPACE.search(text):
             return self.ids(text)
         known = self.known
-        for part in set(rest).difference(known):
-            word = part.rstrip(".,;:!?")  # never joined with the letter or digit before it
-            if word == part or not word[-1:].isalnum():
-                known[part] = self.ids(" " + part)
-                continue
-            if word not in known:
-                known[word] = self.ids(" " + word)
-            known[part] = known[word] + self.end_ids(part[len(word) :])
-        ids = self.ids(first) + b"".join(map(known.__getitem__, rest))
+        # Ends like these are never joined with the letter or digit before them.
+        new = {part: part.rstrip(".,;:!?") for part in set(rest).difference(known)}
+        self.learn(list({word if word[-1:].isalnum() else part for part, word in new.items()}.difference(known)))
+        # Words with such ends are many and quickly put together, so they are not remembered.
+        ended = {part: known[word] + self.end_ids(part[len(word) :]) for part, word in new.items() if part not in known}
+        ids = self.ids(first) + b"".join([known.get(part) or ended[part] for part in rest])
         if len(known) > self.limit:
             known.clear()
         return ids

@@ -64,6 +64,16 @@ def test_encoder_equals_library(tokenizer):
         assert np.frombuffer(encoder(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_of_a_text_are_encoded_together(tokenizer, monkeypatch):
+    encoder, asked = TextEncoder(tokenizer), []
+    whole, text = encoder.ids, "some words, that (were) never met. Really: never!"
+    monkeypatch.setattr(encoder, "ids", lambda t: asked.append(t) or whole(t))
+    assert encoder(text) == whole(text) and asked == ["some"]
+    other = TextEncoder(tokenizer)
+    other.opens[:] = False  # as if no token told where a word starts
+    assert other(text) == whole(text)
+
+
 @pytest.mark.parametrize("file_tokens", [40, 1 << 24])
 def test_documents_come_back(spark, tokenizer, file_tokens):
     rows = [(k if k != 3 else None, text, 1.5) for k, text in enumerate(TEXTS)] + [(7, "again", 0.0)]
