@@ -108,6 +108,31 @@ def test_every_token_and_pair_has_odds_of_its_own(spark):
     assert found["bad"] > found["bad word"] > 0 > found["onlyhere"] > found["good"]
 
 
+def test_term_odds_equal_a_naive_bayes_fit(spark):
+    from pyspark.ml.classification import NaiveBayes
+
+    stages = odds_of(spark, TEXTS, held_out={1})[1].stages
+    rows = spark.createDataFrame([(t, float(y)) for k, (t, y) in enumerate(TEXTS) if k != 1], f"{det.MODEL_TEXT} string, _label double")
+    for stage in stages[:4]:
+        rows = stage.transform(rows)
+    fitted = NaiveBayes(featuresCol=det.TERM_VECTOR, labelCol="_label").fit(rows)
+    assert np.allclose(stages[4].theta.toArray(), fitted.theta.toArray(), atol=1e-12) and np.allclose(stages[4].pi, fitted.pi, atol=1e-12)
+
+
+def test_the_most_frequent_terms_are_chosen_by_the_tasks(spark, monkeypatch):
+    from pyspark.ml.feature import CountVectorizer
+
+    # MLlib's own choice sends the terms of every task to the driver.
+    monkeypatch.setattr(CountVectorizer, "fit", lambda *args: pytest.fail("all terms went to the driver"))
+    texts = [(f"often often rare{k}", k % 2) for k in range(40)]  # made up: 2 frequent terms, 80 others
+    rows = spark.createDataFrame([(t, float(y), 1, False) for t, y in texts], f"{det.MODEL_TEXT} string, _label double, rows int, held boolean")
+    rows = rows.select("*", *[F.lit(0).alias(name) for name in det.LEXICAL_NAMES])
+    for most in (1, 2, 7):
+        stages, _ = det.prepare_features(rows, det.DetectorSettings(max_terms=most), "held", "rows")
+        known = stages.stages[3].vocabulary
+        assert len(set(known)) == most and known[:2] == ["often", "often often"][:most]
+
+
 def test_no_text_sees_its_own_label(spark):
     for changed in (0, 5, 6):
         other = [(t, 1 - y if t == TEXTS[changed][0] else y) for t, y in TEXTS]
